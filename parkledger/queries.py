@@ -10,6 +10,7 @@ work is in :mod:`parkledger.operators`, :mod:`parkledger.sources`,
 from pyspark.sql import DataFrame, SparkSession
 
 from .operators import changes, eligibility, revenue, weekly
+from .sources import csv_lines
 from .sources.tables import read_table
 
 
@@ -45,3 +46,37 @@ def weekly_revenue_by_site(spark: SparkSession, folder: str) -> DataFrame:
 def week_over_week(spark: SparkSession, folder: str) -> DataFrame:
     """Report D: week-over-week revenue change per site (UTC weeks)."""
     return changes.week_over_week(weekly.weekly_revenue_by_site(_visits(spark, folder)))
+
+
+def _lines(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "visit_lines")
+
+
+def csv_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Landed CSV lines parsed into typed visit columns, malformed lines marked."""
+    return csv_lines.csv_scan(_lines(spark, folder))
+
+
+def csv_scan_with_null_text(spark: SparkSession, folder: str) -> DataFrame:
+    """As csv_scan, with the field text NULL read as null."""
+    return csv_lines.csv_scan(_lines(spark, folder), null_text="NULL")
+
+
+def csv_drop_malformed(spark: SparkSession, folder: str) -> DataFrame:
+    """Only the CSV data lines that parse completely."""
+    return csv_lines.csv_drop_malformed(_lines(spark, folder))
+
+
+def malformed_line_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Malformed CSV data lines with file, line number and reason."""
+    return csv_lines.malformed_line_quarantine(_lines(spark, folder))
+
+
+def ingest_row_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines read, headers, blanks, kept and malformed per landed file."""
+    return csv_lines.ingest_row_count(_lines(spark, folder))
+
+
+def offset_timestamps(spark: SparkSession, folder: str) -> DataFrame:
+    """Times of kept CSV lines on the UTC clock, with the written clock and offset."""
+    return csv_lines.offset_timestamps(_lines(spark, folder))

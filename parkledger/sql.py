@@ -9,7 +9,7 @@ query.
 
 from importlib import resources
 
-SQL_PACKAGES = ("parkledger.operators", "parkledger.sources", "parkledger.plans")
+SQL_PACKAGES = ("parkledger.operators", "parkledger.sources", "parkledger.plans", "parkledger.streaming")
 
 
 def reference_sql(name: str) -> str | None:

@@ -57,6 +57,20 @@ def site_totals(rows: DataFrame, days: tuple[int, ...] | None = None) -> DataFra
     return rows.groupBy("site_id").agg(from_cents(F.sum("cents")).alias("total"))
 
 
+def site_totals_on_days(rows: DataFrame, days: tuple[int, ...]) -> DataFrame:
+    """As :func:`site_totals` with ``days``, as a conditional sum instead of a filter.
+
+    The day test stays above the aggregation, so a plan that also sums all
+    days from the same pre-aggregate shares its scan and shuffle instead of
+    having the filter pushed into a second, separate scan.
+    """
+    on_day = F.col("iso_day").isin(*days)
+    per_site = rows.groupBy("site_id").agg(
+        F.sum(F.when(on_day, F.col("cents"))).alias("_cents"), F.count_if(on_day).alias("_rows")
+    )
+    return per_site.where(F.col("_rows") > 0).select("site_id", from_cents(F.col("_cents")).alias("total"))
+
+
 def revenue_by_site(visits: DataFrame) -> DataFrame:
     """Report A: total collected revenue per site over all visits."""
     rows = eligible_visits(visits).select("site_id", price_cents(F.col("price")).alias("cents"))

@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 
 from ..operators.changes import week_over_week
 from ..operators.reconciliation import report_reconciliation
-from ..operators.revenue import compact_revenue, revenue_rows, site_totals
+from ..operators.revenue import compact_revenue, revenue_rows, site_totals, site_totals_on_days
 from ..operators.weekly import weekly_cents, zero_fill_weeks
 from ..schema import WEEKEND_DAYS
 
@@ -35,7 +35,7 @@ def reports_from_rows(rows: DataFrame, weekend_days: tuple[int, ...] = WEEKEND_D
     weekly = zero_fill_weeks(weekly_cents(compact))
     return {
         "A": site_totals(compact),
-        "B": site_totals(compact, days=weekend_days),
+        "B": site_totals_on_days(compact, weekend_days),
         "C": weekly,
         "D": week_over_week(weekly),
     }

@@ -32,15 +32,29 @@ def read_back(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def split_reports(long: DataFrame) -> dict[str, DataFrame]:
+    """Reports A-D from their long format."""
+    report = F.col("report")
+    return {
+        "A": long.where(report == F.lit("A")).select("site_id", "total"),
+        "B": long.where(report == F.lit("B")).select("site_id", "total"),
+        "C": long.where(report == F.lit("C")).select("site_id", "week_year", "total"),
+        "D": long.where(report == F.lit("D")).select("site_id", "week_year", "week_range", "sign", "total"),
+    }
+
+
 def publish_reports(compact: DataFrame, out_dir: str, weekend_days=WEEKEND_DAYS, range_sep: str = "-") -> DataFrame:
-    """Write the four text reports and four JSON reports of a compact aggregate.
+    """Write reports A-D of a compact aggregate as a table, text files and JSON files.
 
-    Returns the reports in long format.
+    The reports are computed once into ``<out_dir>/reports_table``; the text
+    files (``<out_dir>/reports``) and JSON documents (``<out_dir>/json``) are
+    rendered from that table. Returns the table (long format).
     """
-    reports = reports_from_rows(compact, weekend_days)
-    sinks.write_report_files(sinks.all_report_lines(reports), out_dir)
+    long = read_back(long_format(reports_from_rows(compact, weekend_days)), f"{out_dir}/reports_table")
+    reports = split_reports(long)
+    sinks.write_report_files(sinks.report_line_rows(reports), out_dir)
     sinks.write_json_reports(reports, out_dir, range_sep)
-    return long_format(reports)
+    return long
 
 
 def four_reports_job(
@@ -48,9 +62,9 @@ def four_reports_job(
 ) -> DataFrame:
     """Reports A-D from revenue rows: one pass over the input, then small outputs.
 
-    The pre-aggregate is written to ``<out_dir>/compact_revenue``; the text
-    reports go to ``<out_dir>/reportResult?.txt`` and the JSON reports to
-    ``<out_dir>/json``.
+    The pre-aggregate is written to ``<out_dir>/compact_revenue``; the
+    reports go to ``<out_dir>/reports_table``, the text report files to
+    ``<out_dir>/reports`` and the JSON documents to ``<out_dir>/json``.
     """
     compact = read_back(compact_revenue(rows), f"{out_dir}/compact_revenue")
     return publish_reports(compact, out_dir, weekend_days, range_sep)

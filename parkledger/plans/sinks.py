@@ -93,12 +93,59 @@ def all_report_lines(reports: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
-def write_report_files(lines: DataFrame, folder: str) -> None:
-    """Write each report to ``<folder>/<file>`` (a folder of sorted text parts), replacing earlier runs."""
-    files = [report_file_name(t) for t in REPORT_TITLES.values()]
-    for name in files:
-        one = lines.where(F.col("file") == F.lit(name)).orderBy("line_no").select("text")
-        one.write.mode("overwrite").text(f"{folder}/{name}")
+def report_line_rows(reports: dict[str, DataFrame]) -> DataFrame:
+    """Lines of the four report files with their sort keys, without line numbers.
+
+    Columns ``file, part, site_id, seq, text``: ``part`` 0 holds the header
+    lines (ordered by ``seq``), ``part`` 1 the report lines ordered by site
+    and week (``seq``). Sorting on these keys gives every file in order.
+    """
+    parts = []
+    for name, title in REPORT_TITLES.items():
+        rows = reports[name]
+        count = rows.agg(F.count(F.lit(1)).alias("n"))
+        items = F.concat(F.col("n").cast("string"), F.lit(" items"))
+        if name == "D":
+            header = [F.struct(F.lit(1).alias("seq"), F.concat(F.lit(f"{title}: "), items).alias("text"))]
+        else:
+            header = [
+                F.struct(F.lit(1).alias("seq"), F.lit(f"{title}:").alias("text")),
+                F.struct(F.lit(2).alias("seq"), items.alias("text")),
+            ]
+        head = count.select(F.inline(F.array(*header))).select(
+            F.lit(0).alias("part"), F.lit(None).cast(T.LongType()).alias("site_id"), "seq", "text"
+        )
+        if name in ("A", "B"):
+            body = formats.site_text_report(rows).select(
+                F.lit(1).alias("part"), "site_id", F.lit(0).alias("seq"), F.col("line").alias("text")
+            )
+        else:
+            fmt = formats.weekly_text_report if name == "C" else formats.change_text_report
+            body = fmt(rows).select(
+                F.lit(1).alias("part"), "site_id", F.col("week_year").alias("seq"), F.col("line").alias("text")
+            )
+        parts.append(head.unionByName(body).withColumn("file", F.lit(report_file_name(title))))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out.select("file", "part", "site_id", "seq", "text")
+
+
+def write_report_files(line_rows: DataFrame, folder: str) -> None:
+    """Write the report files under ``<folder>/reports/file=<name>``, replacing earlier runs.
+
+    One range-partitioned sort orders all four files at once; Spark's
+    committer publishes only complete task outputs, and the part files of a
+    report folder, read in name order, give the report in order.
+    """
+    keys = ["file", "part", "site_id", "seq"]
+    ordered = line_rows.repartitionByRange(*keys).sortWithinPartitions(*keys)
+    ordered.select("file", "text").write.mode("overwrite").partitionBy("file").text(f"{folder}/reports")
+
+
+def report_files_folder(folder: str, file_name: str) -> str:
+    """Folder holding the part files of one written report."""
+    return f"{folder}/reports/file={file_name}"
 
 
 def json_documents(reports: dict[str, DataFrame], range_sep: str = "-") -> dict[str, DataFrame]:
@@ -122,6 +169,10 @@ def merged_json_reports(reports: dict[str, DataFrame], range_sep: str = "-") ->
 
 
 def write_json_reports(reports: dict[str, DataFrame], folder: str, range_sep: str = "-") -> None:
-    """Write each report's per-site JSON documents (site order) to ``<folder>/json/<report>``."""
-    for name, docs in json_documents(reports, range_sep).items():
-        docs.orderBy("site_id").select("json").write.mode("overwrite").text(f"{folder}/json/result{name}")
+    """Write each report's per-site JSON documents, in site order, to ``<folder>/json/report=<X>``."""
+    docs = None
+    for name, one in json_documents(reports, range_sep).items():
+        one = one.select(F.lit(name).alias("report"), "site_id", "json")
+        docs = one if docs is None else docs.unionByName(one)
+    ordered = docs.repartitionByRange("report", "site_id").sortWithinPartitions("report", "site_id")
+    ordered.select("report", "json").write.mode("overwrite").partitionBy("report").text(f"{folder}/json")

@@ -18,7 +18,7 @@ from .plans.storage import run_folder
 from .schema import SUNDAY
 from .sources import csv_lines
 from .sources.conform import conform_visits
-from .sources.tables import read_table
+from .sources.tables import read_table, spread
 
 
 def _visits(spark: SparkSession, folder: str) -> DataFrame:
@@ -30,7 +30,7 @@ def _sites(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _lines(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "visit_lines")
+    return spread(read_table(spark, folder, "visit_lines"))
 
 
 def _updates(spark: SparkSession, folder: str) -> DataFrame:
@@ -244,10 +244,11 @@ def change_text_report(spark: SparkSession, folder: str) -> DataFrame:
 def report_sink(spark: SparkSession, folder: str) -> DataFrame:
     """Write the four text report files and return their lines."""
     out_dir = run_folder(spark, "report_sink")
-    lines = sinks.all_report_lines(reports.reports_from_visits(_visits(spark, folder)))
-    lines = jobs.read_back(lines, f"{out_dir}/report_lines")
-    sinks.write_report_files(lines, out_dir)
-    return lines
+    built = reports.reports_from_visits(_visits(spark, folder))
+    table = jobs.read_back(reports.long_format(built), f"{out_dir}/reports_table")
+    written = jobs.split_reports(table)
+    sinks.write_report_files(sinks.report_line_rows(written), out_dir)
+    return sinks.all_report_lines(written)
 
 
 # CSV ingest.

@@ -7,7 +7,7 @@ from decimal import Decimal
 import pytest
 
 from parkledger.plans import jobs
-from parkledger.plans.sinks import ordered_results
+from parkledger.plans.sinks import ordered_results, report_files_folder
 from parkledger.operators.weekly import weekly_revenue_by_site
 from parkledger.sources.tables import read_table
 
@@ -31,18 +31,18 @@ def published(spark, data_root, tmp_path_factory):
 def test_text_reports_have_headers_counts_and_order(published):
     out, rows = published
     for name in "ABC":
-        lines = _file_lines(f"{out}/reportResult{name}.txt")
+        lines = _file_lines(report_files_folder(out, f"reportResult{name}.txt"))
         assert lines[0] == f"Result {name}:"
         assert lines[1] == f"{len(rows[name])} items"
         assert len(lines) == 2 + len(rows[name])
-    d_lines = _file_lines(f"{out}/reportResultD.txt")
+    d_lines = _file_lines(report_files_folder(out, "reportResultD.txt"))
     assert d_lines[0] == f"Result D: {len(rows['D'])} items"
     assert len(d_lines) == 1 + len(rows["D"])
-    a_sites = [int(line.split(":")[0]) for line in _file_lines(f"{out}/reportResultA.txt")[2:]]
+    a_sites = [int(line.split(":")[0]) for line in _file_lines(report_files_folder(out, "reportResultA.txt"))[2:]]
     assert a_sites == sorted(a_sites)
     c_keys = [
         (int(line.split(",")[0].split()[-1]), int(line.split(",")[1].split()[-1]))
-        for line in _file_lines(f"{out}/reportResultC.txt")[2:]
+        for line in _file_lines(report_files_folder(out, "reportResultC.txt"))[2:]
     ]
     assert c_keys == sorted(c_keys)
 
@@ -50,7 +50,7 @@ def test_text_reports_have_headers_counts_and_order(published):
 def test_text_lines_match_report_values(published):
     out, rows = published
     a = {r.site_id: r.total for r in rows["A"]}
-    for line in _file_lines(f"{out}/reportResultA.txt")[2:]:
+    for line in _file_lines(report_files_folder(out, "reportResultA.txt"))[2:]:
         site, total = line.strip().split(": ")
         assert line.startswith("\t")
         assert Decimal(total) == a[int(site)]
@@ -58,7 +58,7 @@ def test_text_lines_match_report_values(published):
 
 def test_json_reports_are_site_ordered_and_without_zeros(published):
     out, rows = published
-    docs = [json.loads(line) for line in _file_lines(f"{out}/json/resultC")]
+    docs = [json.loads(line) for line in _file_lines(f"{out}/json/report=C")]
     sites = [int(next(iter(d))) for d in docs]
     assert sites == sorted(sites)
     nonzero = {(r.site_id, r.week_year): r.total for r in rows["C"] if r.total != 0}
@@ -70,7 +70,7 @@ def test_rerun_replaces_earlier_files(spark, data_root, published):
     out, rows = published
     visits = read_table(spark, f"{data_root}/sf0.001", "visits")
     jobs.four_reports_from_table_job(visits, out)
-    assert len(_file_lines(f"{out}/reportResultA.txt")) == 2 + len(rows["A"])
+    assert len(_file_lines(report_files_folder(out, "reportResultA.txt"))) == 2 + len(rows["A"])
 
 
 def test_ordered_results_number_rows_without_gaps(spark, data_root):

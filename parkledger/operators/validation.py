@@ -13,7 +13,7 @@ Rules, in the order they are listed on a row:
 Only ``missing_required`` removes rows from reports; the other rules flag.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..schema import KNOWN_STATUSES, RULES
@@ -36,10 +36,23 @@ def _violations(checks: dict[str, Column], rules=RULES) -> Column:
 
 
 def _with_id_count(visits: DataFrame) -> DataFrame:
-    # One shuffle on transaction_id; ids repeat only a few times, so groups stay small.
-    return visits.withColumn(
-        "_id_rows", F.count(F.lit(1)).over(Window.partitionBy("transaction_id"))
+    """Add ``_id_rows``: how many rows share the row's transaction_id (1 when unique).
+
+    The per-id count is an aggregate, combined map-side, so even an id whose
+    copies make up a large share of the table costs one row per task. Only
+    ids on two or more rows are joined back; adaptive execution broadcasts
+    that side when it is small at run time and splits skewed partitions
+    otherwise. A window over transaction_id would instead gather every copy
+    of an id in one task.
+    """
+    repeated = (
+        visits.where(F.col("transaction_id").isNotNull())
+        .groupBy("transaction_id")
+        .agg(F.count(F.lit(1)).alias("_id_rows"))
+        .where(F.col("_id_rows") >= F.lit(2))
     )
+    joined = visits.join(repeated, on="transaction_id", how="left")
+    return joined.withColumn("_id_rows", F.coalesce(F.col("_id_rows"), F.lit(1)))
 
 
 def schema_validation(visits: DataFrame) -> DataFrame:

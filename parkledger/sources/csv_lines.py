@@ -36,7 +36,6 @@ TIME_PATTERN = (
     r"(Z|[+-][0-9]{2}:[0-9]{2})\z"
 )
 PRICE_PATTERN = r"\A[+-]?[0-9]+(?:\.[0-9]+)?\z"
-QUOTED_PATTERN = r'\A"(.*)"\z'
 
 FIELD_COUNT = len(VISIT_COLUMNS)
 
@@ -52,8 +51,8 @@ SCAN_COLUMNS = (
 
 def clean_text(line: Column) -> Column:
     """The line without one leading byte-order mark and one trailing carriage return."""
-    no_bom = F.regexp_replace(line, r"\A\x{FEFF}", "")
-    return F.regexp_replace(no_bom, r"\r\z", "")
+    no_bom = F.when(line.startswith("\ufeff"), line.substr(F.lit(2), F.length(line))).otherwise(line)
+    return F.when(no_bom.endswith("\r"), no_bom.substr(F.lit(1), F.length(no_bom) - 1)).otherwise(no_bom)
 
 
 def line_kind(text: Column) -> Column:
@@ -68,7 +67,8 @@ def line_kind(text: Column) -> Column:
 def _field_text(fields: Column, position: int, null_text: str | None) -> Column:
     """Field ``position`` (1-based) unquoted; null when missing, empty or the null text."""
     raw = F.try_element_at(fields, F.lit(position))
-    value = F.regexp_replace(raw, QUOTED_PATTERN, "$1")
+    quoted = raw.startswith('"') & raw.endswith('"') & (F.length(raw) >= 2)
+    value = F.when(quoted, raw.substr(F.lit(2), F.length(raw) - 2)).otherwise(raw)
     is_null = raw.isNull() | (value == F.lit(""))
     if null_text is not None:
         is_null = is_null | (raw == F.lit(null_text))
@@ -79,22 +79,27 @@ def _parse_id(text: Column) -> Column:
     return F.when(text.rlike(ID_PATTERN), text.try_cast(T.LongType()))
 
 
-def _parse_instant(text: Column) -> Column:
-    return F.when(text.rlike(TIME_PATTERN), text.try_cast(T.TimestampType()))
+def _time_parts(text: Column) -> Column:
+    """``struct(instant, wall, offset_min)`` of a time field, all null unless it matches the rule.
 
-
-def _parse_wall(text: Column) -> Column:
-    local = F.regexp_extract(text, TIME_PATTERN, 1)
-    return F.when(text.rlike(TIME_PATTERN), local.try_cast(T.TimestampNTZType()))
-
-
-def _parse_offset_minutes(text: Column) -> Column:
-    """Minutes east of UTC of a time's written offset; 'Z' is 0."""
-    zone = F.regexp_extract(text, TIME_PATTERN, 2)
-    hours = F.substring(zone, 2, 2).try_cast(T.IntegerType())
-    minutes = F.substring(zone, 5, 2).try_cast(T.IntegerType())
-    sign = F.when(F.substring(zone, 1, 1) == F.lit("-"), F.lit(-1)).otherwise(F.lit(1))
-    return F.when(zone == F.lit("Z"), F.lit(0)).otherwise(sign * (hours * 60 + minutes))
+    The pattern is matched once; the written wall clock is the text before
+    the zone designator and the offset is read from it ('Z' is 0).
+    """
+    matches = text.rlike(TIME_PATTERN)
+    zulu = text.endswith("Z")
+    zone_len = F.when(zulu, F.lit(1)).otherwise(F.lit(6))
+    local = text.substr(F.lit(1), F.length(text) - zone_len)
+    zone = text.substr(F.length(text) - F.lit(5), F.lit(6))
+    sign = F.when(zone.startswith("-"), F.lit(-1)).otherwise(F.lit(1))
+    minutes = sign * (zone.substr(2, 2).try_cast(T.IntegerType()) * 60 + zone.substr(5, 2).try_cast(T.IntegerType()))
+    return F.when(
+        matches,
+        F.struct(
+            text.try_cast(T.TimestampType()).alias("instant"),
+            local.try_cast(T.TimestampNTZType()).alias("wall"),
+            F.when(zulu, F.lit(0)).otherwise(minutes).cast(T.IntegerType()).alias("offset_min"),
+        ),
+    )
 
 
 def _parse_price(text: Column) -> Column:
@@ -142,10 +147,14 @@ def parse_lines(lines: DataFrame, null_text: str | None = None) -> DataFrame:
     for name in ID_COLUMNS:
         parsed[name] = _parse_id(F.col(f"_raw_{name}"))
     parsed["payment_status"] = F.col("_raw_payment_status")
-    for name in TIME_COLUMNS:
-        parsed[name] = _parse_instant(F.col(f"_raw_{name}"))
     parsed["price"] = _parse_price(F.col("_raw_price"))
-    values = raw.select(
+    times = raw.select(
+        "*",
+        _materialize(*[_time_parts(F.col(f"_raw_{name}")).alias(f"_time_{name}") for name in TIME_COLUMNS]),
+    )
+    for name in TIME_COLUMNS:
+        parsed[name] = F.col(f"_time_{name}.instant")
+    values = times.select(
         "file_name",
         "line_no",
         "line",
@@ -154,8 +163,8 @@ def parse_lines(lines: DataFrame, null_text: str | None = None) -> DataFrame:
         *[f"_raw_{name}" for name in VISIT_COLUMNS],
         _materialize(
             *[parsed[name].alias(f"_val_{name}") for name in VISIT_COLUMNS],
-            _parse_wall(F.col("_raw_entry_time")).alias("_val_entry_local"),
-            _parse_offset_minutes(F.col("_raw_entry_time")).cast(T.IntegerType()).alias("_val_offset"),
+            F.col("_time_entry_time.wall").alias("_val_entry_local"),
+            F.col("_time_entry_time.offset_min").alias("_val_offset"),
         ),
     )
 

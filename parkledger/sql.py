@@ -1,4 +1,4 @@
-"""Reference SQL kept beside the queries it describes.
+"""Plain SQL statements kept beside the queries it describes.
 
 Some queries have a plain SQL statement of their result, written for DuckDB
 over the same tables registered as views under their own names. Tests run the
@@ -12,7 +12,7 @@ from importlib import resources
 SQL_PACKAGES = ("parkledger.operators", "parkledger.sources", "parkledger.plans", "parkledger.streaming")
 
 
-def reference_sql(name: str) -> str | None:
+def plain_sql(name: str) -> str | None:
     """The SQL statement of query ``name``, or None when it has none."""
     for package in SQL_PACKAGES:
         path = resources.files(package).joinpath(f"{name}.sql")
@@ -21,8 +21,8 @@ def reference_sql(name: str) -> str | None:
     return None
 
 
-def all_reference_sql() -> dict[str, str]:
-    """Every reference statement shipped with the package, by query name."""
+def all_plain_sql() -> dict[str, str]:
+    """Every plain SQL statement shipped with the package, by query name."""
     out = {}
     for package in SQL_PACKAGES:
         for entry in resources.files(package).iterdir():

@@ -38,7 +38,7 @@ def rows_of(rows):
 
 
 def duckdb_rows(folder: str, sql: str):
-    """Run reference SQL over the tables of ``folder`` registered as views."""
+    """Run a plain SQL statement over the tables of ``folder`` registered as views."""
     con = duckdb.connect()
     con.sql("SET TimeZone='UTC'")
     for table in ("sites", "visits", "visit_updates", "visit_lines"):

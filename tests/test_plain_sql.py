@@ -1,14 +1,14 @@
-"""Every query with reference SQL returns the same rows as the SQL run in DuckDB."""
+"""Every query with a plain SQL statement returns the same rows as the SQL run in DuckDB."""
 
 import pytest
 
 from parkledger import queries
-from parkledger.sql import all_reference_sql
+from parkledger.sql import all_plain_sql
 from parkledger.streaming import jobs as streaming_jobs
 
 from .helpers import duckdb_rows, rows_of
 
-REFERENCE = all_reference_sql()
+STATEMENTS = all_plain_sql()
 DATASETS = ("sf0.001", "odd")
 
 
@@ -17,10 +17,10 @@ def _query(name):
 
 
 @pytest.mark.parametrize("dataset", DATASETS)
-@pytest.mark.parametrize("name", sorted(REFERENCE))
-def test_matches_reference_sql(spark, data_root, name, dataset):
+@pytest.mark.parametrize("name", sorted(STATEMENTS))
+def test_matches_plain_sql(spark, data_root, name, dataset):
     folder = f"{data_root}/{dataset}"
     got = rows_of(_query(name)(spark, folder).collect())
-    expected = duckdb_rows(folder, REFERENCE[name])
+    expected = duckdb_rows(folder, STATEMENTS[name])
     assert len(got) == len(expected)
     assert got == expected

@@ -130,3 +130,27 @@ def test_daily_revenue_drops_rows_behind_the_watermark(spark, scratch):
     assert (1, 9.0) not in got
     assert (9, 16.0) in got and (10, 68.0) in got
     assert all(day != 30 for day, _ in got)
+
+
+def test_daily_revenue_closed_days_equal_batch_sums(spark, data_root, scratch):
+    visits = read_table(spark, f"{data_root}/sf0.001", "visits")
+    landing = f"{scratch}/landing"
+    _land(visits, landing, "all")
+    stream = stream_folder(spark, landing, VISITS_TABLE_SCHEMA)
+    daily.start_daily_revenue(stream, f"{scratch}/out", f"{scratch}/checkpoint", lateness="3 days").awaitTermination()
+    got = spark.read.parquet(f"{scratch}/out/daily_revenue")
+    from parkledger.functions.money import price_cents
+    from parkledger.operators.eligibility import eligible_visits
+
+    eligible = eligible_visits(visits)
+    watermark = eligible.agg(F.max("entry_time")).collect()[0][0] - datetime.timedelta(days=3)
+    day = F.window("entry_time", "1 day")
+    expected = (
+        eligible.groupBy("site_id", day.alias("d"))
+        .agg(F.sum(price_cents(F.col("price"))).alias("cents"), F.count(F.lit(1)).alias("visits"))
+        .where(F.col("d.end") <= F.lit(watermark))
+        .select("site_id", F.col("d.start").alias("day_start"), "cents", "visits")
+    )
+    got_rows = rows_of(got.select("site_id", "day_start", (F.col("total") * 100).cast("long"), "visits").collect())
+    assert got_rows == rows_of(expected.collect())
+    assert len(got_rows) > 0

@@ -36,13 +36,15 @@ def revenue_rows(visits: DataFrame, clock: str = "utc", sites: DataFrame | None
     )
 
 
-def compact_revenue(rows: DataFrame) -> DataFrame:
-    """Pre-aggregate revenue rows to one row per site, week and day.
+def compact_revenue(rows: DataFrame, weekend_days: tuple[int, ...] = WEEKEND_DAYS) -> DataFrame:
+    """Pre-aggregate revenue rows to one row per site, week and weekend flag.
 
-    At most 53 x 7 rows per site whatever the volume; every report of this
-    package can be derived from it, so a job reads its input once.
+    At most 53 x 2 rows per site whatever the volume, so a map task ships at
+    most that many rows per site it saw; reports A-D all derive from it, so a
+    job reads its input once. ``weekend`` marks entries on ``weekend_days``.
     """
-    return rows.groupBy("site_id", "week_year", "iso_day").agg(
+    weekend = F.col("iso_day").isin(*weekend_days).alias("weekend")
+    return rows.groupBy("site_id", "week_year", weekend).agg(
         F.sum("cents").alias("cents"), F.count(F.lit(1)).alias("visits")
     )
 
@@ -57,16 +59,17 @@ def site_totals(rows: DataFrame, days: tuple[int, ...] | None = None) -> DataFra
     return rows.groupBy("site_id").agg(from_cents(F.sum("cents")).alias("total"))
 
 
-def site_totals_on_days(rows: DataFrame, days: tuple[int, ...]) -> DataFrame:
-    """As :func:`site_totals` with ``days``, as a conditional sum instead of a filter.
+def flagged_site_totals(rows: DataFrame, flag: str) -> DataFrame:
+    """Per site, the sum over rows where the boolean column ``flag`` holds.
 
-    The day test stays above the aggregation, so a plan that also sums all
-    days from the same pre-aggregate shares its scan and shuffle instead of
-    having the filter pushed into a second, separate scan.
+    A site appears only when it has at least one such row. The flag is tested
+    inside the aggregation rather than as a filter, so a plan that also sums
+    all rows from the same pre-aggregate shares its scan and shuffle instead
+    of having the filter pushed into a second, separate scan.
     """
-    on_day = F.col("iso_day").isin(*days)
+    on = F.col(flag)
     per_site = rows.groupBy("site_id").agg(
-        F.sum(F.when(on_day, F.col("cents"))).alias("_cents"), F.count_if(on_day).alias("_rows")
+        F.sum(F.when(on, F.col("cents"))).alias("_cents"), F.count_if(on).alias("_rows")
     )
     return per_site.where(F.col("_rows") > 0).select("site_id", from_cents(F.col("_cents")).alias("total"))
 

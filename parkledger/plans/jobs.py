@@ -21,7 +21,7 @@ from ..schema import RULES, SUNDAY, WEEKEND_DAYS
 from ..sources.conform import conform_visits
 from ..sources.csv_lines import SCAN_COLUMNS, parse_lines
 from . import sinks
-from .reports import long_format, reports_from_rows
+from .reports import long_format, reports_from_compact
 
 log = logging.getLogger("parkledger.jobs")
 
@@ -43,14 +43,14 @@ def split_reports(long: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-def publish_reports(compact: DataFrame, out_dir: str, weekend_days=WEEKEND_DAYS, range_sep: str = "-") -> DataFrame:
-    """Write reports A-D of a compact aggregate as a table, text files and JSON files.
+def publish_reports(compact: DataFrame, out_dir: str, range_sep: str = "-") -> DataFrame:
+    """Write reports A-D of a pre-aggregate (see ``compact_revenue``) as a table, text and JSON files.
 
     The reports are computed once into ``<out_dir>/reports_table``; the text
     files (``<out_dir>/reports``) and JSON documents (``<out_dir>/json``) are
     rendered from that table. Returns the table (long format).
     """
-    long = read_back(long_format(reports_from_rows(compact, weekend_days)), f"{out_dir}/reports_table")
+    long = read_back(long_format(reports_from_compact(compact)), f"{out_dir}/reports_table")
     reports = split_reports(long)
     sinks.write_report_files(sinks.report_line_rows(reports), out_dir)
     sinks.write_json_reports(reports, out_dir, range_sep)
@@ -66,8 +66,8 @@ def four_reports_job(
     reports go to ``<out_dir>/reports_table``, the text report files to
     ``<out_dir>/reports`` and the JSON documents to ``<out_dir>/json``.
     """
-    compact = read_back(compact_revenue(rows), f"{out_dir}/compact_revenue")
-    return publish_reports(compact, out_dir, weekend_days, range_sep)
+    compact = read_back(compact_revenue(rows, weekend_days), f"{out_dir}/compact_revenue")
+    return publish_reports(compact, out_dir, range_sep)
 
 
 def four_reports_from_table_job(
@@ -112,9 +112,9 @@ def four_reports_from_csv_job(
     parsed, obs = _ingest_observation(parse_lines(lines, null_text=null_text))
     kept = parsed.where((F.col("kind") == F.lit("data")) & ~F.col("malformed")).select(*SCAN_COLUMNS[:-1])
     rows = revenue_rows(conform_visits(kept))
-    compact = read_back(compact_revenue(rows), f"{out_dir}/compact_revenue")
+    compact = read_back(compact_revenue(rows, weekend_days), f"{out_dir}/compact_revenue")
     counts = _log_ingest(obs)
-    return publish_reports(compact, out_dir, weekend_days), counts
+    return publish_reports(compact, out_dir), counts
 
 
 def four_reports_as_coded_job(lines: DataFrame, out_dir: str) -> tuple[DataFrame, dict]:
@@ -153,6 +153,22 @@ def csv_ingest_job(lines: DataFrame, out_dir: str, null_text: str | None = None)
     return lines.sparkSession.read.parquet(f"{out_dir}/visits"), counts
 
 
+def ingest_counts_job(lines: DataFrame, out_dir: str, null_text: str | None = None) -> DataFrame:
+    """Per-file line counts written to ``<out_dir>/ingest_counts``, with the totals logged.
+
+    The totals are summed from the written per-file table (one row per file),
+    so logging costs no second pass over the lines.
+    """
+    from ..sources.csv_lines import ingest_row_count
+
+    per_file = read_back(ingest_row_count(lines, null_text=null_text), f"{out_dir}/ingest_counts")
+    totals = per_file.agg(
+        F.sum("lines").alias("read"), F.sum("kept").alias("kept"), F.sum("malformed").alias("malformed")
+    ).collect()[0]
+    log.info("csv lines read=%s kept=%s malformed=%s", totals["read"], totals["kept"], totals["malformed"])
+    return per_file
+
+
 def validate_and_quarantine_job(visits: DataFrame, out_dir: str) -> DataFrame:
     """Validate visits, publish the clean table and set rows aside.
 

@@ -1,7 +1,7 @@
 """The four revenue reports from one pass over the input.
 
 Reports A-D all derive from one pre-aggregate of eligible visits per
-``(site_id, week_year, iso_day)``: at most 371 rows per site whatever the
+``(site_id, week_year, weekend)``: at most 106 rows per site whatever the
 number of visits. The input is therefore scanned and shuffled once; every
 later step works on the small aggregate.
 
@@ -19,28 +19,29 @@ from pyspark.sql import types as T
 
 from ..operators.changes import week_over_week
 from ..operators.reconciliation import report_reconciliation
-from ..operators.revenue import compact_revenue, revenue_rows, site_totals, site_totals_on_days
+from ..operators.revenue import compact_revenue, flagged_site_totals, revenue_rows, site_totals
 from ..operators.weekly import weekly_cents, zero_fill_weeks
 from ..schema import WEEKEND_DAYS
 
 LONG_COLUMNS = ("report", "site_id", "week_year", "week_range", "sign", "total")
 
 
-def reports_from_rows(rows: DataFrame, weekend_days: tuple[int, ...] = WEEKEND_DAYS) -> dict[str, DataFrame]:
-    """Reports A-D from revenue rows ``(site_id, week_year, iso_day, cents)``.
-
-    ``rows`` may be per visit or already compacted; the sums are the same.
-    """
-    compact = compact_revenue(rows)
+def reports_from_compact(compact: DataFrame) -> dict[str, DataFrame]:
+    """Reports A-D from the pre-aggregate ``(site_id, week_year, weekend, cents)``."""
     weekly = zero_fill_weeks(weekly_cents(compact))
     return {
         "A": site_totals(compact),
-        "B": site_totals_on_days(compact, weekend_days),
+        "B": flagged_site_totals(compact, "weekend"),
         "C": weekly,
         "D": week_over_week(weekly),
     }
 
 
+def reports_from_rows(rows: DataFrame, weekend_days: tuple[int, ...] = WEEKEND_DAYS) -> dict[str, DataFrame]:
+    """Reports A-D from revenue rows ``(site_id, week_year, iso_day, cents)``, one pass over them."""
+    return reports_from_compact(compact_revenue(rows, weekend_days))
+
+
 def reports_from_visits(
     visits: DataFrame,
     weekend_days: tuple[int, ...] = WEEKEND_DAYS,

@@ -275,8 +275,8 @@ def malformed_line_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ingest_row_count(spark: SparkSession, folder: str) -> DataFrame:
-    """Lines read, headers, blanks, kept and malformed per landed file."""
-    return csv_lines.ingest_row_count(_lines(spark, folder))
+    """Lines read, headers, blanks, kept and malformed per landed file; totals are logged."""
+    return jobs.ingest_counts_job(_lines(spark, folder), run_folder(spark, "ingest_row_count"))
 
 
 def offset_timestamps(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,9 +1,9 @@
 """Reports A-D kept current over a stream of visits.
 
 The stream is reduced to the same pre-aggregate the batch jobs use, one row
-per ``(site_id, week_year, iso_day)``, held by Spark's state store. Late rows
+per ``(site_id, week_year, weekend)``, held by Spark's state store. Late rows
 simply update their group; nothing is dropped, so the final tables equal the
-batch reports over everything read. State size is bounded by sites x 53 x 7,
+batch reports over everything read. State size is bounded by sites x 53 x 2,
 not by the number of visits.
 
 Each micro-batch receives the complete pre-aggregate and overwrites the
@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from ..operators.revenue import compact_revenue
-from ..plans.reports import long_format, reports_from_rows
+from ..plans.reports import long_format, reports_from_compact
 from ..schema import WEEKEND_DAYS
 
 REPORTS = ("A", "B", "C", "D")
@@ -42,12 +42,12 @@ def start_report_stream(
     processes what has landed and stops; otherwise the query runs every 10
     seconds until stopped.
     """
-    state = compact_revenue(rows)
+    state = compact_revenue(rows, weekend_days)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            built = reports_from_rows(batch, weekend_days)
+            built = reports_from_compact(batch)
             for name in reports:
                 built[name].write.mode("overwrite").parquet(report_table(out_dir, name))
             if set(REPORTS) <= set(reports):

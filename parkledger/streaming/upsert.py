@@ -2,9 +2,11 @@
 
 The table holds the winning version of every transaction_id, deletes kept as
 tombstones so that an older change arriving late can never bring a deleted
-visit back. It is stored in hash buckets of transaction_id
-(``bucket=<k>`` partitions). A micro-batch of changes rewrites only the
-buckets it touches:
+visit back. It is stored in buckets of consecutive transaction ids
+(``bucket=<k>`` partitions, ``k = transaction_id // ids_per_bucket``).
+Transaction ids are a running index and changes mostly close or correct
+recent visits, so a micro-batch usually touches the newest few buckets. A
+micro-batch rewrites only the buckets it touches:
 
 1. the batch's changes and the touched buckets' current rows are merged with
    the same rule as the batch merge (latest version wins) and written to a
@@ -22,11 +24,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ..operators.merge import base_versions, current_visits, latest_versions, update_versions
 
-DEFAULT_BUCKETS = 64
+# Transaction ids per bucket; choose it so a bucket holds a few hundred MB to a few GB.
+DEFAULT_IDS_PER_BUCKET = 1 << 22
 
 
-def _bucket(buckets: int):
-    return F.pmod(F.xxhash64("transaction_id"), F.lit(buckets)).cast("int")
+def _bucket(ids_per_bucket: int):
+    return F.floor(F.col("transaction_id") / F.lit(ids_per_bucket)).cast("long")
 
 
 def _has_table(spark: SparkSession, path: str) -> bool:
@@ -37,24 +40,26 @@ def _has_table(spark: SparkSession, path: str) -> bool:
         return False
 
 
-def initialise_table(visits: DataFrame, table: str, buckets: int = DEFAULT_BUCKETS) -> None:
+def initialise_table(visits: DataFrame, table: str, ids_per_bucket: int = DEFAULT_IDS_PER_BUCKET) -> None:
     """Create the current table from the starting visits, unless it already exists."""
     spark = visits.sparkSession
     if _has_table(spark, table):
         return
-    state = latest_versions(base_versions(visits)).withColumn("bucket", _bucket(buckets))
+    state = latest_versions(base_versions(visits)).withColumn("bucket", _bucket(ids_per_bucket))
     state.write.mode("overwrite").partitionBy("bucket").parquet(table)
 
 
-def merge_batch(spark: SparkSession, changes: DataFrame, table: str, staging: str, buckets: int) -> None:
+def merge_batch(spark: SparkSession, changes: DataFrame, table: str, staging: str, ids_per_bucket: int) -> None:
     """Merge one batch of changes into the table; safe to repeat for the same staging folder."""
     if not _has_table(spark, staging):
-        candidates = update_versions(changes).withColumn("bucket", _bucket(buckets))
+        candidates = update_versions(changes).withColumn("bucket", _bucket(ids_per_bucket))
+        # The touched bucket ids number at most the table's partitions, which the driver
+        # lists anyway; broadcasting them lets partition pruning skip untouched buckets.
         touched = candidates.select("bucket").distinct()
         current = spark.read.parquet(table).join(F.broadcast(touched), "bucket", "left_semi").drop("bucket")
         merged = latest_versions(
             current.unionByName(candidates.drop("bucket"), allowMissingColumns=False)
-        ).withColumn("bucket", _bucket(buckets))
+        ).withColumn("bucket", _bucket(ids_per_bucket))
         merged.write.mode("overwrite").partitionBy("bucket").parquet(staging)
     staged = spark.read.parquet(staging)
     staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(table)
@@ -65,7 +70,7 @@ def start_visit_upsert(
     table: str,
     staging_root: str,
     checkpoint: str,
-    buckets: int = DEFAULT_BUCKETS,
+    ids_per_bucket: int = DEFAULT_IDS_PER_BUCKET,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start merging a stream of ``visit_updates`` rows into ``table``.
@@ -74,7 +79,7 @@ def start_visit_upsert(
     """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        merge_batch(batch.sparkSession, batch, table, f"{staging_root}/batch_id={batch_id}", buckets)
+        merge_batch(batch.sparkSession, batch, table, f"{staging_root}/batch_id={batch_id}", ids_per_bucket)
 
     writer = updates.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")

@@ -97,18 +97,18 @@ def test_upsert_stream_equals_batch_merge_and_retries_are_harmless(spark, data_r
     visits = read_table(spark, f"{data_root}/sf0.001", "visits")
     updates = read_table(spark, f"{data_root}/sf0.001", "visit_updates")
     table, landing = f"{scratch}/current", f"{scratch}/landing"
-    upsert.initialise_table(visits, table, buckets=8)
+    upsert.initialise_table(visits, table, ids_per_bucket=20_000)
     # Arrival order differs from update order: land the feed in shuffled thirds.
     shuffled = updates.withColumn("_arrival", F.xxhash64("update_id", "updated_at"))
     for i, part in enumerate(_chunks(shuffled, "_arrival", 3)):
         _land(part.drop("_arrival"), landing, f"updates-{i}")
     stream = stream_folder(spark, landing, VISIT_UPDATES_SCHEMA, max_files_per_trigger=1)
-    upsert.start_visit_upsert(stream, table, f"{scratch}/staging", f"{scratch}/checkpoint", buckets=8).awaitTermination()
+    upsert.start_visit_upsert(stream, table, f"{scratch}/staging", f"{scratch}/checkpoint", ids_per_bucket=20_000).awaitTermination()
     expected = rows_of(visit_upsert_merge(visits, updates).collect())
     assert rows_of(upsert.current_table(spark, table).collect()) == expected
     # Repeating the last batch (as after a crash before its commit) changes nothing.
     last = sorted(glob.glob(f"{scratch}/staging/batch_id=*"))[-1]
-    upsert.merge_batch(spark, updates.limit(0), table, last, buckets=8)
+    upsert.merge_batch(spark, updates.limit(0), table, last, ids_per_bucket=20_000)
     assert rows_of(upsert.current_table(spark, table).collect()) == expected
 
 

@@ -357,4 +357,30 @@ def four_reports_after_merge(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+
+
+# Further views of revenue.
+
+
+def revenue_by_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Collected revenue per US state of the site."""
+    from .operators import rollups
+
+    return rollups.revenue_by_state(_visits(spark, folder), _sites(spark, folder))
+
+
+def monthly_revenue_by_site(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue per site and calendar month on the site's own clock, empty months as 0."""
+    from .operators import rollups
+
+    return rollups.monthly_revenue_by_site(_visits(spark, folder), sites=_sites(spark, folder))
+
+
+def visit_duration_by_site(spark: SparkSession, folder: str) -> DataFrame:
+    """Parking time of completed visits per site."""
+    from .operators import rollups
+
+    return rollups.visit_duration_by_site(_visits(spark, folder))
+
+
 __all__ = [name for name in dir() if not name.startswith("_")]

@@ -21,7 +21,8 @@ PURE_QUERIES = [
     "change_json_report_arrow_labels", "merged_json_reports", "site_text_report", "weekly_text_report",
     "change_text_report", "csv_scan", "csv_scan_with_null_text", "csv_drop_malformed",
     "malformed_line_quarantine", "ingest_row_count", "offset_timestamps", "schema_validation",
-    "validation_summary", "duplicate_transactions",
+    "validation_summary", "duplicate_transactions", "revenue_by_state", "monthly_revenue_by_site",
+    "visit_duration_by_site",
 ]
 SLOW_OR_UNSAFE = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin")
 

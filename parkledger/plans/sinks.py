@@ -47,6 +47,16 @@ def ordered_results(weekly: DataFrame) -> DataFrame:
     return numbered.select("row_no", "site_id", "week_year", "total").orderBy("row_no")
 
 
+def write_ordered_results(weekly: DataFrame, path: str) -> DataFrame:
+    """Write report C with ``row_no`` as Parquet in row order and return it in that order.
+
+    The frame is range-partitioned on ``row_no`` and sorted, so the part files,
+    read in name order, hold the rows in order.
+    """
+    ordered_results(weekly).write.mode("overwrite").parquet(path)
+    return weekly.sparkSession.read.parquet(path).orderBy("row_no")
+
+
 def report_lines(report: str, rows: DataFrame, text: DataFrame, keys: list[str]) -> DataFrame:
     """File lines of one report: header lines, then its text lines in order.
 

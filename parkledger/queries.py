@@ -124,8 +124,9 @@ def nonzero_totals(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ordered_results(spark: SparkSession, folder: str) -> DataFrame:
-    """Report C in ascending site, week order with its row number."""
-    return sinks.ordered_results(weekly.weekly_revenue_by_site(_visits(spark, folder)))
+    """Report C in ascending site, week order with its row number, also written in that order."""
+    out = f"{run_folder(spark, 'ordered_results')}/weekly_revenue"
+    return sinks.write_ordered_results(weekly.weekly_revenue_by_site(_visits(spark, folder)), out)
 
 
 def week_over_week(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,7 +7,7 @@ from decimal import Decimal
 import pytest
 
 from parkledger.plans import jobs
-from parkledger.plans.sinks import ordered_results, report_files_folder
+from parkledger.plans.sinks import ordered_results, report_files_folder, write_ordered_results
 from parkledger.operators.weekly import weekly_revenue_by_site
 from parkledger.sources.tables import read_table
 
@@ -79,3 +79,15 @@ def test_ordered_results_number_rows_without_gaps(spark, data_root):
     assert [r.row_no for r in rows] == list(range(1, len(rows) + 1))
     keys = [(r.site_id, r.week_year) for r in rows]
     assert keys == sorted(keys)
+
+
+def test_written_ordered_results_keep_their_order(spark, data_root, scratch):
+    import pyarrow.parquet as pq
+
+    visits = read_table(spark, f"{data_root}/sf0.001", "visits")
+    returned = write_ordered_results(weekly_revenue_by_site(visits), f"{scratch}/ordered")
+    numbers = []
+    for part in sorted(glob.glob(f"{scratch}/ordered/part-*.parquet")):
+        numbers += pq.read_table(part, columns=["row_no"]).column("row_no").to_pylist()
+    assert numbers == list(range(1, len(numbers) + 1))
+    assert [r.row_no for r in returned.collect()] == numbers

@@ -28,6 +28,16 @@ def utc_wall(instant: Column) -> Column:
     return F.timestamp_add("MICROSECOND", F.unix_micros(instant), _epoch_wall())
 
 
+def wall_instant(wall: Column, offset_minutes: Column) -> Column:
+    """The instant of a wall clock written with an offset in minutes east of UTC.
+
+    Computed through epoch microseconds, so any written offset works and the
+    session time zone plays no part.
+    """
+    utc = F.timestamp_add("MINUTE", -offset_minutes, wall)
+    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", _epoch_wall(), utc))
+
+
 def offset_wall(instant: Column, offset_minutes: Column) -> Column:
     """The wall clock of an instant shifted by an offset in minutes east of UTC."""
     return F.timestamp_add("MINUTE", offset_minutes, utc_wall(instant))

@@ -30,14 +30,14 @@ valued AS (
     CASE WHEN regexp_full_match(r3, '-?[0-9]+') THEN TRY_CAST(r3 AS BIGINT) END AS v3,
     CASE WHEN regexp_full_match(r4, '-?[0-9]+') THEN TRY_CAST(r4 AS BIGINT) END AS v4,
     r5 AS v5,
-    CASE WHEN regexp_full_match(r6, '[0-9]{4}-[0-9]{2}-[0-9]{2}T([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})') THEN TRY_CAST(r6 AS TIMESTAMPTZ) END AS v6,
-    CASE WHEN regexp_full_match(r6, '[0-9]{4}-[0-9]{2}-[0-9]{2}T([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})')
+    CASE WHEN regexp_full_match(r6, '[0-9]{4}-[0-9]{2}-[0-9]{2}T([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](\.[0-9]+)?(Z|[+-]([01][0-9]|2[0-3]):[0-5][0-9])') THEN TRY_CAST(r6 AS TIMESTAMPTZ) END AS v6,
+    CASE WHEN regexp_full_match(r6, '[0-9]{4}-[0-9]{2}-[0-9]{2}T([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](\.[0-9]+)?(Z|[+-]([01][0-9]|2[0-3]):[0-5][0-9])')
          THEN TRY_CAST(regexp_extract(r6, '^(.*?)(Z|[+-][0-9]{2}:[0-9]{2})$', 1) AS TIMESTAMP) END AS local6,
     CASE WHEN regexp_extract(r6, '(Z|[+-][0-9]{2}:[0-9]{2})$', 1) = 'Z' THEN 0
          ELSE (CASE WHEN substr(regexp_extract(r6, '([+-][0-9]{2}:[0-9]{2})$', 1), 1, 1) = '-' THEN -1 ELSE 1 END)
               * (TRY_CAST(substr(regexp_extract(r6, '([+-][0-9]{2}:[0-9]{2})$', 1), 2, 2) AS INTEGER) * 60
                  + TRY_CAST(substr(regexp_extract(r6, '([+-][0-9]{2}:[0-9]{2})$', 1), 5, 2) AS INTEGER)) END AS offset6,
-    CASE WHEN regexp_full_match(r7, '[0-9]{4}-[0-9]{2}-[0-9]{2}T([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})') THEN TRY_CAST(r7 AS TIMESTAMPTZ) END AS v7,
+    CASE WHEN regexp_full_match(r7, '[0-9]{4}-[0-9]{2}-[0-9]{2}T([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](\.[0-9]+)?(Z|[+-]([01][0-9]|2[0-3]):[0-5][0-9])') THEN TRY_CAST(r7 AS TIMESTAMPTZ) END AS v7,
     CASE WHEN regexp_full_match(r8, '[+-]?[0-9]+(\.[0-9]+)?') THEN TRY_CAST(r8 AS DECIMAL(18,2)) END AS v8
   FROM fields
 ),

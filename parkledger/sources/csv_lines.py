@@ -28,13 +28,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..functions.clocks import zone_wall
+from ..functions.clocks import wall_instant, zone_wall
 from ..schema import CSV_HEADER, ID_COLUMNS, MONEY, TIME_COLUMNS, VISIT_COLUMNS
 
 ID_PATTERN = r"\A-?[0-9]+\z"
+# A written time: date, 'T', clock, optional fraction, then 'Z' or an offset of hours 00-23 and
+# minutes 00-59. The calendar and clock values are checked when the text is cast.
 TIME_PATTERN = (
     r"\A([0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]+)?)"
-    r"(Z|[+-][0-9]{2}:[0-9]{2})\z"
+    r"(Z|[+-](?:[01][0-9]|2[0-3]):[0-5][0-9])\z"
 )
 PRICE_PATTERN = r"\A[+-]?[0-9]+(?:\.[0-9]+)?\z"
 
@@ -89,16 +91,17 @@ def _time_parts(text: Column) -> Column:
     matches = text.rlike(TIME_PATTERN)
     zulu = text.endswith("Z")
     zone_len = F.when(zulu, F.lit(1)).otherwise(F.lit(6))
-    local = text.substr(F.lit(1), F.length(text) - zone_len)
+    wall = text.substr(F.lit(1), F.length(text) - zone_len).try_cast(T.TimestampNTZType())
     zone = text.substr(F.length(text) - F.lit(5), F.lit(6))
     sign = F.when(zone.startswith("-"), F.lit(-1)).otherwise(F.lit(1))
     minutes = sign * (zone.substr(2, 2).try_cast(T.IntegerType()) * 60 + zone.substr(5, 2).try_cast(T.IntegerType()))
+    offset = F.when(zulu, F.lit(0)).otherwise(minutes).cast(T.IntegerType())
     return F.when(
         matches,
         F.struct(
-            text.try_cast(T.TimestampType()).alias("instant"),
-            local.try_cast(T.TimestampNTZType()).alias("wall"),
-            F.when(zulu, F.lit(0)).otherwise(minutes).cast(T.IntegerType()).alias("offset_min"),
+            wall_instant(wall, offset).alias("instant"),
+            wall.alias("wall"),
+            offset.alias("offset_min"),
         ),
     )
 
@@ -173,9 +176,6 @@ def parse_lines(lines: DataFrame, null_text: str | None = None) -> DataFrame:
         name: F.col(f"_raw_{name}").isNotNull() & F.col(f"_val_{name}").isNull()
         for name in VISIT_COLUMNS
     }
-    breaks["entry_time"] = F.col("_raw_entry_time").isNotNull() & (
-        F.col("_val_entry_time").isNull() | F.col("_val_entry_local").isNull()
-    )
     is_data = F.col("kind") == F.lit("data")
     wrong_count = F.col("_n_fields") != F.lit(FIELD_COUNT)
     reason = reduce(

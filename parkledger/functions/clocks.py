@@ -14,6 +14,7 @@ All results are ``timestamp_ntz`` and are built without the session time zone.
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def _epoch_wall() -> Column:
@@ -28,14 +29,29 @@ def utc_wall(instant: Column) -> Column:
     return F.timestamp_add("MICROSECOND", F.unix_micros(instant), _epoch_wall())
 
 
+def wall_micros(wall: Column) -> Column:
+    """Microseconds from 1970-01-01 00:00 to a wall clock, counted without any time zone.
+
+    Built from the date and clock fields, which Spark reads from a
+    ``timestamp_ntz`` without the session time zone.
+    """
+    days = F.unix_date(wall.cast(T.DateType())).cast(T.LongType())
+    seconds = F.extract(F.lit("SECOND"), wall)
+    return (
+        days * F.lit(86_400_000_000)
+        + F.hour(wall).cast(T.LongType()) * F.lit(3_600_000_000)
+        + F.minute(wall).cast(T.LongType()) * F.lit(60_000_000)
+        + (seconds * F.lit(1_000_000)).cast(T.LongType())
+    )
+
+
 def wall_instant(wall: Column, offset_minutes: Column) -> Column:
     """The instant of a wall clock written with an offset in minutes east of UTC.
 
     Computed through epoch microseconds, so any written offset works and the
     session time zone plays no part.
     """
-    utc = F.timestamp_add("MINUTE", -offset_minutes, wall)
-    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", _epoch_wall(), utc))
+    return F.timestamp_micros(wall_micros(wall) - offset_minutes.cast(T.LongType()) * F.lit(60_000_000))
 
 
 def offset_wall(instant: Column, offset_minutes: Column) -> Column:

@@ -57,3 +57,18 @@ def test_week_range_labels(spark):
     df = spark.createDataFrame([(1,), (2,), (10,), (39,), (53,)], "w int")
     assert [r[0] for r in df.select(week_range_label(F.col("w"))).collect()] == ["1", "1-2", "9-10", "38-39", "52-53"]
     assert df.select(week_range_label(F.col("w"), "->")).collect()[3][0] == "38->39"
+
+
+def test_written_times_ignore_a_daylight_saving_session_zone(spark):
+    from parkledger.functions.clocks import wall_instant
+
+    # 2023-03-12 02:18:20 UTC is inside New York's spring-forward gap when read as a local clock.
+    df = spark.createDataFrame([("2023-03-11 19:18:20.25", -420), ("2023-03-12 02:18:20", 0)], "w string, o int")
+    expr = wall_instant(F.col("w").cast("timestamp_ntz"), F.col("o"))
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        micros = [r[0] for r in df.select(F.unix_micros(expr)).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert micros == [1678587500250000, 1678587500000000]

@@ -36,22 +36,25 @@ def start_report_stream(
 ) -> StreamingQuery:
     """Start publishing ``reports`` from streaming revenue rows.
 
-    ``rows`` carries ``(site_id, week_year, iso_day, cents)``. Tables are
-    written to ``<out_dir>/tables/<report>``; with ``reports`` covering all of
-    A-D a long-format table ``all`` is published too. ``available_now``
-    processes what has landed and stops; otherwise the query runs every 10
-    seconds until stopped.
+    ``rows`` carries ``(site_id, week_year, iso_day, cents)``. Each requested
+    report is written to ``<out_dir>/tables/<report>``; when all of A-D are
+    requested they are published together as one long-format table,
+    ``<out_dir>/tables/all``, in a single write per micro-batch.
+    ``available_now`` processes what has landed and stops; otherwise the query
+    runs every 10 seconds until stopped.
     """
     state = compact_revenue(rows, weekend_days)
+    together = set(REPORTS) <= set(reports)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
+        built = reports_from_compact(batch)
+        if together:
+            long_format(built).write.mode("overwrite").parquet(report_table(out_dir, "all"))
+            return
         batch.persist()
         try:
-            built = reports_from_compact(batch)
             for name in reports:
                 built[name].write.mode("overwrite").parquet(report_table(out_dir, name))
-            if set(REPORTS) <= set(reports):
-                long_format(built).write.mode("overwrite").parquet(report_table(out_dir, "all"))
         finally:
             batch.unpersist()
 

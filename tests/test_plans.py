@@ -65,3 +65,37 @@ def test_four_reports_scan_the_input_once(spark, data_root):
 def test_site_clock_broadcasts_the_small_dimension(spark, data_root):
     text = _plan_text(queries.weekend_revenue_local_clock(spark, f"{data_root}/sf0.001"))
     assert "BroadcastHashJoin" in text
+
+
+def test_site_clock_without_broadcast_gives_the_same_rows(spark, data_root):
+    from parkledger.operators.weekly import weekly_revenue_by_site
+    from parkledger.operators.clock_columns import with_entry_clock
+
+    from .helpers import rows_of
+
+    folder = f"{data_root}/sf0.001"
+    visits, sites = read_table(spark, folder, "visits"), read_table(spark, folder, "sites")
+    broadcast = rows_of(weekly_revenue_by_site(visits, clock="site", sites=sites).collect())
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        placed = with_entry_clock(visits, clock="site", sites=sites, max_broadcast_rows=1)
+        text = _plan_text(placed)
+        assert "BroadcastHashJoin" not in text
+        from parkledger.operators.revenue import compact_revenue
+        from parkledger.operators.weekly import weekly_cents, zero_fill_weeks
+        from parkledger.functions.calendar import iso_day, iso_week
+        from parkledger.functions.money import price_cents
+        from parkledger.operators.eligibility import eligible_visits
+        from pyspark.sql import functions as F
+
+        rows = with_entry_clock(eligible_visits(visits), clock="site", sites=sites, max_broadcast_rows=1).select(
+            "site_id",
+            iso_week(F.col("entry_clock")).alias("week_year"),
+            iso_day(F.col("entry_clock")).alias("iso_day"),
+            price_cents(F.col("price")).alias("cents"),
+        )
+        shuffled = rows_of(zero_fill_weeks(weekly_cents(compact_revenue(rows))).collect())
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert shuffled == broadcast

@@ -57,52 +57,6 @@ def write_ordered_results(weekly: DataFrame, path: str) -> DataFrame:
     return weekly.sparkSession.read.parquet(path).orderBy("row_no")
 
 
-def report_lines(report: str, rows: DataFrame, text: DataFrame, keys: list[str]) -> DataFrame:
-    """File lines of one report: header lines, then its text lines in order.
-
-    ``rows`` is the report, ``text`` its printed lines (with ``keys`` and
-    ``line``). Returns ``file, line_no, text``.
-    """
-    title = REPORT_TITLES[report]
-    file_name = report_file_name(title)
-    count = rows.agg(F.count(F.lit(1)).alias("n"))
-    if report == "D":
-        header = count.select(F.lit(1).cast(T.LongType()).alias("line_no"),
-                              F.concat(F.lit(f"{title}: "), F.col("n").cast("string"), F.lit(" items")).alias("text"))
-        first = 2
-    else:
-        header = count.select(
-            F.inline(
-                F.array(
-                    F.struct(F.lit(1).cast(T.LongType()).alias("line_no"), F.lit(f"{title}:").alias("text")),
-                    F.struct(
-                        F.lit(2).cast(T.LongType()).alias("line_no"),
-                        F.concat(F.col("n").cast("string"), F.lit(" items")).alias("text"),
-                    ),
-                )
-            )
-        )
-        first = 3
-    body = ordered_positions(text, keys, start=first).select(
-        F.col("row_no").alias("line_no"), F.col("line").alias("text")
-    )
-    return header.unionByName(body).select(F.lit(file_name).alias("file"), "line_no", "text")
-
-
-def all_report_lines(reports: dict[str, DataFrame]) -> DataFrame:
-    """Lines of the four report files from reports A, B, C and D."""
-    parts = [
-        report_lines("A", reports["A"], formats.site_text_report(reports["A"]), ["site_id"]),
-        report_lines("B", reports["B"], formats.site_text_report(reports["B"]), ["site_id"]),
-        report_lines("C", reports["C"], formats.weekly_text_report(reports["C"]), ["site_id", "week_year"]),
-        report_lines("D", reports["D"], formats.change_text_report(reports["D"]), ["site_id", "week_year"]),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
 def report_line_rows(reports: dict[str, DataFrame]) -> DataFrame:
     """Lines of the four report files with their sort keys, without line numbers.
 
@@ -141,6 +95,26 @@ def report_line_rows(reports: dict[str, DataFrame]) -> DataFrame:
     return out.select("file", "part", "site_id", "seq", "text")
 
 
+def numbered_report_lines(line_rows: DataFrame) -> DataFrame:
+    """``file, line_no, text`` of the report files, numbered from 1 in file order.
+
+    A line's number is the count of lines of the same file in earlier
+    ``(part, site_id)`` groups (a running sum over one row per site and
+    file) plus its place within its group (a window per site).
+    """
+    # Header lines carry no site; they are keyed apart by ``part``, so any filler value is safe.
+    keyed = line_rows.withColumn("_site", F.coalesce(F.col("site_id"), F.lit(0).cast(T.LongType())))
+    group = ["file", "part", "_site"]
+    sizes = keyed.groupBy(*group).agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy("file").orderBy("part", "_site").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(*group, F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
+    within = F.row_number().over(Window.partitionBy(*group).orderBy("seq"))
+    numbered = keyed.select(*group, "text", within.alias("_within")).join(offsets, group, "inner")
+    return numbered.select(
+        "file", (F.col("_offset") + F.col("_within")).cast(T.LongType()).alias("line_no"), "text"
+    )
+
+
 def write_report_files(line_rows: DataFrame, folder: str) -> None:
     """Write the report files under ``<folder>/reports/file=<name>``, replacing earlier runs.
 

@@ -247,9 +247,9 @@ def report_sink(spark: SparkSession, folder: str) -> DataFrame:
     out_dir = run_folder(spark, "report_sink")
     built = reports.reports_from_visits(_visits(spark, folder))
     table = jobs.read_back(reports.long_format(built), f"{out_dir}/reports_table")
-    written = jobs.split_reports(table)
-    sinks.write_report_files(sinks.report_line_rows(written), out_dir)
-    return sinks.all_report_lines(written)
+    line_rows = sinks.report_line_rows(jobs.split_reports(table))
+    sinks.write_report_files(line_rows, out_dir)
+    return sinks.numbered_report_lines(line_rows)
 
 
 # CSV ingest.

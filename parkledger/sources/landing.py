@@ -22,14 +22,21 @@ from pyspark.sql import types as T
 from ..operators.dimensions import broadcast_if_small
 
 
-def read_csv_lines(spark: SparkSession, path: str, max_broadcast_splits: int = 2_000_000) -> DataFrame:
-    """Lines of the text files under ``path`` with their file and 1-based line number."""
-    raw = spark.read.option("lineSep", "\n").text(path).select(
+def _split_lines(text: DataFrame) -> DataFrame:
+    return text.select(
         F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_block_start").alias("_split"),
-        F.monotonically_increasing_id().alias("_id"),
         F.col("value").alias("line"),
     )
+
+
+def number_split_lines(raw: DataFrame, max_broadcast_splits: int = 2_000_000) -> DataFrame:
+    """Number ``file_name, _split, line`` rows of a text scan as ``file_name, line_no, line``.
+
+    ``raw`` must come straight from the scan (no shuffle in between), so that
+    each task still holds whole splits in file order.
+    """
+    raw = raw.withColumn("_id", F.monotonically_increasing_id())
     splits = raw.groupBy("file_name", "_split").agg(
         F.min("_id").alias("_first_id"), F.count(F.lit(1)).alias("_lines")
     )
@@ -43,3 +50,21 @@ def read_csv_lines(spark: SparkSession, path: str, max_broadcast_splits: int = 2
     joined = raw.join(broadcast_if_small(splits, max_broadcast_splits), ["file_name", "_split"])
     line_no = F.col("_lines_before") + (F.col("_id") - F.col("_first_id")) + F.lit(1)
     return joined.select("file_name", line_no.cast(T.LongType()).alias("line_no"), "line")
+
+
+def read_csv_lines(spark: SparkSession, path: str, max_broadcast_splits: int = 2_000_000) -> DataFrame:
+    """Lines of the text files under ``path`` with their file and 1-based line number."""
+    text = spark.read.option("lineSep", "\n").text(path)
+    return number_split_lines(_split_lines(text), max_broadcast_splits)
+
+
+def stream_csv_files(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream the lines of text files as they land in ``path``: ``file_name, _split, line``.
+
+    A file is never split across micro-batches, so numbering each batch with
+    :func:`number_split_lines` gives the same numbers as reading all files at once.
+    """
+    reader = spark.readStream.option("lineSep", "\n").option("latestFirst", "false")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return _split_lines(reader.text(path))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ..sources.csv_lines import SCAN_COLUMNS, parse_lines
+from ..sources.landing import number_split_lines
 
 log = logging.getLogger("parkledger.streaming.ingest")
 
@@ -30,13 +31,19 @@ def start_csv_ingest(
     null_text: str | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Start landing streaming ``visit_lines`` rows into ``<out_dir>/visits``.
+    """Start landing streaming lines into ``<out_dir>/visits``.
+
+    ``lines`` is either a stream of stored lines (``file_name, line_no, line``)
+    or a stream of raw files from :func:`parkledger.sources.landing.stream_csv_files`,
+    whose lines are numbered per micro-batch.
 
     Malformed lines go to ``<out_dir>/quarantine`` and per-batch counts of read,
     kept and malformed lines to ``<out_dir>/batch_counts``.
     """
 
     def land(batch: DataFrame, batch_id: int) -> None:
+        if "_split" in batch.columns:
+            batch = number_split_lines(batch)
         parsed = parse_lines(batch, null_text=null_text).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             kept = parsed.where((F.col("kind") == F.lit("data")) & ~F.col("malformed"))

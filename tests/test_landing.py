@@ -43,3 +43,25 @@ def test_main_job_from_files_equals_job_from_stored_lines(spark, data_root, scra
     from_table, _ = jobs.four_reports_from_csv_job(lines, f"{scratch}/b")
     assert rows_of(from_files.collect()) == rows_of(from_table.collect())
     assert counts["read"] == lines.count()
+
+
+def test_streaming_ingest_from_raw_files_equals_batch(spark, data_root, scratch):
+    from parkledger.sources.csv_lines import csv_drop_malformed
+    from parkledger.sources.landing import stream_csv_files
+    from parkledger.streaming import ingest
+
+    lines = read_table(spark, f"{data_root}/sf0.001", "visit_lines")
+    landing = f"{scratch}/landing"
+    os.makedirs(landing)
+    by_file = {}
+    for r in lines.collect():
+        by_file.setdefault(r.file_name, []).append((r.line_no, r.line))
+    for i, (name, numbered) in enumerate(sorted(by_file.items())):
+        with open(f"{landing}/part{i}.csv", "w", encoding="utf-8", newline="") as handle:
+            handle.write("\n".join(line for _, line in sorted(numbered)) + "\n")
+    stream = stream_csv_files(spark, landing, max_files_per_trigger=2)
+    ingest.start_csv_ingest(stream, f"{scratch}/out", f"{scratch}/checkpoint").awaitTermination()
+    landed = ingest.landed_visits(spark, f"{scratch}/out")
+    expected = csv_drop_malformed(read_csv_lines(spark, landing))
+    assert landed.count() == csv_drop_malformed(lines).count() > 0
+    assert rows_of(landed.collect()) == rows_of(expected.collect())

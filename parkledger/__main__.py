@@ -1,6 +1,6 @@
 """Run the four revenue reports as an application.
 
-    spark-submit --master <cluster> parkledger/__main__.py csv s3a://bucket/landing/ s3a://bucket/reports/run-1
+    spark-submit --py-files parkledger.zip parkledger/__main__.py csv s3a://bucket/landing/ s3a://bucket/reports/run-1
     python -m parkledger table /data/folder /data/reports/run-1 --clock site
 
 ``csv`` reads landed CSV files (a file or a folder), ``table`` a folder

@@ -11,9 +11,9 @@ shared folder (``spark.checkpoint.dir``).
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .operators import calendar_weeks, changes, eligibility, merge, reconciliation, revenue, site_clock
-from .operators import sketches, validation, weekly
-from .plans import jobs, reports, sinks
+from .operators import calendar_weeks, changes, eligibility, revenue, site_clock
+from .operators import rollups, sketches, validation, weekly
+from .plans import formats, jobs, reports, sinks
 from .plans.storage import run_folder
 from .schema import SUNDAY
 from .sources import csv_lines
@@ -190,29 +190,21 @@ def approx_price_median_by_site(spark: SparkSession, folder: str) -> DataFrame:
 
 def site_json_report(spark: SparkSession, folder: str) -> DataFrame:
     """Report A as one JSON document per site, zero totals left out."""
-    from .plans import formats
-
     return formats.site_json_report(revenue.revenue_by_site(_visits(spark, folder)))
 
 
 def weekly_json_report(spark: SparkSession, folder: str) -> DataFrame:
     """Report C as one JSON document per site, zero weeks left out."""
-    from .plans import formats
-
     return formats.weekly_json_report(weekly.weekly_revenue_by_site(_visits(spark, folder)))
 
 
 def change_json_report(spark: SparkSession, folder: str) -> DataFrame:
     """Report D as one JSON document per site, zero changes left out."""
-    from .plans import formats
-
     return formats.change_json_report(week_over_week(spark, folder))
 
 
 def change_json_report_arrow_labels(spark: SparkSession, folder: str) -> DataFrame:
     """Report D as JSON with week ranges written '38->39'."""
-    from .plans import formats
-
     return formats.change_json_report(week_over_week(spark, folder), sep="->")
 
 
@@ -223,22 +215,16 @@ def merged_json_reports(spark: SparkSession, folder: str) -> DataFrame:
 
 def site_text_report(spark: SparkSession, folder: str) -> DataFrame:
     """Report A as printed lines."""
-    from .plans import formats
-
     return formats.site_text_report(revenue.revenue_by_site(_visits(spark, folder)))
 
 
 def weekly_text_report(spark: SparkSession, folder: str) -> DataFrame:
     """Report C as printed lines."""
-    from .plans import formats
-
     return formats.weekly_text_report(weekly.weekly_revenue_by_site(_visits(spark, folder)))
 
 
 def change_text_report(spark: SparkSession, folder: str) -> DataFrame:
     """Report D as printed lines."""
-    from .plans import formats
-
     return formats.change_text_report(week_over_week(spark, folder))
 
 
@@ -365,22 +351,16 @@ def four_reports_after_merge(spark: SparkSession, folder: str) -> DataFrame:
 
 def revenue_by_state(spark: SparkSession, folder: str) -> DataFrame:
     """Collected revenue per US state of the site."""
-    from .operators import rollups
-
     return rollups.revenue_by_state(_visits(spark, folder), _sites(spark, folder))
 
 
 def monthly_revenue_by_site(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue per site and calendar month on the site's own clock, empty months as 0."""
-    from .operators import rollups
-
     return rollups.monthly_revenue_by_site(_visits(spark, folder), sites=_sites(spark, folder))
 
 
 def visit_duration_by_site(spark: SparkSession, folder: str) -> DataFrame:
     """Parking time of completed visits per site."""
-    from .operators import rollups
-
     return rollups.visit_duration_by_site(_visits(spark, folder))
 
 

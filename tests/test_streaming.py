@@ -6,7 +6,7 @@ import os
 import shutil
 import tempfile
 
-import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from parkledger.operators.merge import visit_upsert_merge
@@ -32,7 +32,8 @@ def _land(df, landing, name):
 
 
 def _chunks(df, column, n):
-    ordered = df.withColumn("_chunk", F.ntile(n).over(__import__("pyspark.sql").sql.Window.orderBy(column)))
+    """Split a small test table into ``n`` arrival chunks in ``column`` order."""
+    ordered = df.withColumn("_chunk", F.ntile(n).over(Window.orderBy(column)))
     return [ordered.where(F.col("_chunk") == i + 1).drop("_chunk") for i in range(n)]
 
 

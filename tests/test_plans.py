@@ -99,3 +99,20 @@ def test_site_clock_without_broadcast_gives_the_same_rows(spark, data_root):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
     assert shuffled == broadcast
+
+
+def test_week_over_week_adds_no_shuffle_to_the_weekly_report(spark, data_root):
+    from parkledger.operators.changes import week_over_week
+    from parkledger.operators.weekly import weekly_revenue_by_site
+
+    visits = read_table(spark, f"{data_root}/sf0.001", "visits")
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        weekly = weekly_revenue_by_site(visits)
+        c_plan = _plan_text(weekly, mode="simple")
+        d_plan = _plan_text(week_over_week(weekly), mode="simple")
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    assert d_plan.count("Exchange") == c_plan.count("Exchange") == 2
+    assert "Window" in d_plan

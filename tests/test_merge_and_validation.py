@@ -88,3 +88,14 @@ def test_schema_rules_and_summary(spark):
     }
     dups = duplicate_transactions(visits).collect()
     assert [(r.transaction_id, r.rows, r.versions) for r in dups] == [(5, 2, 1)]
+
+
+def test_reapplying_the_same_changes_leaves_the_merge_unchanged(spark, data_root):
+    from parkledger.operators.merge import as_visits
+    from parkledger.sources.tables import read_table
+
+    visits = read_table(spark, f"{data_root}/sf0.001", "visits")
+    updates = read_table(spark, f"{data_root}/sf0.001", "visit_updates")
+    once = visit_upsert_merge(visits, updates)
+    twice = visit_upsert_merge(as_visits(once), updates)
+    assert sorted(tuple(r) for r in twice.collect()) == sorted(tuple(r) for r in once.collect())

@@ -33,7 +33,7 @@ def main(argv: list[str] | None = None) -> int:
     spark = SparkSession.builder.appName("parkledger-reports").getOrCreate()
     weekend = (SUNDAY,) if args.sunday_only else WEEKEND_DAYS
     if args.source == "csv":
-        result, counts = jobs.four_reports_from_csv_job(read_csv_lines(spark, args.input), args.output, weekend)
+        result, counts = jobs.four_reports_from_csv_job(read_csv_lines(spark, args.input, numbered=False), args.output, weekend)
         logging.getLogger("parkledger").info("lines read=%s kept=%s malformed=%s", counts["read"], counts["kept"], counts["malformed"])
     else:
         sites = read_table(spark, args.input, "sites") if args.clock == "site" else None

@@ -52,9 +52,22 @@ def number_split_lines(raw: DataFrame, max_broadcast_splits: int = 2_000_000) ->
     return joined.select("file_name", line_no.cast(T.LongType()).alias("line_no"), "line")
 
 
-def read_csv_lines(spark: SparkSession, path: str, max_broadcast_splits: int = 2_000_000) -> DataFrame:
-    """Lines of the text files under ``path`` with their file and 1-based line number."""
+def read_csv_lines(
+    spark: SparkSession, path: str, numbered: bool = True, max_broadcast_splits: int = 2_000_000
+) -> DataFrame:
+    """Lines of the text files under ``path`` with their file and 1-based line number.
+
+    Numbering reads the text twice (line counts per split, then the lines).
+    Jobs that never look at line numbers, such as the revenue reports, pass
+    ``numbered=False`` and get a null ``line_no`` from a single read.
+    """
     text = spark.read.option("lineSep", "\n").text(path)
+    if not numbered:
+        return text.select(
+            F.col("_metadata.file_path").alias("file_name"),
+            F.lit(None).cast(T.LongType()).alias("line_no"),
+            F.col("value").alias("line"),
+        )
     return number_split_lines(_split_lines(text), max_broadcast_splits)
 
 

@@ -39,7 +39,7 @@ def test_main_job_from_files_equals_job_from_stored_lines(spark, data_root, scra
     for i, (name, numbered) in enumerate(sorted(by_file.items())):
         with open(f"{landing}/part{i}.csv", "w", encoding="utf-8", newline="") as handle:
             handle.write("\n".join(line for _, line in sorted(numbered)) + "\n")
-    from_files, counts = jobs.four_reports_from_csv_job(read_csv_lines(spark, landing), f"{scratch}/a")
+    from_files, counts = jobs.four_reports_from_csv_job(read_csv_lines(spark, landing, numbered=False), f"{scratch}/a")
     from_table, _ = jobs.four_reports_from_csv_job(lines, f"{scratch}/b")
     assert rows_of(from_files.collect()) == rows_of(from_table.collect())
     assert counts["read"] == lines.count()

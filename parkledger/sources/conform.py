@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 
 from ..functions.clocks import offset_wall
 from ..functions.money import to_money
-from ..schema import ID_COLUMNS, TYPED_VISIT_SCHEMA
+from ..schema import ID_COLUMNS, MONEY, TYPED_VISIT_SCHEMA
 
 
 def conform_visits(source: DataFrame) -> DataFrame:
@@ -21,19 +21,29 @@ def conform_visits(source: DataFrame) -> DataFrame:
     the price becomes ``decimal(18,2)`` rounded half away from zero from its
     shortest decimal form. ``entry_local`` is taken from the source when present,
     else derived as ``entry_time`` plus ``utc_offset_min`` minutes, else null.
-    No row is dropped or validated.
+    No row is dropped or validated; in text columns, values that do not convert become null.
     """
-    cols = [F.col(c).cast(T.LongType()).alias(c) for c in ID_COLUMNS]
+    text = {f.name for f in source.schema.fields if isinstance(f.dataType, T.StringType)}
+
+    def typed(name: str, to: T.DataType):
+        # Text sources may hold values that do not convert; they become null and are set aside
+        # by validation instead of failing the job. Typed sources convert exactly.
+        return F.col(name).try_cast(to) if name in text else F.col(name).cast(to)
+
+    cols = [typed(c, T.LongType()).alias(c) for c in ID_COLUMNS]
     cols.append(F.col("payment_status").cast(T.StringType()).alias("payment_status"))
-    cols += [F.col(c).cast(T.TimestampType()).alias(c) for c in ("entry_time", "exit_time")]
-    cols.append(to_money(F.col("price")).alias("price"))
+    cols += [typed(c, T.TimestampType()).alias(c) for c in ("entry_time", "exit_time")]
+    # Text prices round straight from their digits; numeric ones through their shortest decimal form.
+    price = F.col("price").try_cast(MONEY) if "price" in text else to_money(F.col("price"))
+    cols.append(price.alias("price"))
     if "entry_local" in source.columns:
-        local = F.col("entry_local").cast(T.TimestampNTZType())
+        cols.append(typed("entry_local", T.TimestampNTZType()).alias("entry_local"))
     elif "utc_offset_min" in source.columns:
-        local = offset_wall(F.col("entry_time"), F.col("utc_offset_min"))
-    else:
-        local = F.lit(None).cast(T.TimestampNTZType())
-    cols.append(local.alias("entry_local"))
+        cols.append(typed("utc_offset_min", T.IntegerType()).alias("_offset"))
     out = source.select(*cols)
+    if "_offset" in out.columns:
+        out = out.withColumn("entry_local", offset_wall(F.col("entry_time"), F.col("_offset"))).drop("_offset")
+    elif "entry_local" not in out.columns:
+        out = out.withColumn("entry_local", F.lit(None).cast(T.TimestampNTZType()))
     assert [f.name for f in out.schema.fields] == TYPED_VISIT_SCHEMA.names
     return out

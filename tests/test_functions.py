@@ -72,3 +72,17 @@ def test_written_times_ignore_a_daylight_saving_session_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert micros == [1678587500250000, 1678587500000000]
+
+
+def test_text_sources_conform_without_failing(spark):
+    from parkledger.sources.conform import conform_visits
+
+    # Made up for the test: a text-typed source with one bad id and one bad time.
+    rows = [("1", "7", "1", "1", "Payment Completed", "2023-10-02T10:00:00Z", "", "2.675", "-300"),
+            ("x", "7", "1", "1", "Payment Completed", "not a time", None, "5", "0")]
+    source = spark.createDataFrame(
+        rows, "transaction_id string, site_id string, user_id string, vehicle_id string, payment_status string, "
+        "entry_time string, exit_time string, price string, utc_offset_min string")
+    got = conform_visits(source).collect()
+    assert got[0].transaction_id == 1 and got[0].price == Decimal("2.68") and got[0].exit_time is None
+    assert got[1].transaction_id is None and got[1].entry_time is None and got[1].price == Decimal("5.00")

@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 from . import formats
 
+# Titles of the four reports, printed at the head of their files.
 REPORT_TITLES = {"A": "Result A", "B": "Result B", "C": "Result C", "D": "Result D"}
 
 

@@ -8,8 +8,10 @@ are exact and 1-based per file, and are computed without moving the text:
   position in the split;
 * one small row per split (its first id and line count) gives the split's
   first line number as a running sum over the file's earlier splits;
-* that table (one row per split, bounded by input size / split size) is joined
-  back, broadcast when its row count is checked to be small.
+* that table (one row per split, bounded by input size / split size: about
+  400 thousand rows, some 40 MB, for 100 TB read in 256 MB splits) is joined
+  back, broadcast when its row count is checked to be below the limit, so the
+  text itself is never shuffled.
 
 Lines are split on line feeds only, so a carriage return before the line
 feed stays in the line for the parser to remove, as it does for stored lines.

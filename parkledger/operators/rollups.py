@@ -16,7 +16,7 @@ from .eligibility import eligible_visits
 from .revenue import revenue_by_site
 
 UNKNOWN_STATE = "unknown"
-DURATION_ACCURACY = 10_000
+DURATION_ACCURACY = 1_000
 
 
 def revenue_by_state(visits: DataFrame, sites: DataFrame) -> DataFrame:

@@ -98,7 +98,7 @@ def streaming_visit_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the change feed as a stream into the visits table; returns the current table."""
     out = run_folder(spark, "streaming_visit_upsert")
     table = f"{out}/visits_current"
-    upsert.initialise_table(read_table(spark, folder, "visits"), table)
+    upsert.initialise_table(read_table(spark, folder, "visits"), table, f"{out}/staging")
     changes = stream_table(spark, folder, "visit_updates", VISIT_UPDATES_SCHEMA)
     upsert.start_visit_upsert(changes, table, f"{out}/staging", f"{out}/checkpoint").awaitTermination()
     return upsert.current_table(spark, table)

@@ -18,8 +18,10 @@ If a run stops after step 1, the restarted batch finds its complete staging
 output and only repeats step 2, so no change is lost or applied twice.
 """
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from ..operators.merge import base_versions, current_visits, latest_versions, update_versions
@@ -32,26 +34,45 @@ def _bucket(ids_per_bucket: int):
     return F.floor(F.col("transaction_id") / F.lit(ids_per_bucket)).cast("long")
 
 
-def _has_table(spark: SparkSession, path: str) -> bool:
+def _has_table(spark: SparkSession, path: str, schema: T.StructType | None = None) -> bool:
+    reader = spark.read if schema is None else spark.read.schema(schema)
     try:
-        spark.read.parquet(path).schema
+        reader.parquet(path).schema
         return True
-    except Exception:
+    except AnalysisException:
         return False
 
 
-def initialise_table(visits: DataFrame, table: str, ids_per_bucket: int = DEFAULT_IDS_PER_BUCKET) -> None:
-    """Create the current table from the starting visits, unless it already exists."""
-    spark = visits.sparkSession
-    if _has_table(spark, table):
-        return
-    state = latest_versions(base_versions(visits)).withColumn("bucket", _bucket(ids_per_bucket))
-    state.write.mode("overwrite").partitionBy("bucket").parquet(table)
+def _staging_schema(spark: SparkSession, table: str) -> T.StructType:
+    fields = list(spark.read.parquet(table).schema.fields)
+    return T.StructType(fields + [T.StructField("batch_id", T.LongType())])
+
 
+def initialise_table(
+    visits: DataFrame, table: str, staging_root: str | None = None, ids_per_bucket: int = DEFAULT_IDS_PER_BUCKET
+) -> None:
+    """Create the current table from the starting visits, unless it already exists.
 
-def merge_batch(spark: SparkSession, changes: DataFrame, table: str, staging: str, ids_per_bucket: int) -> None:
-    """Merge one batch of changes into the table; safe to repeat for the same staging folder."""
-    if not _has_table(spark, staging):
+    With ``staging_root``, also create the (empty) staging table that
+    micro-batches write to, so later checks for a batch's staged output are
+    plain reads.
+    """
+    spark = visits.sparkSession
+    if not _has_table(spark, table):
+        state = latest_versions(base_versions(visits)).withColumn("bucket", _bucket(ids_per_bucket))
+        state.write.mode("overwrite").partitionBy("bucket").parquet(table)
+    schema = _staging_schema(spark, table)
+    if staging_root is not None and not _has_table(spark, staging_root, schema):
+        spark.createDataFrame([], schema).write.mode("overwrite").partitionBy("batch_id").parquet(staging_root)
+
+
+def merge_batch(
+    spark: SparkSession, changes: DataFrame, table: str, staging_root: str, batch_id: int, ids_per_bucket: int
+) -> None:
+    """Merge one batch of changes into the table; safe to repeat for the same batch id."""
+    staging = f"{staging_root}/batch_id={batch_id}"
+    staged_all = spark.read.schema(_staging_schema(spark, table)).parquet(staging_root)
+    if staged_all.where(F.col("batch_id") == F.lit(batch_id)).limit(1).count() == 0:
         candidates = update_versions(changes).withColumn("bucket", _bucket(ids_per_bucket))
         # The touched bucket ids number at most the table's partitions, which the driver
         # lists anyway; broadcasting them lets partition pruning skip untouched buckets.
@@ -75,11 +96,11 @@ def start_visit_upsert(
 ) -> StreamingQuery:
     """Start merging a stream of ``visit_updates`` rows into ``table``.
 
-    ``table`` must have been created by :func:`initialise_table`.
+    ``table`` and ``staging_root`` must have been created by :func:`initialise_table`.
     """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        merge_batch(batch.sparkSession, batch, table, f"{staging_root}/batch_id={batch_id}", ids_per_bucket)
+        merge_batch(batch.sparkSession, batch, table, staging_root, batch_id, ids_per_bucket)
 
     writer = updates.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")

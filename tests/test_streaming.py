@@ -98,7 +98,7 @@ def test_upsert_stream_equals_batch_merge_and_retries_are_harmless(spark, data_r
     visits = read_table(spark, f"{data_root}/sf0.001", "visits")
     updates = read_table(spark, f"{data_root}/sf0.001", "visit_updates")
     table, landing = f"{scratch}/current", f"{scratch}/landing"
-    upsert.initialise_table(visits, table, ids_per_bucket=20_000)
+    upsert.initialise_table(visits, table, f"{scratch}/staging", ids_per_bucket=20_000)
     # Arrival order differs from update order: land the feed in shuffled thirds.
     shuffled = updates.withColumn("_arrival", F.xxhash64("update_id", "updated_at"))
     for i, part in enumerate(_chunks(shuffled, "_arrival", 3)):
@@ -108,8 +108,8 @@ def test_upsert_stream_equals_batch_merge_and_retries_are_harmless(spark, data_r
     expected = rows_of(visit_upsert_merge(visits, updates).collect())
     assert rows_of(upsert.current_table(spark, table).collect()) == expected
     # Repeating the last batch (as after a crash before its commit) changes nothing.
-    last = sorted(glob.glob(f"{scratch}/staging/batch_id=*"))[-1]
-    upsert.merge_batch(spark, updates.limit(0), table, last, ids_per_bucket=20_000)
+    last = max(int(p.rsplit("=", 1)[1]) for p in glob.glob(f"{scratch}/staging/batch_id=*"))
+    upsert.merge_batch(spark, updates.limit(0), table, f"{scratch}/staging", last, ids_per_bucket=20_000)
     assert rows_of(upsert.current_table(spark, table).collect()) == expected
 
 
@@ -155,3 +155,16 @@ def test_daily_revenue_closed_days_equal_batch_sums(spark, data_root, scratch):
     got_rows = rows_of(got.select("site_id", "day_start", (F.col("total") * 100).cast("long"), "visits").collect())
     assert got_rows == rows_of(expected.collect())
     assert len(got_rows) > 0
+
+
+def test_initialising_again_keeps_staged_batches(spark, data_root, scratch):
+    visits = read_table(spark, f"{data_root}/sf0.001", "visits")
+    updates = read_table(spark, f"{data_root}/sf0.001", "visit_updates")
+    table, staging = f"{scratch}/current", f"{scratch}/staging"
+    upsert.initialise_table(visits, table, staging, ids_per_bucket=20_000)
+    upsert.merge_batch(spark, updates, table, staging, 0, ids_per_bucket=20_000)
+    staged = spark.read.parquet(f"{staging}/batch_id=0").count()
+    upsert.initialise_table(visits, table, staging, ids_per_bucket=20_000)
+    assert spark.read.parquet(f"{staging}/batch_id=0").count() == staged > 0
+    expected = rows_of(visit_upsert_merge(visits, updates).collect())
+    assert rows_of(upsert.current_table(spark, table).collect()) == expected

@@ -364,4 +364,8 @@ def visit_duration_by_site(spark: SparkSession, folder: str) -> DataFrame:
     return rollups.visit_duration_by_site(_visits(spark, folder))
 
 
-__all__ = [name for name in dir() if not name.startswith("_")]
+__all__ = sorted(
+    name
+    for name, value in list(globals().items())
+    if callable(value) and getattr(value, "__module__", None) == __name__ and not name.startswith("_")
+)

@@ -28,12 +28,14 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("output", help="folder for the report table, text files and JSON")
     parser.add_argument("--sunday-only", action="store_true", help="weekend means Sunday only")
     parser.add_argument("--clock", choices=["utc", "written", "site"], default="utc", help="clock for days and weeks (table)")
+    parser.add_argument("--null-text", default=None, help="field text read as null in CSV, e.g. NULL")
     args = parser.parse_args(argv)
     logging.basicConfig(level=logging.INFO, format="%(asctime)s %(name)s %(message)s")
     spark = SparkSession.builder.appName("parkledger-reports").getOrCreate()
     weekend = (SUNDAY,) if args.sunday_only else WEEKEND_DAYS
     if args.source == "csv":
-        result, counts = jobs.four_reports_from_csv_job(read_csv_lines(spark, args.input, numbered=False), args.output, weekend)
+        lines = read_csv_lines(spark, args.input, numbered=False)
+        result, counts = jobs.four_reports_from_csv_job(lines, args.output, weekend, null_text=args.null_text)
         logging.getLogger("parkledger").info("lines read=%s kept=%s malformed=%s", counts["read"], counts["kept"], counts["malformed"])
     else:
         sites = read_table(spark, args.input, "sites") if args.clock == "site" else None

@@ -35,8 +35,7 @@ def main(argv: list[str] | None = None) -> int:
     weekend = (SUNDAY,) if args.sunday_only else WEEKEND_DAYS
     if args.source == "csv":
         lines = read_csv_lines(spark, args.input, numbered=False)
-        result, counts = jobs.four_reports_from_csv_job(lines, args.output, weekend, null_text=args.null_text)
-        logging.getLogger("parkledger").info("lines read=%s kept=%s malformed=%s", counts["read"], counts["kept"], counts["malformed"])
+        result, _ = jobs.four_reports_from_csv_job(lines, args.output, weekend, null_text=args.null_text)
     else:
         sites = read_table(spark, args.input, "sites") if args.clock == "site" else None
         result = jobs.four_reports_from_table_job(

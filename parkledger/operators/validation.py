@@ -66,22 +66,6 @@ def schema_validation(visits: DataFrame) -> DataFrame:
     )
 
 
-def validate_rows(visits: DataFrame) -> DataFrame:
-    """Rows with required fields present, with the list of other rules they break.
-
-    The clean table of :func:`parkledger.plans.jobs.validate_and_quarantine`.
-    """
-    counted = _with_id_count(visits)
-    checks = rule_checks(F.col("_id_rows"))
-    clean = counted.where(~checks["missing_required"])
-    return clean.select(*visits.columns, _violations(checks, RULES[1:]).alias("violations"))
-
-
-def set_aside_rows(visits: DataFrame) -> DataFrame:
-    """Rows missing a required field, with ``reason`` 'missing_required'."""
-    return visits.where(missing_required()).withColumn("reason", F.lit("missing_required"))
-
-
 def validation_summary(visits: DataFrame) -> DataFrame:
     """Rows breaking each rule, plus ``rows_read``; all five rows always present.
 

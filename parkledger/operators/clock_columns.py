@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.calendar import iso_day, iso_week
 from ..functions.clocks import CLOCKS, utc_wall, written_wall, zone_wall
 from .dimensions import DEFAULT_BROADCAST_ROWS, with_site_zone
 
@@ -39,8 +38,3 @@ def with_entry_clock(
     ).withColumn(
         "clock_source", F.when(F.col("time_zone").isNotNull(), F.lit("zone")).otherwise(F.lit("written"))
     )
-
-
-def with_iso_calendar(df: DataFrame, wall: str = "entry_clock") -> DataFrame:
-    """Add ``iso_week`` and ``iso_day`` of a wall-clock column."""
-    return df.withColumn("iso_week", iso_week(F.col(wall))).withColumn("iso_day", iso_day(F.col(wall)))

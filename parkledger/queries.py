@@ -15,7 +15,6 @@ from .operators import calendar_weeks, changes, eligibility, revenue, site_clock
 from .operators import rollups, sketches, validation, weekly
 from .plans import formats, jobs, reports, sinks
 from .plans.storage import run_folder
-from .schema import SUNDAY
 from .sources import csv_lines
 from .sources.conform import conform_visits
 from .sources.tables import read_table, spread
@@ -331,9 +330,7 @@ def four_reports_from_csv(spark: SparkSession, folder: str) -> DataFrame:
 
 def four_reports_as_coded(spark: SparkSession, folder: str) -> DataFrame:
     """The main job with weekend meaning Sunday only."""
-    result, _ = jobs.four_reports_from_csv_job(
-        _lines(spark, folder), run_folder(spark, "four_reports_as_coded"), weekend_days=(SUNDAY,)
-    )
+    result, _ = jobs.four_reports_as_coded_job(_lines(spark, folder), run_folder(spark, "four_reports_as_coded"))
     return result
 
 

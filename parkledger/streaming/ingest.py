@@ -69,3 +69,22 @@ def start_csv_ingest(
 def landed_visits(spark, out_dir: str) -> DataFrame:
     """The typed visits landed so far (without the batch partition column)."""
     return spark.read.parquet(f"{out_dir}/visits").drop("batch_id")
+
+
+def start_quarantine_stream(
+    lines: DataFrame, out_dir: str, checkpoint: str, null_text: str | None = None, available_now: bool = True
+) -> StreamingQuery:
+    """Append the malformed lines of a stream of stored lines to ``<out_dir>/quarantine``.
+
+    The Parquet file sink records committed batches in its own log, so each
+    malformed line is written exactly once across restarts.
+    """
+    malformed = parse_lines(lines, null_text=null_text).where(F.col("malformed"))
+    writer = (
+        malformed.select("file_name", "line_no", "line", "reason")
+        .writeStream.format("parquet")
+        .option("path", f"{out_dir}/quarantine")
+        .option("checkpointLocation", checkpoint)
+    )
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
+    return writer.start()

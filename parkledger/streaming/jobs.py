@@ -70,16 +70,7 @@ def streaming_four_reports_from_csv(spark: SparkSession, folder: str) -> DataFra
     """
     out = run_folder(spark, "streaming_four_reports_from_csv")
     lines = stream_table(spark, folder, "visit_lines", VISIT_LINES_SCHEMA)
-    quarantine = (
-        parse_lines(lines)
-        .where("malformed")
-        .select("file_name", "line_no", "line", "reason")
-        .writeStream.format("parquet")
-        .option("path", f"{out}/quarantine")
-        .option("checkpointLocation", f"{out}/checkpoint/quarantine")
-        .trigger(availableNow=True)
-        .start()
-    )
+    quarantine = ingest.start_quarantine_stream(lines, out, f"{out}/checkpoint/quarantine")
     query = reports.start_report_stream(csv_revenue_rows(lines), out, f"{out}/checkpoint/reports")
     query.awaitTermination()
     quarantine.awaitTermination()

@@ -34,3 +34,26 @@ def test_validate_and_quarantine_writes_clean_set_aside_and_rule_counts(spark, d
     assert clean.count() + quarantine.count() == visits.count()
     assert quarantine.where(F.col("reason") != "missing_required").count() == 0
     assert clean.where(F.array_contains("violations", "missing_required")).count() == 0
+
+
+def test_reports_of_an_input_without_revenue(spark, scratch):
+    import datetime
+    import glob
+
+    from parkledger.plans.reports import reports_from_visits
+    from parkledger.plans.sinks import merged_json_reports, report_files_folder
+
+    from .helpers import visits_frame
+
+    when = datetime.datetime(2024, 1, 1, 10)
+    # Made up for the test: visits none of which was paid.
+    visits = visits_frame(spark, [(1, 5, 1, 1, "Payment Foregone", when, None, 3.0, 0, when),
+                                  (2, 5, 1, 1, None, when, None, 3.0, 0, when)])
+    long = jobs.four_reports_from_table_job(visits, scratch)
+    assert long.count() == 0
+    for name in "ABC":
+        parts = sorted(glob.glob(f"{report_files_folder(scratch, f'reportResult{name}.txt')}/part-*"))
+        text = "".join(open(p, encoding="utf-8").read() for p in parts)
+        assert text == f"Result {name}:\n0 items\n"
+    merged = {r.report: r.json for r in merged_json_reports(reports_from_visits(visits)).collect()}
+    assert merged == {"A": "{}", "B": "{}", "C": "{}", "D": "{}"}

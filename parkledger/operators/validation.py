@@ -106,17 +106,27 @@ def validation_summary(visits: DataFrame) -> DataFrame:
 def duplicate_transactions(visits: DataFrame) -> DataFrame:
     """Transaction ids on two or more rows: rows, distinct versions and load times.
 
-    Rows are first collapsed to distinct versions (all columns compared, nulls
-    equal to nulls) with their multiplicity; a second aggregation per id then
-    counts rows and versions. Neither step gathers the rows of an id in one
-    place, so a heavily repeated id costs no more than others.
+    Repeated ids are found first from a narrow count per id (combined
+    map-side), and only their rows go on: a semi join that adaptive
+    execution broadcasts when the repeated ids are few, or splits when one id
+    is hot. Those rows are collapsed to distinct versions (all columns
+    compared, nulls equal to nulls) with their multiplicity, and a last
+    aggregation per id counts rows and versions. No step gathers the rows of
+    an id in one place.
     """
     columns = visits.columns
-    versions = visits.groupBy(*columns).agg(F.count(F.lit(1)).alias("_copies"))
-    per_id = versions.where(F.col("transaction_id").isNotNull()).groupBy("transaction_id").agg(
+    repeated = (
+        visits.where(F.col("transaction_id").isNotNull())
+        .groupBy("transaction_id")
+        .agg(F.count(F.lit(1)).alias("_rows"))
+        .where(F.col("_rows") >= F.lit(2))
+        .select("transaction_id")
+    )
+    repeats = visits.join(repeated, on="transaction_id", how="left_semi")
+    versions = repeats.groupBy(*columns).agg(F.count(F.lit(1)).alias("_copies"))
+    return versions.groupBy("transaction_id").agg(
         F.sum("_copies").alias("rows"),
         F.count(F.lit(1)).alias("versions"),
         F.min("loaded_at").alias("first_loaded_at"),
         F.max("loaded_at").alias("last_loaded_at"),
     )
-    return per_id.where(F.col("rows") >= F.lit(2))

@@ -33,6 +33,7 @@ def _brute_force_merge(base, updates):
 
 
 def test_merge_matches_brute_force(spark):
+    # Made up for the test: visits with copies, and changes with ties, deletes and late arrivals.
     rng = random.Random(7)
     base, updates = [], []
     for tid in range(1, 41):

@@ -115,6 +115,7 @@ def test_upsert_stream_equals_batch_merge_and_retries_are_harmless(spark, data_r
 
 def test_daily_revenue_drops_rows_behind_the_watermark(spark, scratch):
     t = datetime.datetime
+    # Made up for the test: paid visits whose files land in a chosen order.
     row = lambda tid, entry, price: (tid, 1, 1, 1, "Payment Completed", entry, None, price, 0, entry)
     landing = f"{scratch}/landing"
     _land(visits_frame(spark, [row(1, t(2024, 1, 1, 10), 1.0), row(2, t(2024, 1, 2, 10), 2.0)]), landing, "a")

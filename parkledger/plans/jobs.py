@@ -48,13 +48,14 @@ def publish_reports(compact: DataFrame, out_dir: str, range_sep: str = "-") -> D
 
     The reports are computed once into ``<out_dir>/reports_table``; the text
     files (``<out_dir>/reports``) and JSON documents (``<out_dir>/json``) are
-    rendered from that table. Returns the table (long format).
+    rendered from that table. Returns the table (long format) ordered by
+    report, site and week.
     """
     long = read_back(long_format(reports_from_compact(compact)), f"{out_dir}/reports_table")
     reports = split_reports(long)
     sinks.write_report_files(sinks.report_line_rows(reports), out_dir)
     sinks.write_json_reports(reports, out_dir, range_sep)
-    return long
+    return long.orderBy("report", "site_id", "week_year")
 
 
 def four_reports_job(

@@ -13,6 +13,9 @@ Subpackages:
 * ``operators`` - the report steps, validation, change-feed merge, sketches.
 * ``plans`` - multi-report jobs, report formats and sinks.
 * ``streaming`` - Structured Streaming versions of ingest, merge and reports.
+
+``parkledger.queries`` wraps the steps as ready-to-run queries over a folder
+of tables, and ``python -m parkledger`` runs the four-report job.
 """
 
 __all__ = ["functions", "sources", "operators", "plans", "streaming"]

@@ -86,3 +86,18 @@ def test_text_sources_conform_without_failing(spark):
     got = conform_visits(source).collect()
     assert got[0].transaction_id == 1 and got[0].price == Decimal("2.68") and got[0].exit_time is None
     assert got[1].transaction_id is None and got[1].entry_time is None and got[1].price == Decimal("5.00")
+
+
+def test_money_text_matches_python_formatting_on_random_amounts(spark):
+    import random
+
+    rng = random.Random(3)
+    amounts = [rng.randint(-10**12, 10**12) for _ in range(2000)] + [0, 1, -1, 99, -99, 10**15, -(10**15)]
+    df = spark.createDataFrame([(c,) for c in amounts], "c long")
+    got = df.select("c", money_text(from_cents(F.col("c"))).alias("t"), signed_dollars(from_cents(F.col("c"))).alias("s"))
+    for row in got.collect():
+        value = Decimal(row.c) / 100
+        text = f"{value:.2f}"
+        sign = "+" if value > 0 else "-" if value < 0 else ""
+        assert row.t == text
+        assert row.s == f"{sign}${abs(value):.2f}"

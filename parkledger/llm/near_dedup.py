@@ -10,9 +10,11 @@ sets have a Jaccard similarity of at least 0.75; groups are the connected compon
 3. Candidates whose estimated similarity, less the expected chance collisions of registers, is far
    below the threshold are dropped. The rest are confirmed on their full sets.
 
-In a band's bucket each set is first compared with two hubs only. Where that leaves a bucket with sets
-of several components, sets of different components are compared as well, so no link between
-components is missed and large groups of copies never need all their pairs.
+In a band's bucket each set is compared with two hubs only, so large groups of copies never need all
+their pairs. Where that leaves a bucket with sets of several components, its sets are looked at again:
+similar sets have so much in common that they must share one of their rarest shingles (a prefix
+filter), and sets of different components that do are compared too. A passage that a third of all
+documents quote fills buckets, but is not among the rarest shingles of documents that differ otherwise.
 
 Null texts and texts without words have no set and are linked with nothing. Rows with the same set
 are linked whatever their ids; null ids never name a group that has another id. An empty table gives
@@ -141,12 +143,11 @@ def full_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     return sets.dropDuplicates(["digest"])
 
 
-def confirmed(docs: DataFrame, nodes: DataFrame, pairs: DataFrame, spark: SparkSession, folder: str) -> DataFrame:
-    """Those of the ``pairs`` (a, b) whose full sets are similar; the rest of the columns are dropped."""
+def likely_pairs(nodes: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Those of the ``pairs`` (a, b) whose registers do not rule out that they are similar."""
     sketches = nodes.select("digest", "n_shingles", "registers")
-    both = pairs
     for side in ("a", "b"):
-        both = both.join(sketches.toDF(side, f"n_{side}", f"r_{side}"), side)
+        pairs = pairs.join(sketches.toDF(side, f"n_{side}", f"r_{side}"), side)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -155,17 +156,38 @@ def confirmed(docs: DataFrame, nodes: DataFrame, pairs: DataFrame, spark: SparkS
                 sizes = [batch[f"n_{s}"].to_numpy() for s in "ab"]
                 yield batch.select(["a", "b"]).filter(pa.array(may_be_similar(*rows, *sizes)))
 
-    both.mapInArrow(run, "a binary, b binary").write.parquet(f"{folder}/likely")
-    likely = spark.read.parquet(f"{folder}/likely")
-    ends = likely.select(F.explode(F.array("a", "b")).alias("digest")).distinct()
-    full_sets(docs, nodes.join(ends, "digest", "semi")).write.parquet(f"{folder}/sets")
-    sets = spark.read.parquet(f"{folder}/sets")
+    return pairs.mapInArrow(run, "a binary, b binary")
+
+
+def similar_pairs(likely: DataFrame, sets: DataFrame) -> DataFrame:
+    """Those of the ``likely`` pairs whose full sets are similar."""
     joined = likely.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
     common = F.size(F.array_intersect("set_a", "set_b"))
     union = F.size("set_a") + F.size("set_b") - common
     return joined.where(100 * common >= MIN_SIMILARITY_PERCENT * union).select("a", "b")
 
 
+def pairs_across(sets: DataFrame, parts: DataFrame) -> DataFrame:
+    """Pairs (a, b) of ``sets`` (digest, shingles) from different ``parts`` (digest, part) that may be similar.
+
+    With its shingles ordered from the rarest to the most frequent, the first one that two similar sets
+    share comes so early in both that enough others can follow."""
+    rows = sets.join(parts, "digest").select(
+        "digest", F.xxhash64("part").alias("part"), F.size("shingles").alias("n"), F.explode("shingles").alias("shingle")
+    )
+    shared = rows.groupBy("shingle").agg(F.count("*").alias("sets")).where("sets > 1")
+    own = Window.partitionBy("digest")
+    nth = F.row_number().over(own.orderBy("sets", "shingle")) + F.col("n") - F.count("*").over(own)
+    rare = rows.join(shared, "shingle").select("*", nth.alias("nth"))
+    rare = rare.where(100 * (F.col("n") - F.col("nth") + 1) >= MIN_SIMILARITY_PERCENT * F.col("n"))
+    x = rare.select("shingle", *(F.col(c).alias(f"{c}_a") for c in ("digest", "part", "n", "nth")))
+    y = rare.select("shingle", *(F.col(c).alias(f"{c}_b") for c in ("digest", "part", "n", "nth")))
+    most = F.least(F.expr("n_a - nth_a"), F.expr("n_b - nth_b")) + 1
+    enough = (100 + MIN_SIMILARITY_PERCENT) * most >= MIN_SIMILARITY_PERCENT * F.expr("n_a + n_b")
+    found = x.join(y, "shingle").where(F.expr("part_a != part_b and digest_a < digest_b") & enough)
+    return found.select(F.col("digest_a").alias("a"), F.col("digest_b").alias("b")).distinct()
+
+
 def group_rows(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """Per row of ``docs``: doc_id, text_hash, n_shingles, component_id, kept and ``group`` (null: no words)."""
     folder = run_folder(spark, "near_dedup")
@@ -192,19 +214,24 @@ def group_rows(spark: SparkSession, docs: DataFrame) -> DataFrame:
     near_hubs = members.select(F.explode(F.array("low", "high")).alias("hub"), "digest").where("hub != digest")
     near_hubs.select(*ordered("hub", "digest")).distinct().write.parquet(f"{folder}/hub_pairs")
     tried = spark.read.parquet(f"{folder}/hub_pairs")
-    confirmed(docs, nodes, tried, spark, f"{folder}/hubs").write.parquet(f"{folder}/hub_links")
+    likely_pairs(nodes, tried).write.parquet(f"{folder}/hub_likely")
+    likely = spark.read.parquet(f"{folder}/hub_likely")
+    ends = likely.select(F.explode(F.array("a", "b")).alias("digest")).distinct()
+    full_sets(docs, nodes.join(ends, "digest", "semi")).write.parquet(f"{folder}/hub_sets")
+    similar_pairs(likely, spark.read.parquet(f"{folder}/hub_sets")).write.parquet(f"{folder}/hub_links")
     links = spark.read.parquet(f"{folder}/hub_links")
     parts = connected_components(spark, links, f"{folder}/hub_parts")
 
     placed = members.select("band", "digest").join(parts.withColumnRenamed("node", "digest"), "digest", "left")
     placed = placed.select("band", "digest", F.coalesce("component", "digest").alias("part"))
     mixed = placed.groupBy("band").agg(F.min("part").alias("x"), F.max("part").alias("y")).where("x != y")
-    placed = placed.join(mixed.select("band"), "band")
-    other = placed.toDF("band", "other", "other_part")
-    across = placed.join(other, "band").where("part < other_part").select(*ordered("digest", "other")).distinct()
-    across.join(tried, ["a", "b"], "anti").write.parquet(f"{folder}/across_pairs")
-    across = spark.read.parquet(f"{folder}/across_pairs")
-    confirmed(docs, nodes, across, spark, f"{folder}/across").write.parquet(f"{folder}/across_links")
+    placed.join(mixed, "band", "semi").select("digest", "part").distinct().write.parquet(f"{folder}/mixed")
+    mixed = spark.read.parquet(f"{folder}/mixed")
+    full_sets(docs, nodes.join(mixed, "digest", "semi")).write.parquet(f"{folder}/mixed_sets")
+    sets = spark.read.parquet(f"{folder}/mixed_sets")
+    pairs_across(sets, mixed).join(tried, ["a", "b"], "anti").write.parquet(f"{folder}/across_pairs")
+    likely = likely_pairs(nodes, spark.read.parquet(f"{folder}/across_pairs"))
+    similar_pairs(likely, sets).write.parquet(f"{folder}/across_links")
     links = links.union(spark.read.parquet(f"{folder}/across_links"))
     parts = connected_components(spark, links, f"{folder}/parts").withColumnRenamed("node", "digest")
 

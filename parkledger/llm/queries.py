@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from parkledger.llm import decontaminate, near_dedup, packing
+from parkledger.llm import decontaminate, line_dedup, near_dedup, packing
 from parkledger.llm import quality_rules as rules
 
 
@@ -34,3 +34,8 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """Words and benchmark items that each document shares with the benchmark."""
     return decontaminate.contamination_report(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines that each document loses because an earlier one has the same run of lines."""
+    return line_dedup.line_dedup_report(_table(spark, folder, "documents"))

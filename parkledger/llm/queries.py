@@ -8,7 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from parkledger.llm import decontaminate, line_dedup, near_dedup, packing
+from parkledger.llm import decontaminate, html_text, line_dedup, near_dedup, packing
+from parkledger.llm import personal_data as pii
 from parkledger.llm import quality_rules as rules
 
 
@@ -39,3 +40,13 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Lines that each document loses because an earlier one has the same run of lines."""
     return line_dedup.line_dedup_report(_table(spark, folder, "documents"))
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """E-mail and IP addresses, card and phone numbers in every document, plain and disguised."""
+    return pii.personal_data(_table(spark, folder, "documents"))
+
+
+def page_text(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    return html_text.extract_main_text(_table(spark, folder, "pages"))

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from parkledger.llm import decontaminate, html_text, line_dedup, near_dedup, packing
+from parkledger.llm import decontaminate, html_text, line_dedup, near_dedup, packing, substring_dedup
 from parkledger.llm import personal_data as pii
 from parkledger.llm import quality_rules as rules
 
@@ -50,3 +50,8 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
 def page_text(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every web page."""
     return html_text.extract_main_text(_table(spark, folder, "pages"))
+
+
+def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
+    """Bytes that each document loses because an earlier one holds the same 50-byte strings."""
+    return substring_dedup.substring_report(spark, _table(spark, folder, "documents"))

@@ -10,8 +10,8 @@ sets have a Jaccard similarity of at least 0.75; groups are the connected compon
 3. Candidates whose estimated similarity, less the expected chance collisions of registers, is far
    below the threshold are dropped. The rest are confirmed on their full sets.
 
-In a band's bucket each set is compared with two hubs only, so large groups of copies never need all
-their pairs. Where that leaves a bucket with sets of several components, its sets are looked at again:
+In a band's bucket each set is compared with two hubs only, and only with those it meets in several
+bands, so large groups of copies never need all their pairs. Where that leaves a bucket with sets of several components, its sets are looked at again:
 similar sets have so much in common that they must share one of their rarest shingles (a prefix
 filter), and sets of different components that do are compared too. A passage that a third of all
 documents quote fills buckets, but is not among the rarest shingles of documents that differ otherwise.
@@ -39,6 +39,8 @@ SHINGLE_WORDS = 5
 MIN_SIMILARITY_PERCENT = 75
 BUCKETS = 128
 BAND_REGISTERS = 4
+#: Sets are compared with a hub that they share so many bands with; what this misses is found later.
+HUB_BANDS = 2
 #: Estimates so many standard errors below the threshold are dropped unconfirmed.
 ERRORS = 5
 
@@ -122,8 +124,16 @@ def sketch(docs: DataFrame) -> DataFrame:
     return rows.mapInArrow(run, f"doc_id {kind}, {columns}")
 
 
+def parity_bits(shingles: np.ndarray) -> np.ndarray:
+    """For each of 256 classes of shingles, whether the set has an odd number of them, as four numbers."""
+    classes = (shingles >> np.uint64(40)) & np.uint64(255)
+    return np.packbits(np.bincount(classes.astype(np.int64), minlength=256) & 1).view(np.int64)
+
+
 def full_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """``digest`` and ``shingles`` of the ``wanted`` sets (columns digest, doc_id, text_hash)."""
+    """``digest``, ``shingles`` and ``parity`` of the ``wanted`` sets (columns digest, doc_id, text_hash).
+
+    Each shingle flips one of 256 parity bits, so two sets differ in at least as many shingles as bits."""
     keys = wanted.select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"))
     texts = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
     found = texts.join(keys, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_hash") == F.col("_hash")), "semi")
@@ -136,10 +146,11 @@ def full_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
                     {
                         "digest": [hashlib.md5(s.tobytes(), usedforsecurity=False).digest() for s in sets],
                         "shingles": pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64())),
+                        "parity": pa.array([parity_bits(s) for s in sets], pa.list_(pa.int64())),
                     }
                 )
 
-    sets = found.select("text").mapInArrow(run, "digest binary, shingles array<long>")
+    sets = found.select("text").mapInArrow(run, "digest binary, shingles array<long>, parity array<long>")
     return sets.dropDuplicates(["digest"])
 
 
@@ -161,6 +172,7 @@ def likely_pairs(nodes: DataFrame, pairs: DataFrame) -> DataFrame:
 
 def similar_pairs(likely: DataFrame, sets: DataFrame) -> DataFrame:
     """Those of the ``likely`` pairs whose full sets are similar."""
+    sets = sets.select("digest", "shingles")
     joined = likely.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
     common = F.size(F.array_intersect("set_a", "set_b"))
     union = F.size("set_a") + F.size("set_b") - common
@@ -171,20 +183,26 @@ def pairs_across(sets: DataFrame, parts: DataFrame) -> DataFrame:
     """Pairs (a, b) of ``sets`` (digest, shingles) from different ``parts`` (digest, part) that may be similar.
 
     With its shingles ordered from the rarest to the most frequent, the first one that two similar sets
-    share comes so early in both that enough others can follow."""
+    share comes so early in both that enough others can follow. Pairs whose parity bits differ in too many
+    places are left out as well."""
     rows = sets.join(parts, "digest").select(
-        "digest", F.xxhash64("part").alias("part"), F.size("shingles").alias("n"), F.explode("shingles").alias("shingle")
-    )
+        "digest", F.xxhash64("part").alias("part"), F.size("shingles").alias("n"), "parity",
+        F.explode("shingles").alias("shingle"),
+    )
     shared = rows.groupBy("shingle").agg(F.count("*").alias("sets")).where("sets > 1")
     own = Window.partitionBy("digest")
     nth = F.row_number().over(own.orderBy("sets", "shingle")) + F.col("n") - F.count("*").over(own)
     rare = rows.join(shared, "shingle").select("*", nth.alias("nth"))
     rare = rare.where(100 * (F.col("n") - F.col("nth") + 1) >= MIN_SIMILARITY_PERCENT * F.col("n"))
-    x = rare.select("shingle", *(F.col(c).alias(f"{c}_a") for c in ("digest", "part", "n", "nth")))
-    y = rare.select("shingle", *(F.col(c).alias(f"{c}_b") for c in ("digest", "part", "n", "nth")))
+    names = ("digest", "part", "n", "nth", "parity")
+    x = rare.select("shingle", *(F.col(c).alias(f"{c}_a") for c in names))
+    y = rare.select("shingle", *(F.col(c).alias(f"{c}_b") for c in names))
     most = F.least(F.expr("n_a - nth_a"), F.expr("n_b - nth_b")) + 1
     enough = (100 + MIN_SIMILARITY_PERCENT) * most >= MIN_SIMILARITY_PERCENT * F.expr("n_a + n_b")
-    found = x.join(y, "shingle").where(F.expr("part_a != part_b and digest_a < digest_b") & enough)
+    differ = sum(F.bit_count(F.get("parity_a", k).bitwiseXOR(F.get("parity_b", k))) for k in map(F.lit, range(4)))
+    both = F.expr("n_a + n_b")
+    close = (100 + MIN_SIMILARITY_PERCENT) * (both - differ) >= 2 * MIN_SIMILARITY_PERCENT * both
+    found = x.join(y, "shingle").where(F.expr("part_a != part_b and digest_a < digest_b") & enough & close)
     return found.select(F.col("digest_a").alias("a"), F.col("digest_b").alias("b")).distinct()
 
 
@@ -211,8 +229,9 @@ def group_rows(spark: SparkSession, docs: DataFrame) -> DataFrame:
     def ordered(a: str, b: str) -> list:
         return [F.least(a, b).alias("a"), F.greatest(a, b).alias("b")]
 
-    near_hubs = members.select(F.explode(F.array("low", "high")).alias("hub"), "digest").where("hub != digest")
-    near_hubs.select(*ordered("hub", "digest")).distinct().write.parquet(f"{folder}/hub_pairs")
+    near_hubs = members.select("band", F.explode(F.array("low", "high")).alias("hub"), "digest").where("hub != digest")
+    near_hubs = near_hubs.select("band", *ordered("hub", "digest")).distinct().groupBy("a", "b").count()
+    near_hubs.where(F.col("count") >= HUB_BANDS).select("a", "b").write.parquet(f"{folder}/hub_pairs")
     tried = spark.read.parquet(f"{folder}/hub_pairs")
     likely_pairs(nodes, tried).write.parquet(f"{folder}/hub_likely")
     likely = spark.read.parquet(f"{folder}/hub_likely")
@@ -230,8 +249,7 @@ def group_rows(spark: SparkSession, docs: DataFrame) -> DataFrame:
     full_sets(docs, nodes.join(mixed, "digest", "semi")).write.parquet(f"{folder}/mixed_sets")
     sets = spark.read.parquet(f"{folder}/mixed_sets")
     pairs_across(sets, mixed).join(tried, ["a", "b"], "anti").write.parquet(f"{folder}/across_pairs")
-    likely = likely_pairs(nodes, spark.read.parquet(f"{folder}/across_pairs"))
-    similar_pairs(likely, sets).write.parquet(f"{folder}/across_links")
+    similar_pairs(spark.read.parquet(f"{folder}/across_pairs"), sets).write.parquet(f"{folder}/across_links")
     links = links.union(spark.read.parquet(f"{folder}/across_links"))
     parts = connected_components(spark, links, f"{folder}/parts").withColumnRenamed("node", "digest")
 

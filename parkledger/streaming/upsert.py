@@ -14,8 +14,10 @@ micro-batch rewrites only the buckets it touches:
 2. the staged buckets replace the table's partitions (dynamic partition
    overwrite).
 
-If a run stops after step 1, the restarted batch finds its complete staging
-output and only repeats step 2, so no change is lost or applied twice.
+A small marker, written after step 1, says that the staging output is
+complete. A restarted batch that finds its marker only repeats step 2; without
+one it stages again, so no change is lost or applied twice. The first write of
+the table has a marker as well.
 """
 
 from pyspark.errors import AnalysisException
@@ -43,6 +45,15 @@ def _has_table(spark: SparkSession, path: str, schema: T.StructType | None = Non
         return False
 
 
+def _marker(path: str, name: str = "table") -> str:
+    """Where the marker of a complete write lies: beside the written folder, so reads of it never see it."""
+    return f"{path.rstrip('/')}-complete/{name}"
+
+
+def _mark(spark: SparkSession, marker: str) -> None:
+    spark.range(1).coalesce(1).write.mode("overwrite").parquet(marker)
+
+
 def _staging_schema(spark: SparkSession, table: str) -> T.StructType:
     fields = list(spark.read.parquet(table).schema.fields)
     return T.StructType(fields + [T.StructField("batch_id", T.LongType())])
@@ -58,9 +69,10 @@ def initialise_table(
     plain reads.
     """
     spark = visits.sparkSession
-    if not _has_table(spark, table):
+    if not _has_table(spark, _marker(table)):
         state = latest_versions(base_versions(visits)).withColumn("bucket", _bucket(ids_per_bucket))
-        state.write.mode("overwrite").partitionBy("bucket").parquet(table)
+        state.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(table)
+        _mark(spark, _marker(table))
     schema = _staging_schema(spark, table)
     if staging_root is not None and not _has_table(spark, staging_root, schema):
         spark.createDataFrame([], schema).write.mode("overwrite").partitionBy("batch_id").parquet(staging_root)
@@ -71,19 +83,21 @@ def merge_batch(
 ) -> None:
     """Merge one batch of changes into the table; safe to repeat for the same batch id."""
     staging = f"{staging_root}/batch_id={batch_id}"
-    staged_all = spark.read.schema(_staging_schema(spark, table)).parquet(staging_root)
-    if staged_all.where(F.col("batch_id") == F.lit(batch_id)).limit(1).count() == 0:
+    complete = _marker(staging_root, f"batch_id={batch_id}")
+    if not _has_table(spark, complete):
         candidates = update_versions(changes).withColumn("bucket", _bucket(ids_per_bucket))
-        # The touched bucket ids number at most the table's partitions, which the driver
-        # lists anyway; broadcasting them lets partition pruning skip untouched buckets.
         touched = candidates.select("bucket").distinct()
-        current = spark.read.parquet(table).join(F.broadcast(touched), "bucket", "left_semi").drop("bucket")
+        low, high = touched.agg(F.min("bucket"), F.max("bucket")).first()
+        # The range prunes the table's partitions; the join leaves out untouched buckets within it.
+        current = spark.read.parquet(table).where(F.col("bucket").between(low, high))
+        current = current.join(touched, "bucket", "left_semi").drop("bucket")
         merged = latest_versions(
             current.unionByName(candidates.drop("bucket"), allowMissingColumns=False)
         ).withColumn("bucket", _bucket(ids_per_bucket))
-        merged.write.mode("overwrite").partitionBy("bucket").parquet(staging)
-    staged = spark.read.parquet(staging)
-    staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(table)
+        merged.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(staging)
+        _mark(spark, complete)
+    staged = spark.read.schema(spark.read.parquet(table).schema).parquet(staging)
+    staged.repartition("bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(table)
 
 
 def start_visit_upsert(

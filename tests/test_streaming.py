@@ -183,3 +183,27 @@ def test_quarantine_stream_equals_batch_quarantine(spark, data_root, scratch):
     ingest.start_quarantine_stream(stream, f"{scratch}/out", f"{scratch}/checkpoint").awaitTermination()
     got = spark.read.parquet(f"{scratch}/out/quarantine")
     assert rows_of(got.collect()) == rows_of(malformed_line_quarantine(lines).collect())
+
+
+def test_upsert_stages_again_after_a_partial_staging(spark, data_root, scratch):
+    visits = read_table(spark, f"{data_root}/sf0.001", "visits")
+    updates = read_table(spark, f"{data_root}/sf0.001", "visit_updates")
+    table, staging = f"{scratch}/current", f"{scratch}/staging"
+    upsert.initialise_table(visits, table, staging, ids_per_bucket=20_000)
+    # A stopped run left one staged row and no marker.
+    left = spark.read.parquet(table).limit(1)
+    left.write.partitionBy("bucket").parquet(f"{staging}/batch_id=0")
+    upsert.merge_batch(spark, updates, table, staging, 0, ids_per_bucket=20_000)
+    expected = rows_of(visit_upsert_merge(visits, updates).collect())
+    assert rows_of(upsert.current_table(spark, table).collect()) == expected
+
+
+def test_upsert_writes_the_table_again_after_a_partial_first_write(spark, data_root, scratch):
+    visits = read_table(spark, f"{data_root}/sf0.001", "visits")
+    whole, table = f"{scratch}/whole", f"{scratch}/current"
+    upsert.initialise_table(visits, whole, ids_per_bucket=20_000)
+    spark.read.parquet(whole).limit(1).write.partitionBy("bucket").parquet(table)
+    upsert.initialise_table(visits, table, ids_per_bucket=20_000)
+    assert spark.read.parquet(table).count() == spark.read.parquet(whole).count()
+    files = glob.glob(f"{table}/bucket=*/part-*.parquet")
+    assert len(files) == len(glob.glob(f"{table}/bucket=*"))

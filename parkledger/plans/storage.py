@@ -2,11 +2,9 @@
 
 A cluster names one shared folder in ``spark.checkpoint.dir``; jobs that are
 not given an explicit output folder write under it, one fresh sub-folder per
-run. Only a local session without that setting gets a temporary folder of its
-own (there is no other machine to share it with).
+run.
 """
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -22,11 +20,6 @@ def shared_root(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
-    if spark.sparkContext.master.startswith("local"):
-        folder = tempfile.mkdtemp(prefix="parkledger-")
-        spark.conf.set(CHECKPOINT_KEY, folder)
-        spark.sparkContext.setCheckpointDir(folder)
-        return folder
     raise RuntimeError(f"set {CHECKPOINT_KEY} to a folder every executor can reach")
 
 

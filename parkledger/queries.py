@@ -14,10 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from .operators import calendar_weeks, changes, eligibility, revenue, site_clock
 from .operators import rollups, sketches, validation, weekly
 from .plans import formats, jobs, reports, sinks
-from .plans.storage import run_folder
+from .plans.storage import run_folder, shared_root
 from .sources import csv_lines
 from .sources.conform import conform_visits
-from .sources.tables import read_table, spread
+from .sources.tables import read_table
 
 
 def _visits(spark: SparkSession, folder: str) -> DataFrame:
@@ -29,7 +29,7 @@ def _sites(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _lines(spark: SparkSession, folder: str) -> DataFrame:
-    return spread(read_table(spark, folder, "visit_lines"))
+    return read_table(spark, folder, "visit_lines")
 
 
 def _updates(spark: SparkSession, folder: str) -> DataFrame:
@@ -228,12 +228,12 @@ def change_text_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def report_sink(spark: SparkSession, folder: str) -> DataFrame:
-    """Write the four text report files and return their lines."""
+    """Write the four text report files, in place of earlier ones, and return their lines."""
     out_dir = run_folder(spark, "report_sink")
     built = reports.reports_from_visits(_visits(spark, folder))
     table = jobs.read_back(reports.long_format(built), f"{out_dir}/reports_table")
     line_rows = sinks.report_line_rows(jobs.split_reports(table))
-    sinks.write_report_files(line_rows, out_dir)
+    sinks.write_report_files(line_rows, f"{shared_root(spark)}/report_sink/latest")
     return sinks.numbered_report_lines(line_rows)
 
 

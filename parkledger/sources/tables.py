@@ -13,17 +13,3 @@ def table_path(folder: str, name: str) -> str:
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one table; Spark prunes columns and pushes filters into the scan."""
     return spark.read.parquet(table_path(folder, name))
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread an input that arrives in fewer partitions than the session's task slots.
-
-    Parsing text is CPU-bound; a table landed as a few large files would
-    otherwise be parsed by a few tasks. Inputs that already have enough
-    partitions (any large table) are returned unchanged, so this never
-    reshuffles big data.
-    """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
-    return df

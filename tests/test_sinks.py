@@ -91,3 +91,13 @@ def test_written_ordered_results_keep_their_order(spark, data_root, scratch):
         numbers += pq.read_table(part, columns=["row_no"]).column("row_no").to_pylist()
     assert numbers == list(range(1, len(numbers) + 1))
     assert [r.row_no for r in returned.collect()] == numbers
+
+
+def test_report_sink_replaces_earlier_reports(spark, data_root):
+    from parkledger import queries
+    from parkledger.plans.storage import shared_root
+
+    for folder in ("sf0.01", "sf0.001"):
+        lines = queries.report_sink(spark, f"{data_root}/{folder}").count()
+    written = spark.read.text(f"{shared_root(spark)}/report_sink/latest/reports")
+    assert written.count() == lines

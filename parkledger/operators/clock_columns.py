@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.clocks import CLOCKS, utc_wall, written_wall, zone_wall
-from .dimensions import DEFAULT_BROADCAST_ROWS, with_site_zone
+from .dimensions import with_site_zone
 
 
 def with_entry_clock(
@@ -12,7 +12,6 @@ def with_entry_clock(
     clock: str = "utc",
     sites: DataFrame | None = None,
     name: str = "entry_clock",
-    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
 ) -> DataFrame:
     """Add ``name``: the entry as a ``timestamp_ntz`` wall clock.
 
@@ -29,7 +28,7 @@ def with_entry_clock(
         return visits.withColumn(name, written_wall(visits))
     if sites is None:
         raise ValueError("the site clock needs the sites table")
-    zoned = with_site_zone(visits, sites, max_broadcast_rows)
+    zoned = with_site_zone(visits, sites)
     return zoned.withColumn(
         name,
         F.when(

@@ -1,33 +1,14 @@
-"""Joining visits to the small ``sites`` dimension with a size-checked broadcast."""
+"""Joining visits to the small ``sites`` dimension; Spark broadcasts it below its own size threshold."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from ..functions.clocks import site_zones
 
-# Largest dimension, in rows, that is shipped to every task instead of shuffled.
-# A zone row is two short columns, so this stays well below executor memory.
-DEFAULT_BROADCAST_ROWS = 2_000_000
 
-
-def broadcast_if_small(dim: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Mark a dimension for broadcast only after counting that it fits.
-
-    Beyond ``max_rows`` the dimension is joined by a regular shuffle join, which
-    adaptive execution may still turn into a broadcast at run time.
-    """
-    if dim.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(dim)
-    return dim
-
-
-def with_site_zone(
-    visits: DataFrame, sites: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS
-) -> DataFrame:
+def with_site_zone(visits: DataFrame, sites: DataFrame) -> DataFrame:
     """Add ``time_zone``: the site's IANA zone, or null when the site has none.
 
     A left join, so every visit row is kept exactly once (zones are unique per
     site); visits with a null or unknown ``site_id`` get a null zone.
     """
-    zones = broadcast_if_small(site_zones(sites), max_broadcast_rows)
-    return visits.join(zones, on="site_id", how="left")
+    return visits.join(site_zones(sites), on="site_id", how="left")

@@ -11,7 +11,6 @@ from pyspark.sql import types as T
 from ..functions.money import from_cents, price_cents
 from ..schema import MONEY
 from .clock_columns import with_entry_clock
-from .dimensions import broadcast_if_small
 from .eligibility import eligible_visits
 from .revenue import revenue_by_site
 
@@ -25,7 +24,7 @@ def revenue_by_state(visits: DataFrame, sites: DataFrame) -> DataFrame:
     Columns: ``state, sites`` (sites with revenue) ``, total``.
     """
     states = sites.where(F.col("site_id").isNotNull()).groupBy("site_id").agg(F.max("state").alias("state"))
-    per_site = revenue_by_site(visits).join(broadcast_if_small(states), "site_id", "left")
+    per_site = revenue_by_site(visits).join(states, "site_id", "left")
     rolled = per_site.groupBy(F.coalesce(F.col("state"), F.lit(UNKNOWN_STATE)).alias("state")).agg(
         F.count(F.lit(1)).alias("sites"), F.sum("total").cast(MONEY).alias("total")
     )

@@ -79,7 +79,7 @@ def test_site_clock_without_broadcast_gives_the_same_rows(spark, data_root):
     threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        placed = with_entry_clock(visits, clock="site", sites=sites, max_broadcast_rows=1)
+        placed = with_entry_clock(visits, clock="site", sites=sites)
         text = _plan_text(placed)
         assert "BroadcastHashJoin" not in text
         from parkledger.operators.revenue import compact_revenue
@@ -89,7 +89,7 @@ def test_site_clock_without_broadcast_gives_the_same_rows(spark, data_root):
         from parkledger.operators.eligibility import eligible_visits
         from pyspark.sql import functions as F
 
-        rows = with_entry_clock(eligible_visits(visits), clock="site", sites=sites, max_broadcast_rows=1).select(
+        rows = with_entry_clock(eligible_visits(visits), clock="site", sites=sites).select(
             "site_id",
             iso_week(F.col("entry_clock")).alias("week_year"),
             iso_day(F.col("entry_clock")).alias("iso_day"),

@@ -24,11 +24,8 @@ def quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without lines that repeat an earlier document's; those with nothing left go."""
-    left = without_repeated_lines(docs)
-    changed = F.size("removed_lines") > 0
-    left = left.where(~changed | F.col("text").rlike(r"[^\x20\x09-\x0D]"))
-    n_chars = F.when(changed, F.length("text")).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType)
-    return left.withColumn("n_chars", n_chars).select(*docs.columns)
+    left = without_repeated_lines(docs).where(F.col("text").rlike(r"[^\x20\x09-\x0D]"))
+    return left.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

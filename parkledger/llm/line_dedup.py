@@ -103,28 +103,32 @@ def repeated_runs(docs: DataFrame, min_words: int = MIN_RUN_WORDS) -> DataFrame:
     return again.select("doc_id", "text_hash", "first", "last")
 
 
-def without_repeated_lines(docs: DataFrame, min_words: int = MIN_RUN_WORDS) -> DataFrame:
-    """``docs`` with later copies of runs of lines deleted from ``text``, and ``removed_lines`` (an array of line
-    numbers) added."""
+def _cut_lines(docs: DataFrame, min_words: int) -> DataFrame:
+    """Per row of ``docs``: the ``row`` with its new text, the number of its ``lines`` and those ``removed``."""
     spans = F.collect_set(F.sequence("first", "last"))
-    removed = repeated_runs(docs, min_words).groupBy(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")).agg(
-        F.array_sort(F.array_distinct(F.flatten(spans))).alias("removed_lines")
-    )
-    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_hash"))
-    joined = docs.join(removed, same, "left")
-    lines = F.split("text", "\\n")
-    stay = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "removed_lines")
+    found = repeated_runs(docs, min_words).groupBy(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"))
+    found = found.agg(F.array_distinct(F.flatten(spans)).alias("removed"))
+    rows = docs.select(F.struct("*").alias("row"), "doc_id", F.xxhash64("text").alias("text_hash"))
+    rows = rows.join(found, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_hash") == F.col("_hash")), "left")
+    lines = F.split("row.text", "\\n")
+    stay = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "removed")
     text = F.array_join(F.transform(stay, lambda i: F.get(lines, i)), "\n")
-    joined = joined.withColumn("text", F.when(F.col("removed_lines").isNull(), F.col("text")).otherwise(text))
-    none = F.array().cast("array<int>")
-    return joined.select(*docs.columns, F.coalesce("removed_lines", none).alias("removed_lines"))
+    text = F.when(F.col("removed").isNull(), F.col("row.text")).otherwise(text)
+    n_lines = F.when(F.col("row.text").isNull(), 0).otherwise(F.size(lines))
+    n_removed = F.when(F.col("removed").isNull(), 0).otherwise(F.size("removed"))
+    return rows.select(
+        F.col("row").withField("text", text).alias("row"), n_lines.cast("long").alias("n_lines"),
+        n_removed.cast("long").alias("n_removed"),
+    )
+
+
+def without_repeated_lines(docs: DataFrame, min_words: int = MIN_RUN_WORDS) -> DataFrame:
+    """``docs`` with later copies of runs of lines deleted from ``text``; its columns stay as they are."""
+    return _cut_lines(docs, min_words).select("row.*")
 
 
 def line_dedup_report(docs: DataFrame) -> DataFrame:
     """Per row of ``docs``: doc_id, n_lines, n_removed and the SHA-256 of the text that is left."""
-    n_lines = F.when(F.col("text").isNull(), 0).otherwise(F.size(F.split("text", "\\n"))).cast("long")
-    left = without_repeated_lines(docs.select("doc_id", "text", n_lines.alias("n_lines")))
-    return left.select(
-        "doc_id", "n_lines", F.size("removed_lines").cast("long").alias("n_removed"),
-        F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256"),
-    )
+    digest = F.sha2(F.coalesce("row.text", F.lit("")), 256).alias("kept_sha256")
+    rows = _cut_lines(docs.select("doc_id", "text"), MIN_RUN_WORDS)
+    return rows.select("row.doc_id", "n_lines", "n_removed", digest)

@@ -20,6 +20,8 @@ from collections import defaultdict
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from parkledger.plans.storage import run_folder
+
 MIN_COSINE = 0.6
 
 #: Short notices by SPDX identifier.
@@ -54,9 +56,11 @@ def template_weights(templates: DataFrame) -> DataFrame:
 
 
 def strong_words(weights: list[Row], least: float) -> list[str]:
-    """Words of which a line needs at least one to reach the cosine ``least`` with any template."""
+    """Words of which a line needs at least one to reach the cosine ``least`` with any template.
+
+    The others together weigh too little. Short words are left out first, as most text has them."""
     strong, weak = set(), defaultdict(float)
-    for row in sorted(weights, key=lambda r: (r["weight"], r["word"])):
+    for row in sorted(weights, key=lambda r: (len(r["word"]), r["weight"], r["word"])):
         weak[row["license"]] += row["weight"] ** 2
         if weak[row["license"]] >= least**2:
             strong.add(row["word"])
@@ -91,7 +95,9 @@ def scan_licenses(
     files = files.select("doc_id", "path", F.xxhash64("text").alias("text_hash"), directory.alias("directory"), "text")
     lines = files.select("doc_id", "path", "text_hash", "directory", F.explode(F.split("text", "\n")).alias("line"))
     strong = F.array(*map(F.lit, strong_words(rows, least)))
-    lines = lines.where(F.arrays_overlap(_words("line"), strong))
+    at = run_folder(spark, "license_scan")
+    lines.where(F.arrays_overlap(_words("line"), strong)).write.parquet(at)
+    lines = spark.read.parquet(at)
     scores = score_lines(lines.select("line"), weights, unknown_idf, least)
     best = F.max(F.struct("cosine", "license")).alias("best")
     own = lines.join(scores, "line").groupBy("doc_id", "path", "text_hash", "directory").agg(best)

@@ -6,7 +6,7 @@ Texts are UTF-8 bytes; matches never cross documents, and all strings are judged
 Equal 50-byte strings have the same anchor: the place, within them, of the 16 bytes with the least hash.
 So strings only need comparing around equal anchors:
 
-1. Documents are written once as blocks of a few megabytes, which all later steps read.
+1. Documents are written once as blocks of some megabytes, which all later steps read.
 2. Blocks send the hashes of their anchors, each once, to buckets by hash; a bucket tells each block
    which of its anchors other blocks have too.
 3. For those, blocks send the bytes around the anchor (84 at most), each distinct context once with its
@@ -37,9 +37,9 @@ from parkledger.plans.storage import run_folder
 
 MATCH_BYTES = 50
 GRAM_BYTES = 16
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 2 << 20
 #: Text for each bucket, which bounds the memory of a bucket's task.
-BUCKET_BYTES = 8 << 20
+BUCKET_BYTES = 2 << 20
 
 _REACH = MATCH_BYTES - GRAM_BYTES  # how far a string may begin before its anchor
 _NO_ID = np.iinfo(np.int64).max

@@ -39,7 +39,7 @@ MATCH_BYTES = 50
 GRAM_BYTES = 16
 BLOCK_BYTES = 2 << 20
 #: Text for each bucket, which bounds the memory of a bucket's task.
-BUCKET_BYTES = 2 << 20
+BUCKET_BYTES = 4 << 20
 
 _REACH = MATCH_BYTES - GRAM_BYTES  # how far a string may begin before its anchor
 _NO_ID = np.iinfo(np.int64).max
@@ -60,7 +60,8 @@ class Anchors:
         self.inverse = np.cumprod(inverse, dtype=np.uint64)
         self.at = self._places()
         self.owner = np.searchsorted(offsets, self.at, "right") - 1
-        self.hashes = self.hash_of(self.at, self.at + GRAM_BYTES)
+        # The least hashes are small numbers; mixed again, they spread evenly over the buckets.
+        self.hashes = mix(self.hash_of(self.at, self.at + GRAM_BYTES) + np.uint64(1))
         self.distinct = np.unique(self.hashes)
 
     def hash_of(self, begin: np.ndarray, end: np.ndarray) -> np.ndarray:

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from parkledger.plans.storage import run_folder
 
-MIN_COSINE = 0.6
+MIN_COSINE = 0.7
 
 #: Short notices by SPDX identifier.
 NOTICES = {

@@ -22,6 +22,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from parkledger.plans.storage import run_folder
+
 MIN_RUN_WORDS = 50
 _WORD = r"[^\x20\x09-\x0D]+"
 
@@ -96,7 +98,10 @@ def repeated_runs(docs: DataFrame, min_words: int = MIN_RUN_WORDS) -> DataFrame:
         runs = own.select("doc_id", "text_hash", F.explode(F.arrays_zip(F.col("runs.name").alias("name"), ends[0].alias("x"), ends[1].alias("y"))).alias("run"))
         name = F.xxhash64("run.name", F.lit(backwards)).alias("name")
         both.append(runs.select("doc_id", "text_hash", name, F.least("run.x", "run.y").alias("first"), F.greatest("run.x", "run.y").alias("last")))
-    runs = both[0].union(both[1])
+    # Naming costs most, so the runs are written once for both uses below.
+    spark, at = docs.sparkSession, run_folder(docs.sparkSession, "line_dedup")
+    both[0].union(both[1]).write.parquet(at)
+    runs = spark.read.parquet(at)
     place = F.struct("doc_id", "text_hash", "first")
     earliest = runs.groupBy("name").agg(F.min(place).alias("earliest"), F.max(place).alias("latest"))
     again = runs.join(earliest.where("earliest != latest"), "name").where(place != F.col("earliest"))

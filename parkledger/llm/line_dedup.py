@@ -81,6 +81,14 @@ def _shortest_runs(levels: int, min_words: int) -> Column:
     return F.filter(complete, lambda r: r["words"] >= min_words)
 
 
+def _placed(backwards: bool) -> Callable[[Column], Column]:
+    """A run's name, apart for each direction, with the numbers of the lines at its ends."""
+    return lambda run: F.struct(
+        F.xxhash64(run["name"], F.lit(backwards)).alias("name"), F.get("at", run["first"]).alias("x"),
+        F.get("at", run["first"] + run["lines"] - 1).alias("y"),
+    )
+
+
 def repeated_runs(docs: DataFrame, min_words: int = MIN_RUN_WORDS) -> DataFrame:
     """Later copies of runs of lines: doc_id, text_hash, and the numbers of the first and last line, from 0."""
     lines = F.transform(
@@ -89,18 +97,19 @@ def repeated_runs(docs: DataFrame, min_words: int = MIN_RUN_WORDS) -> DataFrame:
     )
     rows = docs.where("text is not null").select("doc_id", F.xxhash64("text").alias("text_hash"), lines.alias("lines"))
     rows = rows.withColumn("lines", F.filter("lines", lambda line: line["words"] > 0)).where(F.size("lines") > 0)
-    both = []
     # The shortest run that ends at a line is the shortest one that begins there when read backwards.
-    for backwards in (False, True):
-        own, levels = _with_levels(rows.withColumn("lines", F.reverse("lines")) if backwards else rows, min_words)
-        own = own.select("doc_id", "text_hash", F.col("lines.at").alias("at"), _shortest_runs(levels, min_words).alias("runs"))
-        ends = [F.transform("runs", lambda r: F.get("at", r["first"])), F.transform("runs", lambda r: F.get("at", r["first"] + r["lines"] - 1))]
-        runs = own.select("doc_id", "text_hash", F.explode(F.arrays_zip(F.col("runs.name").alias("name"), ends[0].alias("x"), ends[1].alias("y"))).alias("run"))
-        name = F.xxhash64("run.name", F.lit(backwards)).alias("name")
-        both.append(runs.select("doc_id", "text_hash", name, F.least("run.x", "run.y").alias("first"), F.greatest("run.x", "run.y").alias("last")))
+    for column, backwards in (("ahead", False), ("behind", True)):
+        if backwards:
+            rows = rows.withColumn("lines", F.reverse("lines"))
+        rows, levels = _with_levels(rows, min_words)
+        rows = rows.withColumn("runs", _shortest_runs(levels, min_words)).withColumn("at", F.col("lines.at"))
+        rows = rows.withColumn(column, F.transform("runs", _placed(backwards))).drop("levels", "runs", "at")
+    runs = rows.select("doc_id", "text_hash", F.explode(F.concat("ahead", "behind")).alias("run"))
+    ends = F.least("run.x", "run.y").alias("first"), F.greatest("run.x", "run.y").alias("last")
+    runs = runs.select("doc_id", "text_hash", "run.name", *ends)
     # Naming costs most, so the runs are written once for both uses below.
     spark, at = docs.sparkSession, run_folder(docs.sparkSession, "line_dedup")
-    both[0].union(both[1]).write.parquet(at)
+    runs.write.parquet(at)
     runs = spark.read.parquet(at)
     place = F.struct("doc_id", "text_hash", "first")
     earliest = runs.groupBy("name").agg(F.min(place).alias("earliest"), F.max(place).alias("latest"))

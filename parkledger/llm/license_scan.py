@@ -68,16 +68,17 @@ def strong_words(weights: list[Row], least: float) -> list[str]:
 
 
 def score_lines(lines: DataFrame, weights: DataFrame, unknown_idf: float, least: float) -> DataFrame:
-    """The best template of each distinct line (column line) that reaches the cosine: line, cosine, license."""
-    words = lines.distinct().select("line", F.explode(_words("line")).alias("word")).groupBy("line", "word").count()
+    """The best template of each distinct line (columns line_id, line) that reaches the cosine: line_id, cosine, license."""
+    words = lines.dropDuplicates(["line_id"]).select("line_id", F.explode(_words("line")).alias("word"))
+    words = words.groupBy("line_id", "word").count()
     words = words.join(weights.select("word", "idf").distinct(), "word", "left")
     words = words.withColumn("raw", F.col("count") * F.coalesce("idf", F.lit(unknown_idf)))
-    length = words.groupBy("line").agg(F.sqrt(F.sum(F.col("raw") * F.col("raw"))).alias("length"))
-    products = words.join(weights.select("word", "license", "weight"), "word").groupBy("line", "license")
-    scored = products.agg(F.sum(F.col("raw") * F.col("weight")).alias("product")).join(length, "line")
+    length = words.groupBy("line_id").agg(F.sqrt(F.sum(F.col("raw") * F.col("raw"))).alias("length"))
+    products = words.join(weights.select("word", "license", "weight"), "word").groupBy("line_id", "license")
+    scored = products.agg(F.sum(F.col("raw") * F.col("weight")).alias("product")).join(length, "line_id")
     scored = scored.withColumn("cosine", F.round(F.col("product") / F.col("length"), 6))
-    best = scored.where(F.col("cosine") >= least).groupBy("line").agg(F.max(F.struct("cosine", "license")).alias("best"))
-    return best.select("line", "best.*")
+    best = scored.where(F.col("cosine") >= least).groupBy("line_id").agg(F.max(F.struct("cosine", "license")).alias("best"))
+    return best.select("line_id", "best.*")
 
 
 def scan_licenses(
@@ -98,9 +99,10 @@ def scan_licenses(
     at = run_folder(spark, "license_scan")
     lines.where(F.arrays_overlap(_words("line"), strong)).write.parquet(at)
     lines = spark.read.parquet(at)
-    scores = score_lines(lines.select("line"), weights, unknown_idf, least)
+    lines = lines.withColumn("line_id", F.xxhash64("line"))
+    scores = score_lines(lines.select("line_id", "line"), weights, unknown_idf, least)
     best = F.max(F.struct("cosine", "license")).alias("best")
-    own = lines.join(scores, "line").groupBy("doc_id", "path", "text_hash", "directory").agg(best)
+    own = lines.join(scores, "line_id").groupBy("doc_id", "path", "text_hash", "directory").agg(best)
 
     by_directory = own.where(F.col("path").rlike(_LICENSE_FILE)).groupBy("directory").agg(F.max("best").alias("best"))
     parts = F.split("directory", "/")

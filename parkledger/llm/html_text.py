@@ -30,6 +30,15 @@ LABELLED_BLOCKS = """
 3   1.0   40 0.0   60 0.0    1  1
 25  0.4   60 0.1   0  0.0    1  1
 120 0.05  0  0.0   0  0.0    1  1
+1   0.0   1  1.0   60 0.0    1  1
+2   1.0   2  1.0   2  1.0    1  1
+1   1.0   1  1.0   70 0.0    1  1
+12  0.9   5  1.0   9  0.8    1  1
+40  0.8   12 0.9   30 0.9    1  1
+6   0.0   2  1.0   3  1.0    1  1
+5   0.0   3  1.0   0  0.0    1  1
+3   0.0   4  0.0   2  1.0    1  1
+7   0.3   90 0.2   0  0.0    1  1
 12  0.0   1  1.0   6  0.0   -1  0
 1   1.0   1  1.0   1  1.0   -1  0
 60  0.0   90 0.0   4  0.0   -1  0

@@ -10,16 +10,19 @@ re-running the job.
 
 import logging
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.calendar import iso_day, iso_week
+from ..functions.money import price_cents
+from ..operators.clock_columns import with_entry_clock
+from ..operators.eligibility import has_required, is_completed
 from ..operators.merge import as_visits, visit_upsert_merge
 from ..operators.revenue import compact_revenue, revenue_rows
 from ..operators.validation import schema_validation
 from ..schema import RULES, SUNDAY, WEEKEND_DAYS
 from ..sources.conform import conform_visits
-from ..sources.csv_lines import SCAN_COLUMNS, parse_lines
+from ..sources.csv_lines import count_lines, ingest_row_count, kept_lines, landed_columns, parse_lines, quarantined_lines
 from . import sinks
 from .reports import long_format, reports_from_compact
 
@@ -79,23 +82,46 @@ def four_reports_from_table_job(
     return four_reports_job(revenue_rows(typed, clock=clock, sites=sites), out_dir, weekend_days)
 
 
-def _ingest_observation(parsed: DataFrame) -> tuple[DataFrame, Observation]:
-    obs = Observation("csv_ingest")
-    kind = F.col("kind")
-    observed = parsed.observe(
-        obs,
-        F.count(F.lit(1)).alias("read"),
-        F.count_if(kind == F.lit("data")).alias("data"),
-        F.count_if((kind == F.lit("data")) & ~F.col("malformed")).alias("kept"),
-        F.count_if(F.col("malformed")).alias("malformed"),
+def outcome() -> Column:
+    """What became of a parsed line: 'kept', 'malformed' or 'skipped' (headers and blank lines)."""
+    kept = F.col("kind") == F.lit("data")
+    return F.when(F.col("malformed"), F.lit("malformed")).when(kept, F.lit("kept")).otherwise(F.lit("skipped"))
+
+
+def tally_lines(
+    parsed: DataFrame, weekend_days=WEEKEND_DAYS, clock: str = "utc", sites: DataFrame | None = None
+) -> DataFrame:
+    """Parsed lines counted per outcome, and those with revenue per site, week and weekend flag too.
+
+    One aggregate serves both the reports (see ``compact_revenue``) and the line counts, so the text is read
+    once. Lines without revenue have a null site, week and flag.
+    """
+    paid = (F.col("outcome") == F.lit("kept")) & has_required() & is_completed(F.col("payment_status"))
+    rows = parsed.select("*", outcome().alias("outcome")).select(
+        "outcome", paid.alias("paid"), "site_id", "entry_time", "entry_local", "price"
+    )
+    rows = with_entry_clock(rows, clock=clock, sites=sites)
+    groups = {
+        "site_id": F.col("site_id"),
+        "week_year": iso_week(F.col("entry_clock")),
+        "weekend": iso_day(F.col("entry_clock")).isin(*weekend_days),
+    }
+    return rows.groupBy("outcome", "paid", *[F.when(F.col("paid"), c).alias(name) for name, c in groups.items()]).agg(
+        F.sum(F.when(F.col("paid"), price_cents(F.col("price")))).alias("cents"), F.count(F.lit(1)).alias("visits")
     )
-    return observed, obs
 
 
-def _log_ingest(obs: Observation) -> dict:
-    counts = obs.get
+def _log_counts(counts: dict) -> dict:
+    """Log and return lines read, data lines, and those kept and malformed."""
+    counts = {name: counts[name] or 0 for name in ("read", "kept", "malformed")}
     log.info("csv lines read=%s kept=%s malformed=%s", counts["read"], counts["kept"], counts["malformed"])
-    return counts
+    return counts | {"data": counts["kept"] + counts["malformed"]}
+
+
+def _file_totals(per_file: DataFrame) -> dict:
+    """Sums over a written table of per-file counts."""
+    totals = [F.sum(c).alias(name) for c, name in (("lines", "read"), ("kept", "kept"), ("malformed", "malformed"))]
+    return per_file.agg(*totals).first().asDict()
 
 
 def four_reports_from_csv_job(
@@ -103,19 +129,23 @@ def four_reports_from_csv_job(
     out_dir: str,
     weekend_days=WEEKEND_DAYS,
     null_text: str | None = None,
+    clock: str = "utc",
+    sites: DataFrame | None = None,
 ) -> tuple[DataFrame, dict]:
     """The main job: parse landed CSV lines and publish reports A-D.
 
-    Malformed, header and blank lines are dropped; read, kept and malformed
-    counts are gathered during the single pass over the lines and logged.
-    Returns the reports in long format and the counts.
+    Malformed, header and blank lines are dropped. Days and weeks follow ``clock``: 'utc', 'written' (as the
+    line wrote it) or 'site' (each site's zone from ``sites``). Read, kept and malformed counts come from the
+    tally written to ``<out_dir>/line_tally`` and are logged. Returns the reports in long format and the counts.
     """
-    parsed, obs = _ingest_observation(parse_lines(lines, null_text=null_text))
-    kept = parsed.where((F.col("kind") == F.lit("data")) & ~F.col("malformed")).select(*SCAN_COLUMNS[:-1])
-    rows = revenue_rows(conform_visits(kept))
-    compact = read_back(compact_revenue(rows, weekend_days), f"{out_dir}/compact_revenue")
-    counts = _log_ingest(obs)
-    return publish_reports(compact, out_dir), counts
+    tally = tally_lines(parse_lines(lines, null_text=null_text), weekend_days, clock, sites)
+    tally = read_back(tally, f"{out_dir}/line_tally")
+    counted = tally.agg(
+        F.sum("visits").alias("read"),
+        *[F.sum(F.when(F.col("outcome") == F.lit(name), F.col("visits"))).alias(name) for name in ("kept", "malformed")],
+    )
+    counts = _log_counts(counted.first().asDict())
+    return publish_reports(tally.where("paid").drop("outcome", "paid"), out_dir), counts
 
 
 def four_reports_as_coded_job(lines: DataFrame, out_dir: str) -> tuple[DataFrame, dict]:
@@ -129,29 +159,13 @@ def csv_ingest_job(lines: DataFrame, out_dir: str, null_text: str | None = None)
     Writes ``<out_dir>/visits`` (kept lines), ``<out_dir>/quarantine``
     (malformed lines with reason) and ``<out_dir>/ingest_counts`` (per file).
     The table is replaced on every run, so re-running over the same files adds
-    no rows. Parsing happens once; its result is persisted for the three outputs.
+    no rows. Lines are parsed once, into ``<out_dir>/parsed_lines``, from which the three outputs are taken.
     """
-    parsed, obs = _ingest_observation(parse_lines(lines, null_text=null_text))
-    parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        kept = parsed.where((F.col("kind") == F.lit("data")) & ~F.col("malformed"))
-        kept.select(*SCAN_COLUMNS[:-1]).write.mode("overwrite").parquet(f"{out_dir}/visits")
-        counts = _log_ingest(obs)
-        parsed.where(F.col("malformed")).select("file_name", "line_no", "line", "reason").write.mode(
-            "overwrite"
-        ).parquet(f"{out_dir}/quarantine")
-        kind = F.col("kind")
-        per_file = parsed.groupBy("file_name").agg(
-            F.count(F.lit(1)).alias("lines"),
-            F.count_if(kind == F.lit("header")).alias("headers"),
-            F.count_if(kind == F.lit("blank")).alias("blanks"),
-            F.count_if((kind == F.lit("data")) & ~F.col("malformed")).alias("kept"),
-            F.count_if(F.col("malformed")).alias("malformed"),
-        )
-        per_file.write.mode("overwrite").parquet(f"{out_dir}/ingest_counts")
-    finally:
-        parsed.unpersist()
-    return lines.sparkSession.read.parquet(f"{out_dir}/visits"), counts
+    parsed = read_back(landed_columns(parse_lines(lines, null_text=null_text)), f"{out_dir}/parsed_lines")
+    visits = read_back(kept_lines(parsed), f"{out_dir}/visits")
+    quarantined_lines(parsed).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+    per_file = read_back(count_lines(parsed), f"{out_dir}/ingest_counts")
+    return visits, _log_counts(_file_totals(per_file))
 
 
 def ingest_counts_job(lines: DataFrame, out_dir: str, null_text: str | None = None) -> DataFrame:
@@ -160,13 +174,8 @@ def ingest_counts_job(lines: DataFrame, out_dir: str, null_text: str | None = No
     The totals are summed from the written per-file table (one row per file),
     so logging costs no second pass over the lines.
     """
-    from ..sources.csv_lines import ingest_row_count
-
     per_file = read_back(ingest_row_count(lines, null_text=null_text), f"{out_dir}/ingest_counts")
-    totals = per_file.agg(
-        F.sum("lines").alias("read"), F.sum("kept").alias("kept"), F.sum("malformed").alias("malformed")
-    ).collect()[0]
-    log.info("csv lines read=%s kept=%s malformed=%s", totals["read"], totals["kept"], totals["malformed"])
+    _log_counts(_file_totals(per_file))
     return per_file
 
 

@@ -11,8 +11,8 @@ shared folder (``spark.checkpoint.dir``).
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .operators import calendar_weeks, changes, eligibility, revenue, site_clock
-from .operators import rollups, sketches, validation, weekly
+from .operators import calendar_weeks, changes, eligibility, history, merge, revenue, rollups, site_clock
+from .operators import site_names, sketches, stays, uncollected, validation, weekly
 from .plans import formats, jobs, reports, sinks
 from .plans.storage import run_folder, shared_root
 from .sources import csv_lines
@@ -341,9 +341,51 @@ def four_reports_after_merge(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def four_reports_from_csv_local_clock(spark: SparkSession, folder: str) -> DataFrame:
+    """The main job with days and weeks on each site's own clock."""
+    result, _ = jobs.four_reports_from_csv_job(
+        _lines(spark, folder),
+        run_folder(spark, "four_reports_from_csv_local_clock"),
+        clock="site",
+        sites=_sites(spark, folder),
+    )
+    return result
+
+
+# Further views of revenue and visits.
+
+
+def site_revenue_with_names(spark: SparkSession, folder: str) -> DataFrame:
+    """Reports A-D with each site's code, name and state."""
+    named = site_names.with_site_names(reports.long_format(reports.reports_from_visits(_visits(spark, folder))), _sites(spark, folder))
+    return named.orderBy("report", "site_id", "week_year")
+
+
+def uncollected_revenue_by_site(spark: SparkSession, folder: str) -> DataFrame:
+    """Collected and foregone revenue per site, and free stays beyond the grace period."""
+    return uncollected.uncollected_revenue_by_site(_visits(spark, folder))
+
+
+def visit_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of every visit with the time it was valid; the table is written."""
+    versions = history.visit_history(_visits(spark, folder), _updates(spark, folder))
+    return jobs.read_back(versions, f"{run_folder(spark, 'visit_history')}/visit_history")
+
+
+def weekly_revenue_restatement(spark: SparkSession, folder: str) -> DataFrame:
+    """Weekly revenue per site as known when the week closed and as known now."""
+    return history.weekly_revenue_restatement(history.visit_history(_visits(spark, folder), _updates(spark, folder)))
+
+
+def daily_peak_occupancy(spark: SparkSession, folder: str) -> DataFrame:
+    """Most vehicles present at once, per site and day, next to the site's capacity."""
+    current = merge.visit_upsert_merge(_visits(spark, folder), _updates(spark, folder))
+    return stays.daily_peak_occupancy(current, _sites(spark, folder))
 
 
-# Further views of revenue.
+def overlapping_vehicle_visits(spark: SparkSession, folder: str) -> DataFrame:
+    """Stays during which the same vehicle was recorded on another stay."""
+    return stays.overlapping_vehicle_visits(merge.visit_upsert_merge(_visits(spark, folder), _updates(spark, folder)))
 
 
 def revenue_by_state(spark: SparkSession, folder: str) -> DataFrame:

@@ -202,25 +202,18 @@ def csv_scan(lines: DataFrame, null_text: str | None = None) -> DataFrame:
     return parsed.where(F.col("kind") == F.lit("data")).select(*SCAN_COLUMNS)
 
 
-def csv_drop_malformed(lines: DataFrame, null_text: str | None = None) -> DataFrame:
-    """Data lines that parse completely; empty required fields are still kept."""
-    parsed = parse_lines(lines, null_text=null_text)
-    kept = parsed.where((F.col("kind") == F.lit("data")) & ~F.col("malformed"))
-    return kept.select(*SCAN_COLUMNS[:-1])
+def kept_lines(parsed: DataFrame) -> DataFrame:
+    """Of parsed lines, the data lines that parse, with their typed fields."""
+    return parsed.where((F.col("kind") == F.lit("data")) & ~F.col("malformed")).select(*SCAN_COLUMNS[:-1])
 
 
-def malformed_line_quarantine(lines: DataFrame, null_text: str | None = None) -> DataFrame:
-    """Every malformed data line, unchanged, with where it came from and why."""
-    parsed = parse_lines(lines, null_text=null_text)
+def quarantined_lines(parsed: DataFrame) -> DataFrame:
+    """Of parsed lines, the malformed ones, unchanged, with where they came from and why."""
     return parsed.where(F.col("malformed")).select("file_name", "line_no", "line", "reason")
 
 
-def ingest_row_count(lines: DataFrame, null_text: str | None = None) -> DataFrame:
-    """Per file: lines read, headers, blanks, kept and malformed data lines.
-
-    Always ``lines = headers + blanks + kept + malformed``.
-    """
-    parsed = parse_lines(lines, null_text=null_text)
+def count_lines(parsed: DataFrame) -> DataFrame:
+    """Parsed lines per file: lines read, headers, blanks, kept and malformed data lines."""
     kind = F.col("kind")
     return parsed.groupBy("file_name").agg(
         F.count(F.lit(1)).alias("lines"),
@@ -231,6 +224,30 @@ def ingest_row_count(lines: DataFrame, null_text: str | None = None) -> DataFram
     )
 
 
+def landed_columns(parsed: DataFrame) -> DataFrame:
+    """Parsed lines as they are stored for further steps; only malformed ones keep their text."""
+    line = F.when(F.col("malformed"), F.col("line")).alias("line")
+    return parsed.select(*SCAN_COLUMNS, "kind", line, "reason")
+
+
+def csv_drop_malformed(lines: DataFrame, null_text: str | None = None) -> DataFrame:
+    """Data lines that parse completely; empty required fields are still kept."""
+    return kept_lines(parse_lines(lines, null_text=null_text))
+
+
+def malformed_line_quarantine(lines: DataFrame, null_text: str | None = None) -> DataFrame:
+    """Every malformed data line, unchanged, with where it came from and why."""
+    return quarantined_lines(parse_lines(lines, null_text=null_text))
+
+
+def ingest_row_count(lines: DataFrame, null_text: str | None = None) -> DataFrame:
+    """Per file: lines read, headers, blanks, kept and malformed data lines.
+
+    Always ``lines = headers + blanks + kept + malformed``.
+    """
+    return count_lines(parse_lines(lines, null_text=null_text))
+
+
 def offset_timestamps(lines: DataFrame, zone: str = "UTC") -> DataFrame:
     """Entry and exit times of kept lines on one clock, with the written clock and offset.
 

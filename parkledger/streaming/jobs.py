@@ -12,8 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ..operators.revenue import revenue_rows
 from ..plans.storage import run_folder
 from ..schema import VISIT_LINES_SCHEMA, VISIT_UPDATES_SCHEMA, VISITS_TABLE_SCHEMA
-from ..sources.conform import conform_visits
-from ..sources.csv_lines import SCAN_COLUMNS, parse_lines
+from ..sources.csv_lines import csv_drop_malformed, kept_lines
 from ..sources.tables import read_table
 from . import daily, ingest, reports, upsert
 from .sources import stream_table
@@ -56,22 +55,22 @@ def streaming_week_over_week(spark: SparkSession, folder: str) -> DataFrame:
 
 def csv_revenue_rows(lines: DataFrame) -> DataFrame:
     """Revenue rows of the CSV data lines that parse."""
-    parsed = parse_lines(lines)
-    kept = parsed.where("kind = 'data' AND NOT malformed").select(*SCAN_COLUMNS[:-1])
-    return revenue_rows(conform_visits(kept))
+    return revenue_rows(csv_drop_malformed(lines))
 
 
 def streaming_four_reports_from_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Reports A-D kept current over landed CSV lines; malformed lines quarantined.
 
-    Two queries share the source: one publishes the reports from the
-    aggregated state, the other appends malformed lines to a quarantine table
-    with the exactly-once file sink.
+    One query parses the lines into a table. Two more stream that table: one
+    publishes the reports from the aggregated state, the other appends
+    malformed lines to a quarantine table.
     """
     out = run_folder(spark, "streaming_four_reports_from_csv")
     lines = stream_table(spark, folder, "visit_lines", VISIT_LINES_SCHEMA)
-    quarantine = ingest.start_quarantine_stream(lines, out, f"{out}/checkpoint/quarantine")
-    query = reports.start_report_stream(csv_revenue_rows(lines), out, f"{out}/checkpoint/reports")
+    ingest.start_parse_stream(lines, out, f"{out}/checkpoint/lines").awaitTermination()
+    parsed = ingest.parsed_stream(spark, out)
+    quarantine = ingest.start_quarantine_stream(parsed, out, f"{out}/checkpoint/quarantine")
+    query = reports.start_report_stream(revenue_rows(kept_lines(parsed)), out, f"{out}/checkpoint/reports")
     query.awaitTermination()
     quarantine.awaitTermination()
     return spark.read.parquet(reports.report_table(out, "all"))

@@ -25,4 +25,5 @@ def stream_table(
     reader = spark.readStream.schema(schema).option("basePath", folder).option("latestFirst", "false")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(f"{folder.rstrip('/')}/{name}.parquet*")
+    # Streams take a single file only by a pattern; this one matches nothing but the name itself.
+    return reader.parquet(f"{folder.rstrip('/')}/{name}.parque[t]")

@@ -172,13 +172,13 @@ def test_initialising_again_keeps_staged_batches(spark, data_root, scratch):
 
 
 def test_quarantine_stream_equals_batch_quarantine(spark, data_root, scratch):
-    from parkledger.sources.csv_lines import malformed_line_quarantine
+    from parkledger.sources.csv_lines import malformed_line_quarantine, parse_lines
 
     lines = read_table(spark, f"{data_root}/odd", "visit_lines")
     landing = f"{scratch}/landing"
     for i, part in enumerate(_chunks(lines, "line_no", 3)):
         _land(part, landing, f"lines-{i}")
-    stream = stream_folder(spark, landing, VISIT_LINES_SCHEMA, max_files_per_trigger=1)
+    stream = parse_lines(stream_folder(spark, landing, VISIT_LINES_SCHEMA, max_files_per_trigger=1))
     ingest.start_quarantine_stream(stream, f"{scratch}/out", f"{scratch}/checkpoint").awaitTermination()
     ingest.start_quarantine_stream(stream, f"{scratch}/out", f"{scratch}/checkpoint").awaitTermination()
     got = spark.read.parquet(f"{scratch}/out/quarantine")

@@ -88,11 +88,36 @@ _APART_NAMES = re.compile(
 )
 
 
+#: Names of parts that can be longer than the article, and read like one.
+_REPLIES = re.compile(r"(?:^|\s)(?:(?:post|article|entry|user)[_-])?(?:comments?|disqus)(?=$|[\s_-])", re.IGNORECASE)
+
+
+@dataclass
+class Container:
+    """An open or closed container. ``words`` and ``article_words`` are those outside links."""
+
+    tag: str
+    parent: Container | None = None
+    shown: bool = True
+    names: str = ""
+    words: int = 0
+    article_words: int = 0
+    kind: int = 0  # as in the labelled table
+
+    @property
+    def named_apart(self) -> bool:
+        return bool(self.names and _APART_NAMES.search(self.names))
+
+
 @dataclass
 class Block:
     parts: list[str] = field(default_factory=list)
     linked: int = 0
-    container: int = 0
+    within: Container | None = None
+
+    @property
+    def container(self) -> int:
+        return self.within.kind if self.within else 0
 
     @property
     def text(self) -> str:
@@ -104,7 +129,9 @@ class _Blocks(HTMLParser):
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, int, bool]] = []  # tag, container, shown
+        self.page = Container("")
+        self.containers = [self.page]
+        self.open: list[Container] = []
         self.counts: Counter[str] = Counter()
         self.links = 0
         self.found = [Block()]
@@ -122,13 +149,10 @@ class _Blocks(HTMLParser):
             self.open.clear()
             self.counts.clear()
         if tag in _CONTAINERS:
-            _, container, shown = self.open[-1] if self.open else ("", 0, True)
+            around = self.open[-1] if self.open else self.page
             names = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v)
-            if tag in _ARTICLE and container == 0:
-                container = 1
-            elif tag in _APART or tag == "header" and container == 0 or names and _APART_NAMES.search(names):
-                container = -1
-            self.open.append((tag, container, shown and tag not in _NOT_SHOWN))
+            self.open.append(Container(tag, around, around.shown and tag not in _NOT_SHOWN, names))
+            self.containers.append(self.open[-1])
             self.counts[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
@@ -137,18 +161,45 @@ class _Blocks(HTMLParser):
         if tag not in _INLINE:
             self._next()
         while self.counts[tag]:
-            closed = self.open.pop()[0]
+            closed = self.open.pop().tag
             self.counts[closed] -= 1
             if closed == tag:
                 break
 
     def handle_data(self, data: str) -> None:
-        _, container, shown = self.open[-1] if self.open else ("", 0, True)
-        if shown and self.cdata_elem is None:
-            block = self.found[-1]
+        within = self.open[-1] if self.open else self.page
+        if within.shown and self.cdata_elem is None:
+            block, words = self.found[-1], len(data.split())
             block.parts.append(data)
-            block.container = container
-            block.linked += self.links * len(data.split())
+            block.within = within
+            block.linked += self.links * words
+            within.words += (1 - self.links) * words
+
+    def judge(self) -> None:
+        """Sets the kind of every container, once the page is read.
+
+        A form, or a part named like a menu or advert, that holds most of the page is a wrapper around the article:
+        it is judged like what surrounds it. Replies are no measure of the page, as they can outgrow the article."""
+        for c in reversed(self.containers[1:]):  # inner ones first
+            if c.tag in _ARTICLE and not c.named_apart:
+                c.article_words = c.words
+            if _REPLIES.search(c.names) and not c.article_words:
+                c.words = 0
+            c.parent.words += c.words
+            c.parent.article_words += c.article_words
+        for c in self.containers[1:]:
+            c.kind = c.parent.kind
+            if c.tag == "main" or c.tag in _ARTICLE and c.kind == 0:
+                c.kind = 1
+            elif c.tag in _APART - {"form"} or c.tag == "header" and c.kind == 0:
+                c.kind = -1
+            elif (c.tag == "form" or c.named_apart) and not self._wraps(c):
+                c.kind = -1
+
+    def _wraps(self, c: Container) -> bool:
+        if c.article_words:
+            return 2 * c.article_words > self.page.article_words and 4 * c.words > self.page.words
+        return 2 * c.words > self.page.words and 10 * self.page.article_words < c.words
 
 
 def blocks(html: str) -> list[Block]:
@@ -158,6 +209,7 @@ def blocks(html: str) -> list[Block]:
         html = html[:unclosed]
     parser.feed(html)
     parser.close()
+    parser.judge()
     return [block for block in parser.found if block.text]
 
 

@@ -33,6 +33,17 @@ def test_main_text_leaves_out_what_surrounds_the_article():
     assert html_text.main_text("", html_text.default_tree()) == ""
 
 
+@pytest.mark.parametrize("wrapper", ["form", "div class='content-sidebar-wrap'", "div class='with-sidebar'", "div class='has-nav'"])
+@pytest.mark.parametrize("inner", ["article", "main", "div"])
+def test_main_text_inside_a_wrapper(wrapper, inner):
+    words = " ".join(["word"] * 60)
+    page = (
+        f"<body><{wrapper}><nav><a href=x>Menu</a></nav><{inner}><p>{words}</p></{inner}>"
+        f"<div class='sidebar'><p>beside it</p></div></{wrapper.split()[0]}><footer>end</footer></body>"
+    )
+    assert html_text.main_text(page, html_text.default_tree()) == words
+
+
 def test_derived_records_refer_to_the_response():
     http = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=latin-1\r\n\r\n<p>caf\xe9</p>"
     metadata, conversion = warc_derivatives.derive("<urn:uuid:1>", "http://a.example/", None, http)

@@ -91,6 +91,9 @@ _APART_NAMES = re.compile(
 #: Names of parts that can be longer than the article, and read like one.
 _REPLIES = re.compile(r"(?:^|\s)(?:(?:post|article|entry|user)[_-])?(?:comments?|disqus)(?=$|[\s_-])", re.IGNORECASE)
 
+#: A comment as browsers read it: one that is never closed takes the rest of the page.
+_COMMENT = re.compile(r"<!--(?:-?>|.*?(?:--!?>|\Z))", re.DOTALL)
+
 
 @dataclass
 class Container:
@@ -136,6 +139,13 @@ class _Blocks(HTMLParser):
         self.links = 0
         self.found = [Block()]
 
+    def parse_comment(self, i: int, report: bool = True) -> int:
+        """The end of the comment at ``i``. Scripts, styles and attributes never get here; titles and text fields do,
+        but hold plain text."""
+        if self.open and self.open[-1].tag in ("title", "textarea"):
+            return i + len("<!--")
+        return _COMMENT.match(self.rawdata, i).end()
+
     def _next(self) -> None:
         if self.found[-1].parts:
             self.found.append(Block())
@@ -205,8 +215,6 @@ class _Blocks(HTMLParser):
 def blocks(html: str) -> list[Block]:
     """The blocks of a page that have text."""
     parser = _Blocks()
-    if (unclosed := html.rfind("<!--")) > html.rfind("-->"):
-        html = html[:unclosed]
     parser.feed(html)
     parser.close()
     parser.judge()

@@ -44,6 +44,26 @@ def test_main_text_inside_a_wrapper(wrapper, inner):
     assert html_text.main_text(page, html_text.default_tree()) == words
 
 
+@pytest.mark.parametrize(
+    "mark",
+    [
+        "<script><!-- x = 1 </script>",
+        "<style><!-- p {} </style>",
+        "<script>s = '<!--'</script>",
+        "<img alt='<!--'>",
+        "<textarea><!-- </textarea>",
+        "<!-->",
+        "<!-- closed --!>",
+    ],
+)
+def test_text_after_a_comment_mark_stays(mark):
+    assert [b.text for b in html_text.blocks(f"<p>one</p>{mark}<p>two</p>")] == ["one", "two"]
+
+
+def test_unclosed_comment_takes_the_rest():
+    assert [b.text for b in html_text.blocks("<p>one</p><!-- a --><p>two</p><!-- <p>three</p>")] == ["one", "two"]
+
+
 def test_derived_records_refer_to_the_response():
     http = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=latin-1\r\n\r\n<p>caf\xe9</p>"
     metadata, conversion = warc_derivatives.derive("<urn:uuid:1>", "http://a.example/", None, http)

@@ -62,7 +62,8 @@ _SIGNS = re.compile(
     rf"{_NAME}(?:(?:\.|{_DOT}){_NAME})*(?:{_AT}|@)[A-Za-z0-9-]+(?:(?:\.|{_DOT})[A-Za-z0-9-]+)+", re.IGNORECASE
 )
 _ONE_SIGN = re.compile(rf"(?P<at>{_AT})|(?P<dot>{_DOT})", re.IGNORECASE)
-_HINT = re.compile(r"[(\[{<]\s*(?:at|@|dot|\.)\s*[)\]}>]|\sdot\s", re.IGNORECASE)
+#: Every disguised address has one of these: a sign in brackets, "dot", or "at" before a dotted domain.
+_HINT = re.compile(r"[(\[{<]\s*(?:at|@|dot|\.)\s*[)\]}>]|\sdot\s|\sat\s+[a-z0-9-]+\.[a-z0-9-]", re.IGNORECASE)
 
 
 def _luhn(digits: str) -> bool:

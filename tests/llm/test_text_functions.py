@@ -9,6 +9,7 @@ from parkledger.llm import html_text, personal_data, warc_derivatives
     ("text", "kind", "found"),
     [
         ("write to john (at) example (dot) com now", "email", "john (at) example (dot) com"),
+        ("write to jane.doe at example.com", "email", "jane.doe at example.com"),
         ("jоhn@exаmple.com", "email", "jоhn@exаmple.com"),
         ("+one five five five one two three four five six seven", "phone", "+one five five five one two three four five six seven"),
         ("１９２.168.0.1", "ip", "１９２.168.0.1"),

@@ -49,14 +49,16 @@ DIGIT_WORDS = {
     )
     for digit, word in enumerate(words.split())
 }
-_SIGNED = DIGIT_WORDS | {"plus": "+"}
-_FEW = 3  # digits spelled in a row before they are taken for a number
-
-_any_digit = "(?:" + "|".join(sorted(DIGIT_WORDS, key=len, reverse=True)) + ")"
-_SPELLED = re.compile(rf"\b(?:plus )?{_any_digit}(?:[ ,.-]{{1,2}}{_any_digit}){{{_FEW - 1},}}\b", re.IGNORECASE)
-_WORD = re.compile(r"\w+")
 _AT = r"(?:\s*[(\[{<]\s*(?:at|@)\s*[)\]}>]\s*|\s+at\s+)"
 _DOT = r"(?:\s*[(\[{<]\s*(?:dot|\.)\s*[)\]}>]\s*|\s+dot\s+)"
+_SPELLED = r"(?<![^\W\d_])(?:" + "|".join(sorted(DIGIT_WORDS, key=len, reverse=True)) + r")(?![^\W\d_])"
+_NUMBER = re.compile(rf"[0-9]++|{_SPELLED}", re.IGNORECASE)
+#: Numbers in a row, in digits or spelled.
+_NUMBERS = re.compile(
+    rf"(?:\b(?P<plus>plus )(?={_SPELLED}))?(?:[0-9]++|{_SPELLED})(?:(?:{_DOT}|[ ,.-]{{0,2}})(?:[0-9]++|{_SPELLED}))+", re.IGNORECASE
+)
+_BRACKET = re.compile(r"[(\[{<]")
+_DOTTED = re.compile(r"(?<![0-9.])[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?!\.?[0-9])")
 _NAME = r"[A-Za-z0-9_%+-]+"
 _SIGNS = re.compile(
     rf"{_NAME}(?:(?:\.|{_DOT}){_NAME})*(?:{_AT}|@)[A-Za-z0-9-]+(?:(?:\.|{_DOT})[A-Za-z0-9-]+)+", re.IGNORECASE
@@ -149,12 +151,34 @@ def _characters(text: Rewritten) -> list[tuple[int, int, str]]:
 
 
 def _digits(text: Rewritten) -> list[tuple[int, int, str]]:
-    """A row of spelled digits becomes plain digits without what stood between them."""
+    """Spelled digits next to other digits become plain ones, and disguised dots between numbers become dots.
+
+    What stands between two spelled digits goes, except for the dots of an IP address."""
     edits = []
-    for row in _SPELLED.finditer(text.text):
-        words = list(_WORD.finditer(text.text, *row.span()))
-        for word, after in zip(words, [*words[1:], None]):
-            edits.append((word.start(), after.start() if after else word.end(), _SIGNED[word[0].lower()]))
+    for row in _NUMBERS.finditer(text.text):
+        if not any(map(str.isalpha, row[0])) and not _BRACKET.search(row[0]):
+            continue
+        numbers = list(_NUMBER.finditer(text.text, *row.span()))
+        digits = [DIGIT_WORDS.get(n[0].lower(), n[0]) for n in numbers]
+        between = []
+        for a, b in zip(numbers, numbers[1:]):
+            sign = text.text[a.end() : b.start()]
+            if len(sign) > 2:
+                sign = "."
+            elif sign != "." and not a[0].isdecimal() and not b[0].isdecimal():
+                sign = ""
+            between.append(sign)
+        if not _DOTTED.search("".join(map("".join, zip(digits, [*between, ""])))):
+            for i, (a, b) in enumerate(zip(numbers, numbers[1:])):
+                if b.start() - a.end() == 1 and not a[0].isdecimal() and not b[0].isdecimal():
+                    between[i] = ""
+        if row["plus"]:
+            edits.append((*row.span("plus"), "+"))
+        for number, digit, sign, after in zip(numbers, digits, [*between, ""], [*numbers[1:], None]):
+            if digit != number[0]:
+                edits.append((*number.span(), digit))
+            if after and text.text[number.end() : after.start()] != sign:
+                edits.append((number.end(), after.start(), sign))
     return edits
 
 

@@ -10,6 +10,12 @@ from parkledger.llm import html_text, personal_data, warc_derivatives
     [
         ("write to john (at) example (dot) com now", "email", "john (at) example (dot) com"),
         ("write to jane.doe at example.com", "email", "jane.doe at example.com"),
+        ("at 192[.]168[.]0[.]1 now", "ip", "192[.]168[.]0[.]1"),
+        ("at 192 dot 168 dot 0 dot 1 now", "ip", "192 dot 168 dot 0 dot 1"),
+        ("at 192.168.zero.one.", "ip", "192.168.zero.one"),
+        ("pay 4111 1111 1111 111 one now", "card", "4111 1111 1111 111 one"),
+        ("pay four111 1111 one one 11 1111 now", "card", "four111 1111 one one 11 1111"),
+        ("call +1 (555) 123-45 six seven", "phone", "+1 (555) 123-45 six seven"),
         ("jоhn@exаmple.com", "email", "jоhn@exаmple.com"),
         ("+one five five five one two three four five six seven", "phone", "+one five five five one two three four five six seven"),
         ("１９２.168.0.1", "ip", "１９２.168.0.1"),

@@ -1,9 +1,12 @@
 """Licences of files: by notices in their text, else by the nearest licence file above them.
 
-Texts are compared line by line with template notices, as TF-IDF vectors. Weights come from the templates,
-so vectors are sparse: only words that some template has count towards the product, and a line's other
-words add to its length. A line can only reach the least cosine with a template if it has one of its
-strong words (those whose weight the weak ones together cannot replace), so other lines are passed by.
+Parts of texts are compared with template notices, as TF-IDF vectors. Parts are lines, alone and with
+their neighbours, and their sentences, for short notices that may be wrapped; and blocks for headers and licence texts: a
+licence file as a whole, else what lies between empty lines, or a row of comment lines. Weights come from
+the templates, so vectors are sparse: only words that some template has count towards the product, and a
+part's other words add to its length. A part can only reach the least cosine with a template if it has
+enough of its strong words (those whose weight the weak ones together cannot replace), so other parts are
+passed by.
 
 A licence file (LICENSE, COPYING and the like) also speaks for all files below its directory that have no
 notice of their own; the nearest one counts. Ancestor directories are joined by path.
@@ -20,24 +23,16 @@ from collections import defaultdict
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from parkledger.llm.license_templates import TEMPLATES
 from parkledger.plans.storage import run_folder
 
 MIN_COSINE = 0.7
 
-#: Short notices by SPDX identifier.
-NOTICES = {
-    "Apache-2.0": "Licensed under the Apache License, Version 2.0",
-    "MIT": "Released under the MIT License",
-    "GPL-3.0": "This work is licensed under the GNU General Public License, version 3",
-    "GPL-2.0": "This program is free software under the GNU General Public License, version 2",
-    "LGPL-3.0": "Licensed under the GNU Lesser General Public License, version 3",
-    "BSD-3-Clause": "Use of this source code is governed by a BSD-style license",
-    "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
-    "CC-BY-4.0": "This work is licensed under CC BY 4.0, Creative Commons Attribution",
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0",
-    "CC0-1.0": "Dedicated to the public domain under CC0 1.0 Universal",
-}
+#: Templates of up to so many different words are short: lines are compared with them.
+SHORT = 16
 _LICENSE_FILE = r"(?i)(^|/)(licen[cs]e|copying|unlicense)([.-][^/]*)?$"
+_MARK = r"[ \t]*(?:#|//|\*|;|--|%|\.\.)"
+_LAST_COMMENT_LINE = rf"(?m)^({_MARK}[^\n]*\n)(?!{_MARK})"
 
 
 def _words(text: str | Column) -> Column:
@@ -55,16 +50,71 @@ def template_weights(templates: DataFrame) -> DataFrame:
     return raw.join(length, "license").select("license", "word", "idf", (F.col("raw") / F.col("length")).alias("weight"))
 
 
-def strong_words(weights: list[Row], least: float) -> list[str]:
-    """Words of which a line needs at least one to reach the cosine ``least`` with any template.
+def strong_words(weights: list[Row], least: float) -> tuple[list[str], int]:
+    """Words, and of how many of them a part needs to reach the cosine ``least`` with any template.
 
     The others together weigh too little. Short words are left out first, as most text has them."""
-    strong, weak = set(), defaultdict(float)
+    by_license = defaultdict(list)
     for row in sorted(weights, key=lambda r: (len(r["word"]), r["weight"], r["word"])):
-        weak[row["license"]] += row["weight"] ** 2
-        if weak[row["license"]] >= least**2:
-            strong.add(row["word"])
-    return sorted(strong)
+        by_license[row["license"]].append((row["word"], row["weight"] ** 2))
+    long = all(len(words) > SHORT for words in by_license.values())
+    strong, weak = set(), defaultdict(float)
+    for name, words in by_license.items():
+        for word, square in words:
+            if weak[name] + square >= least**2 * (0.5 if long else 1):
+                strong.add(word)
+            else:
+                weak[name] += square
+    needed = []
+    for words in by_license.values():
+        left, n = least**2 - sum(square for word, square in words if word not in strong), 0
+        for square in sorted((square for word, square in words if word in strong), reverse=True):
+            if left <= 0:
+                break
+            left, n = left - square, n + 1
+        needed.append(n)
+    return sorted(strong), max(1, min(needed))
+
+
+def _enough(part: Column, weights: list[Row], least: float) -> Column:
+    """Whether ``part`` has the strong words that it takes to reach the cosine with one of the templates."""
+    strong, needed = strong_words(weights, least)
+    return F.size(F.filter(F.array_distinct(_words(part)), lambda word: word.isin(strong))) >= needed
+
+
+def _with_neighbours(text: Column) -> Column:
+    """The lines of ``text`` as (before, line, after)."""
+
+    def around(lines: Column) -> Column:
+        places = F.sequence(F.lit(0), F.size(lines) - 1)
+        return F.transform(places, lambda i: F.struct(*(F.get(lines, i + n).alias(k) for n, k in ((-1, "before"), (0, "line"), (1, "after")))))
+
+    return F.transform(F.array(F.split(text, "\n")), around)[0]
+
+
+def parts(files: DataFrame, weights: list[Row], least: float) -> DataFrame:
+    """The lines, neighbouring lines and blocks of ``files`` that can reach the cosine, in the column ``line``."""
+    by_license = defaultdict(list)
+    for row in weights:
+        by_license[row["license"]].append(row)
+    short = [row for rows in by_license.values() if len(rows) <= SHORT for row in rows]
+    long = [row for rows in by_license.values() if len(rows) > SHORT for row in rows]
+    keys = [c for c in files.columns if c != "text"]
+    found = []
+    if short:
+        lines = files.where("text is not null").select(*keys, F.explode(_with_neighbours(F.col("text"))).alias("at"))
+        lines = lines.where(_enough(F.col("at.line"), short, least))
+        groups = [("line",), ("before", "line"), ("line", "after"), ("before", "line", "after")]
+        near = F.array_distinct(F.array(*(F.concat_ws(" ", *(f"at.{c}" for c in names)) for names in groups)))
+        joined = F.concat_ws(" ", "at.before", "at.line", "at.after")
+        sentences = F.array_union(F.split("at.line", r"\.\s+"), F.split(joined, r"\.\s+"))
+        found.append(lines.select(*keys, F.explode(F.array_union(near, sentences)).alias("line")))
+    if long:
+        split = F.split(F.regexp_replace("text", _LAST_COMMENT_LINE, "$1\n"), r"\n\s*\n")
+        blocks = F.when(F.col("path").rlike(_LICENSE_FILE), F.array_union(F.array("text"), split)).otherwise(split)
+        blocks = files.select(*keys, F.explode(blocks).alias("line"))
+        found.append(blocks.where(_enough(F.col("line"), long, least)))
+    return found[0] if len(found) == 1 else found[0].unionByName(found[1])
 
 
 def score_lines(lines: DataFrame, weights: DataFrame, unknown_idf: float, least: float) -> DataFrame:
@@ -82,31 +132,31 @@ def score_lines(lines: DataFrame, weights: DataFrame, unknown_idf: float, least:
 
 
 def scan_licenses(
-    spark: SparkSession, files: DataFrame, notices: dict[str, str] | None = None, least: float = MIN_COSINE
+    spark: SparkSession, files: DataFrame, notices: dict[str, tuple[str, ...]] | None = None, least: float = MIN_COSINE
 ) -> DataFrame:
     """Per row of ``files`` (doc_id, path, text): doc_id, path, license, cosine, and ``found_in``: "notice" for the
     file's own, else the directory of the licence file that covers it. All three are null if there is none."""
-    templates = spark.createDataFrame(list((notices or NOTICES).items()), "license string, notice string")
+    named = [(f"{name}/{n}", text) for name, texts in (notices or TEMPLATES).items() for n, text in enumerate(texts)]
+    templates = spark.createDataFrame(named, "license string, notice string")
     weights = template_weights(templates)
-    rows = weights.collect()  # a few words for each template
+    rows = weights.collect()  # at most some hundred words for each template
     weights = spark.createDataFrame(rows, weights.schema)
-    unknown_idf = math.log(1 + len(notices or NOTICES)) + 1
+    unknown_idf = math.log(1 + len(named)) + 1
 
     directory = F.when(F.col("path").contains("/"), F.regexp_replace("path", "/[^/]*$", "")).when(F.col("path").isNotNull(), "")
     files = files.select("doc_id", "path", F.xxhash64("text").alias("text_hash"), directory.alias("directory"), "text")
-    lines = files.select("doc_id", "path", "text_hash", "directory", F.explode(F.split("text", "\n")).alias("line"))
-    strong = F.array(*map(F.lit, strong_words(rows, least)))
     at = run_folder(spark, "license_scan")
-    lines.where(F.arrays_overlap(_words("line"), strong)).write.parquet(at)
+    parts(files, rows, least).write.parquet(at)
     lines = spark.read.parquet(at)
     lines = lines.withColumn("line_id", F.xxhash64("line"))
     scores = score_lines(lines.select("line_id", "line"), weights, unknown_idf, least)
+    scores = scores.withColumn("license", F.substring_index("license", "/", 1))
     best = F.max(F.struct("cosine", "license")).alias("best")
     own = lines.join(scores, "line_id").groupBy("doc_id", "path", "text_hash", "directory").agg(best)
 
     by_directory = own.where(F.col("path").rlike(_LICENSE_FILE)).groupBy("directory").agg(F.max("best").alias("best"))
-    parts = F.split("directory", "/")
-    above = F.transform(F.sequence(F.lit(0), F.size(parts)), lambda n: F.array_join(F.slice(parts, 1, n), "/"))
+    names = F.split("directory", "/")
+    above = F.transform(F.sequence(F.lit(0), F.size(names)), lambda n: F.array_join(F.slice(names, 1, n), "/"))
     ancestors = files.select("directory").distinct().where("directory is not null")
     ancestors = ancestors.select(F.col("directory").alias("below"), F.explode(F.array_distinct(above)).alias("directory"))
     nearest = ancestors.join(by_directory, "directory").groupBy("below").agg(

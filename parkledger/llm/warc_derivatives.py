@@ -14,6 +14,7 @@ import base64
 import hashlib
 import re
 import uuid
+import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -23,6 +24,7 @@ from parkledger.llm.html_text import blocks
 
 _CHARSET = re.compile(r"charset=[\"']?([\w.:-]+)", re.IGNORECASE)
 _LINK = re.compile(r"<a\s[^>]*?href\s*=\s*[\"']?([^\"'\s>]+)", re.IGNORECASE)
+_CHUNK = re.compile(rb"([0-9A-Fa-f]+)[ \t]*(?:;[^\r\n]*)?\r?\n")
 _BREAKS = re.compile(r"[\r\n]+")
 COLUMNS = ("record_id", "record_type", "refers_to", "target_uri", "date", "block_digest", "source_digest", "record")
 
@@ -40,6 +42,51 @@ def split_response(http: bytes) -> tuple[str, list[tuple[str, str]], bytes]:
     return status, [(name.strip(), value.strip()) for name, _, value in pairs], body
 
 
+def unchunked(body: bytes) -> bytes:
+    """The body without chunk sizes; one that has none, as some archives undo the coding, stays as it is."""
+    out, at = [], 0
+    while chunk := _CHUNK.match(body, at):
+        at = chunk.end() + int(chunk[1], 16)
+        out.append(body[chunk.end() : at])
+        if not out[-1]:
+            break
+        at += 2 if body[at : at + 2] == b"\r\n" else 1
+    return b"".join(out) if out else body
+
+
+def inflated(body: bytes) -> bytes:
+    """A body in gzip or deflate coding, as far as it is undamaged; one in neither stays as it is."""
+    for form in (zlib.MAX_WBITS + 32, -zlib.MAX_WBITS):  # with a gzip or zlib header, without any
+        out, left = [], body
+        try:
+            while left:  # gzip allows several members
+                member = zlib.decompressobj(form)
+                for at in range(0, len(left), 1 << 14):
+                    out.append(member.decompress(left[at : at + (1 << 14)]))
+                    if member.eof:
+                        left = member.unused_data + left[at + (1 << 14) :]
+                        break
+                else:
+                    break
+        except zlib.error:
+            pass
+        if any(out):
+            return b"".join(out)
+    return body
+
+
+def plain_body(headers: list[tuple[str, str]], body: bytes) -> bytes:
+    """The body with its transfer and content codings undone, last one first."""
+    for name in ("transfer-encoding", "content-encoding"):
+        codings = ",".join(value for key, value in headers if key.lower() == name).lower().split(",")
+        for coding in map(str.strip, reversed(codings)):
+            if coding == "chunked":
+                body = unchunked(body)
+            elif coding in ("gzip", "x-gzip", "deflate"):
+                body = inflated(body)
+    return body
+
+
 def decoded(headers: list[tuple[str, str]], body: bytes) -> str:
     """The body as text, by the charset of its content type, else as UTF-8."""
     found = _CHARSET.search(next((v for k, v in headers if k.lower() == "content-type"), ""))
@@ -58,7 +105,7 @@ def record(headers: list[tuple[str, str | None]], block: str) -> str:
 def derive(record_id: str | None, uri: str | None, date: str | None, http: bytes | None) -> list[tuple]:
     """The metadata and the conversion record of one response, as rows of ``COLUMNS``."""
     status, headers, body = split_response(http or b"")
-    html, source = decoded(headers, body), digest(body)
+    html, source = decoded(headers, plain_body(headers, body)), digest(body)
     fields = [("http-status", status), *((f"http-header-{k.lower()}", v) for k, v in headers)]
     fields += [("payload-digest", source), ("response-digest", digest(http or b""))]
     fields += [("outlink", link) for link in _LINK.findall(html)]

@@ -80,9 +80,23 @@ def _n_repeat_words(texts: Texts) -> np.ndarray:
     return np.diff(sums[texts.word_offsets])
 
 
+def _spaced_chars(texts: Texts) -> np.ndarray:
+    """Characters of words, without those of scripts that put no spaces between words: Chinese and Japanese, Thai,
+    Lao, Tibetan, Burmese and Khmer. They are told by the first two bytes of their UTF-8 form."""
+    a, counted = texts.data, _CODE_POINT[texts.data] & ~texts.spaces
+    if (a >= 0xE0).any():
+        b = np.append(a[1:], np.uint8(0))
+        unspaced = (a >= 0xE3) & (a <= 0xE9) | (a == 0xE2) & (b >= 0xBA) | (a == 0xE0) & (b >= 0xB8)
+        unspaced |= (a == 0xE1) & ((b <= 0x82) | (b == 0x9E) | (b == 0x9F))
+        unspaced |= (a == 0xEF) & (b >= 0xBC) & (b <= 0xBE) | (a == 0xF0) & (b >= 0xA0) & (b <= 0xB3)
+        counted &= ~unspaced
+    return texts.count(counted)
+
+
 MEASURES: dict[str, Callable[[Texts], np.ndarray]] = {
     "n_words": lambda t: np.diff(t.word_offsets),
     "word_chars": lambda t: t.count(_CODE_POINT[t.data] & ~t.spaces),
+    "spaced_chars": _spaced_chars,
     "n_symbols": lambda t: t.count(_SYMBOL[t.data]),
     "n_letters": lambda t: t.count(_LETTER[t.data]),
     "n_lines": _n_lines,
@@ -96,7 +110,7 @@ RULES: dict[str, Callable[[Measures], np.ndarray]] = {
     "repeated_words": lambda m: 100 * m["n_repeat_words"] > MAX_REPEATED_WORDS_PERCENT * m["n_words"],
     "symbols": lambda m: 100 * m["n_symbols"] > MAX_SYMBOLS_PER_100_WORDS * m["n_words"],
     "duplicate_lines": lambda m: 100 * m["n_dup_lines"] > MAX_DUPLICATE_LINES_PERCENT * m["n_lines"],
-    "long_words": lambda m: m["word_chars"] > MAX_MEAN_WORD_CHARS * m["n_words"],
+    "long_words": lambda m: m["spaced_chars"] > MAX_MEAN_WORD_CHARS * m["n_words"],
     "few_letters": lambda m: 100 * m["n_letters"] < MIN_LETTERS_PERCENT * m["word_chars"],
 }
 

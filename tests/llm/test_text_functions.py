@@ -3,9 +3,10 @@
 import gzip
 import zlib
 
+import numpy as np
 import pytest
 
-from parkledger.llm import html_text, personal_data, warc_derivatives
+from parkledger.llm import html_text, personal_data, quality_rules, warc_derivatives
 
 
 @pytest.mark.parametrize(
@@ -98,3 +99,10 @@ def test_codings_of_responses_are_undone(coding, encode):
     http = f"HTTP/1.1 200 OK\r\n{coding}\r\n\r\n".encode() + encode(b"<p>some text</p><a href='http://b.example/'>link</a>")
     metadata, conversion = warc_derivatives.derive("<urn:uuid:1>", "http://a.example/", None, http)
     assert "outlink: http://b.example/" in metadata[-1] and conversion[-1].endswith("\r\n\r\nsome text\nlink")
+
+
+@pytest.mark.parametrize(("letters", "rejected"), [("文章", False), ("かな", False), ("ไทย", False), ("ab", True), ("жы", True)])
+def test_long_words_only_count_where_spaces_part_words(letters, rejected):
+    data = "\n".join([letters * 50] * 12).encode()
+    measures = quality_rules.Measures(quality_rules.Texts(np.frombuffer(data, np.uint8), np.array([0, len(data)])))
+    assert quality_rules.RULES["long_words"](measures).tolist() == [rejected]

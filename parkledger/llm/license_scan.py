@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from parkledger.llm.license_templates import TEMPLATES
 from parkledger.plans.storage import run_folder
 
-MIN_COSINE = 0.7
+MIN_COSINE = 0.6
 
 #: Templates of up to so many different words are short: lines are compared with them.
 SHORT = 16

@@ -29,3 +29,10 @@ def test_headers_tags_and_licence_files(spark):
     rows = [(i, path, text) for i, (path, (text, _)) in enumerate(files.items())]
     found = license_scan.scan_licenses(spark, spark.createDataFrame(rows, "doc_id long, path string, text string"))
     assert {r["path"]: r["license"] for r in found.collect()} == {path: name for path, (_, name) in files.items()}
+
+
+def test_short_title_reaches_the_least_cosine(spark):
+    names = "Apache-2.0 MIT GPL-3.0 GPL-2.0 LGPL-3.0 BSD-3-Clause MPL-2.0 CC-BY-4.0 CC-BY-NC-4.0 CC0-1.0".split()
+    files = spark.createDataFrame([(1, "LICENSE", "MIT License")], "doc_id long, path string, text string")
+    found = license_scan.scan_licenses(spark, files, {name: TEMPLATES[name][:1] for name in names})
+    assert [r["license"] for r in found.collect()] == ["MIT"]

@@ -84,17 +84,21 @@ def test_derived_records_refer_to_the_response():
     assert len(warc_derivatives.derive(None, None, None, None)) == 2
 
 
+def _chunked(body):
+    return b"5\r\n%b\r\n%x;a=b\r\n%b\r\n0\r\n\r\n" % (body[:5], len(body[5:]), body[5:])
+
+
 @pytest.mark.parametrize(
     ("coding", "encode"),
     [
         ("Content-Encoding: gzip", gzip.compress),
         ("Content-Encoding: deflate", zlib.compress),
         ("Content-Encoding: deflate", lambda body: zlib.compress(body, wbits=-15)),
-        ("Transfer-Encoding: chunked", lambda body: b"5\r\n" + body[:5] + b"\r\n%x;a=b\r\n" % len(body[5:]) + body[5:] + b"\r\n0\r\n\r\n"),
-        ("Transfer-Encoding: chunked\r\nContent-Encoding: gzip", lambda body: b"%x\r\n" % len(z := gzip.compress(body)) + z + b"\r\n0\r\n\r\n"),
+        ("Transfer-Encoding: chunked", _chunked),
+        ("Transfer-Encoding: chunked\r\nContent-Encoding: gzip", lambda body: _chunked(gzip.compress(body))),
         ("Transfer-Encoding: chunked\r\nContent-Encoding: gzip", bytes),
     ],
-)
+)
 def test_codings_of_responses_are_undone(coding, encode):
     http = f"HTTP/1.1 200 OK\r\n{coding}\r\n\r\n".encode() + encode(b"<p>some text</p><a href='http://b.example/'>link</a>")
     metadata, conversion = warc_derivatives.derive("<urn:uuid:1>", "http://a.example/", None, http)

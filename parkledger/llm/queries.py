@@ -8,7 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from parkledger.llm import decontaminate, html_text, line_dedup, near_dedup, packing, substring_dedup
+from parkledger.llm import decontaminate, exact_dedup, html_text, importance_resampling, line_dedup, near_dedup
+from parkledger.llm import packing, substring_dedup
 from parkledger.llm import personal_data as pii
 from parkledger.llm import quality_rules as rules
 
@@ -55,3 +56,13 @@ def page_text(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
     """Bytes that each document loses because an earlier one holds the same 50-byte strings."""
     return substring_dedup.substring_report(spark, _table(spark, folder, "documents"))
+
+
+def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """For every document the one that stays of all with the same text."""
+    return exact_dedup.repeats_report(spark, _table(spark, folder, "documents"))
+
+
+def target_resampling(spark: SparkSession, folder: str) -> DataFrame:
+    """A quarter of the documents, drawn by how much they read like the benchmark."""
+    return importance_resampling.resample(spark, _table(spark, folder, "documents"), _table(spark, folder, "benchmark"))

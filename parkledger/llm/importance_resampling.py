@@ -219,14 +219,15 @@ def resample(spark: SparkSession, docs: DataFrame, target: DataFrame, percent: i
     name = F.concat(F.lit(f"{SEED}:"), F.coalesce(F.col("doc_id").cast("string"), F.lit("")))
     share = (F.conv(F.substring(F.sha2(name, 256), 1, 8), 16, 10).cast("double") + 0.5) / float(2**32)
     noise = F.floor(-1000 * F.log(-F.log(share)))
-    scored = weighed(docs, gains).withColumn("score", F.col("weight") + noise)
+    weighed(docs, gains).withColumn("score", F.col("weight") + noise).write.parquet(f"{folder}/scored")
+    scored = spark.read.parquet(f"{folder}/scored")
 
     # Sorted over all tasks: a row's rank is its place in its part and the rows of the parts before.
     order = [(F.col("n_words") >= MIN_WORDS).desc(), F.desc("score"), F.asc("doc_id")]
     scored.repartitionByRange(*order).sortWithinPartitions(*order).withColumn(
         "place", F.monotonically_increasing_id()
-    ).write.parquet(folder)
-    ranked = spark.read.parquet(folder).withColumn("part", F.expr("place >> 33"))
+    ).write.parquet(f"{folder}/sorted")
+    ranked = spark.read.parquet(f"{folder}/sorted").withColumn("part", F.expr("place >> 33"))
     long_enough = F.count_if(F.col("n_words") >= MIN_WORDS)
     parts = ranked.groupBy("part").agg(F.count("*"), long_enough).orderBy("part").collect()  # one row a task
     drawn, before, shifts = percent * sum(p[2] for p in parts) // 100, 0, []

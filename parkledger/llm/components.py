@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+#: Nodes with more than one in so many of all edges are joined by broadcast; there are at most twice as many.
+HUBS = 1000
+
 
 def connected_components(spark: SparkSession, edges: DataFrame, folder: str) -> DataFrame:
     """``node`` and ``component`` (its smallest node) for every end of the ``edges`` (columns a, b).
@@ -12,12 +15,16 @@ def connected_components(spark: SparkSession, edges: DataFrame, folder: str) ->
     Edges are drawn together into stars around the smallest node of each component: each round links
     the larger neighbours of a node, then the smaller ones, to its smallest neighbour. The rounds grow
     with the logarithm of the graph's size. Each writes its edges under ``folder`` in shared storage,
-    so a lost executor never sends the job back to an earlier round."""
+    so a lost executor never sends the job back to an earlier round. The edges of a node with very many
+    stay where they are read: only its smallest neighbour is sent to them."""
 
-    def step(pairs: DataFrame, larger: bool) -> DataFrame:
+    def step(pairs: DataFrame, larger: bool, often: int) -> DataFrame:
         """Of ``pairs`` (u, v) link v, or u itself, to the smallest neighbour of u."""
-        least = pairs.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
-        linked = pairs.join(least, "u")
+        least = pairs.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"), F.count("*").alias("edges"))
+        hubs = F.broadcast(least.where(F.col("edges") > often).select("u", F.col("m").alias("hub_m")))
+        least = least.select("u", "m")
+        met = pairs.join(hubs, "u", "left")
+        linked = met.where("hub_m is null").drop("hub_m").join(least, "u").union(met.where("hub_m is not null"))
         if larger:
             return linked.where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v"))
         return linked.where("v != m").select(F.col("v").alias("u"), F.col("m").alias("v")).union(least)
@@ -37,6 +44,7 @@ def connected_components(spark: SparkSession, edges: DataFrame, folder: str) ->
             break
         seen, rounds = now, rounds + 1
         both = current.union(current.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        current = step(step(both, True).distinct(), False).distinct()
+        often = max(HUBS, now[0] // HUBS)
+        current = step(step(both, True, often).distinct(), False, often).distinct()
     leaves = current.select(F.col("u").alias("node"), F.col("v").alias("component"))
     return leaves.union(current.select("v", "v")).distinct()

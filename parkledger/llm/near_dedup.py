@@ -131,32 +131,32 @@ def parity_bits(shingles: np.ndarray) -> np.ndarray:
 
 
 def full_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """``digest``, ``shingles`` and ``parity`` of the ``wanted`` sets (columns digest, doc_id, text_hash).
+    """``node``, ``shingles`` and ``parity`` of the ``wanted`` sets (columns node, doc_id, text_hash).
 
     Each shingle flips one of 256 parity bits, so two sets differ in at least as many shingles as bits."""
-    keys = wanted.select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"))
+    keys = wanted.select("node", F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"))
     texts = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
-    found = texts.join(keys, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_hash") == F.col("_hash")), "semi")
+    found = texts.join(keys, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_hash") == F.col("_hash")))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for _, _, texts in slices(batch.column(0)):
+            for begin, end, texts in slices(batch.column(1)):
                 sets = shingle_sets(texts)
                 yield pa.RecordBatch.from_pydict(
                     {
-                        "digest": [hashlib.md5(s.tobytes(), usedforsecurity=False).digest() for s in sets],
+                        "node": batch.column(0).slice(begin, end - begin),
                         "shingles": pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64())),
                         "parity": pa.array([parity_bits(s) for s in sets], pa.list_(pa.int64())),
                     }
                 )
 
-    sets = found.select("text").mapInArrow(run, "digest binary, shingles array<long>, parity array<long>")
-    return sets.dropDuplicates(["digest"])
+    sets = found.select("node", "text").mapInArrow(run, "node long, shingles array<long>, parity array<long>")
+    return sets.dropDuplicates(["node"])
 
 
 def likely_pairs(nodes: DataFrame, pairs: DataFrame) -> DataFrame:
     """Those of the ``pairs`` (a, b) whose registers do not rule out that they are similar."""
-    sketches = nodes.select("digest", "n_shingles", "registers")
+    sketches = nodes.select("node", "n_shingles", "registers")
     for side in ("a", "b"):
         pairs = pairs.join(sketches.toDF(side, f"n_{side}", f"r_{side}"), side)
 
@@ -167,12 +167,12 @@ def likely_pairs(nodes: DataFrame, pairs: DataFrame) -> DataFrame:
                 sizes = [batch[f"n_{s}"].to_numpy() for s in "ab"]
                 yield batch.select(["a", "b"]).filter(pa.array(may_be_similar(*rows, *sizes)))
 
-    return pairs.mapInArrow(run, "a binary, b binary")
+    return pairs.mapInArrow(run, "a long, b long")
 
 
 def similar_pairs(likely: DataFrame, sets: DataFrame) -> DataFrame:
     """Those of the ``likely`` pairs whose full sets are similar."""
-    sets = sets.select("digest", "shingles")
+    sets = sets.select("node", "shingles")
     joined = likely.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
     common = F.size(F.array_intersect("set_a", "set_b"))
     union = F.size("set_a") + F.size("set_b") - common
@@ -180,81 +180,71 @@ def similar_pairs(likely: DataFrame, sets: DataFrame) -> DataFrame:
 
 
 def pairs_across(sets: DataFrame, parts: DataFrame) -> DataFrame:
-    """Pairs (a, b) of ``sets`` (digest, shingles) from different ``parts`` (digest, part) that may be similar.
+    """Pairs (a, b) of ``sets`` (node, shingles, parity) from different ``parts`` (node, part) that may be similar.
 
     With its shingles ordered from the rarest to the most frequent, the first one that two similar sets
     share comes so early in both that enough others can follow. Pairs whose parity bits differ in too many
     places are left out as well."""
-    rows = sets.join(parts, "digest").select(
-        "digest", F.xxhash64("part").alias("part"), F.size("shingles").alias("n"), "parity",
-        F.explode("shingles").alias("shingle"),
-    )
+    rows = sets.select("node", F.explode("shingles").alias("shingle"))
     shared = rows.groupBy("shingle").agg(F.count("*").alias("sets")).where("sets > 1")
-    own = Window.partitionBy("digest")
-    nth = F.row_number().over(own.orderBy("sets", "shingle")) + F.col("n") - F.count("*").over(own)
-    rare = rows.join(shared, "shingle").select("*", nth.alias("nth"))
-    rare = rare.where(100 * (F.col("n") - F.col("nth") + 1) >= MIN_SIMILARITY_PERCENT * F.col("n"))
-    names = ("digest", "part", "n", "nth", "parity")
+    # Shingles of one set alone come first: the others are counted from the end.
+    left = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("sets"), F.desc("shingle")))
+    about = sets.select("node", F.size("shingles").alias("n"), "parity").join(parts, "node")
+    rare = rows.join(shared, "shingle").select("node", "shingle", left.alias("left")).join(about, "node")
+    rare = rare.where(100 * F.col("left") >= MIN_SIMILARITY_PERCENT * F.col("n"))
+    names = ("node", "part", "n", "left", "parity")
     x = rare.select("shingle", *(F.col(c).alias(f"{c}_a") for c in names))
     y = rare.select("shingle", *(F.col(c).alias(f"{c}_b") for c in names))
-    most = F.least(F.expr("n_a - nth_a"), F.expr("n_b - nth_b")) + 1
-    enough = (100 + MIN_SIMILARITY_PERCENT) * most >= MIN_SIMILARITY_PERCENT * F.expr("n_a + n_b")
-    differ = sum(F.bit_count(F.get("parity_a", k).bitwiseXOR(F.get("parity_b", k))) for k in map(F.lit, range(4)))
     both = F.expr("n_a + n_b")
+    enough = (100 + MIN_SIMILARITY_PERCENT) * F.least("left_a", "left_b") >= MIN_SIMILARITY_PERCENT * both
+    differ = sum(F.bit_count(F.get("parity_a", k).bitwiseXOR(F.get("parity_b", k))) for k in map(F.lit, range(4)))
     close = (100 + MIN_SIMILARITY_PERCENT) * (both - differ) >= 2 * MIN_SIMILARITY_PERCENT * both
-    found = x.join(y, "shingle").where(F.expr("part_a != part_b and digest_a < digest_b") & enough & close)
-    return found.select(F.col("digest_a").alias("a"), F.col("digest_b").alias("b")).distinct()
+    found = x.join(y, "shingle").where(F.expr("part_a != part_b and node_a < node_b") & enough & close)
+    return found.select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct()
 
 
 def group_rows(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """Per row of ``docs``: doc_id, text_hash, n_shingles, component_id, kept and ``group`` (null: no words)."""
     folder = run_folder(spark, "near_dedup")
-    sketch(docs).write.parquet(f"{folder}/sketches")
-    sketches = spark.read.parquet(f"{folder}/sketches")
-    named = sketches.where("digest is not null")
+
+    def written(rows: DataFrame, name: str) -> DataFrame:
+        rows.write.parquet(f"{folder}/{name}")
+        return spark.read.parquet(f"{folder}/{name}")
+
+    sketches = written(sketch(docs), "sketches")
     first = F.min_by(F.struct("doc_id", "text_hash", "n_shingles", "registers"), F.struct("doc_id", "text_hash"))
-    named.groupBy("digest").agg(F.min("doc_id").alias("least_id"), first.alias("s")).select(
-        "digest", "least_id", "s.*"
-    ).write.parquet(f"{folder}/nodes")
-    nodes = spark.read.parquet(f"{folder}/nodes")
+    distinct = sketches.where("digest is not null").groupBy("digest").agg(F.min("doc_id").alias("least_id"), first.alias("s"))
+    nodes = written(distinct.select(F.monotonically_increasing_id().alias("node"), "digest", "least_id", "s.*"), "nodes")
 
     width = 2 * BAND_REGISTERS
     pieces = [F.substring("registers", 1 + width * k, width) for k in range(BUCKETS // BAND_REGISTERS)]
     keys = F.array(*(F.when(p != F.lit(bytes(width)), F.xxhash64(F.lit(k), p)) for k, p in enumerate(pieces)))
-    bands = nodes.select("digest", F.explode(F.array_compact(keys)).alias("band"))
-    hubs = bands.groupBy("band").agg(F.min("digest").alias("low"), F.max("digest").alias("high"))
-    bands.join(hubs.where("low != high"), "band").write.parquet(f"{folder}/members")
-    members = spark.read.parquet(f"{folder}/members")
-
-    def ordered(a: str, b: str) -> list:
-        return [F.least(a, b).alias("a"), F.greatest(a, b).alias("b")]
-
-    near_hubs = members.select("band", F.explode(F.array("low", "high")).alias("hub"), "digest").where("hub != digest")
-    near_hubs = near_hubs.select("band", *ordered("hub", "digest")).distinct().groupBy("a", "b").count()
-    near_hubs.where(F.col("count") >= HUB_BANDS).select("a", "b").write.parquet(f"{folder}/hub_pairs")
-    tried = spark.read.parquet(f"{folder}/hub_pairs")
-    likely_pairs(nodes, tried).write.parquet(f"{folder}/hub_likely")
-    likely = spark.read.parquet(f"{folder}/hub_likely")
-    ends = likely.select(F.explode(F.array("a", "b")).alias("digest")).distinct()
-    full_sets(docs, nodes.join(ends, "digest", "semi")).write.parquet(f"{folder}/hub_sets")
-    similar_pairs(likely, spark.read.parquet(f"{folder}/hub_sets")).write.parquet(f"{folder}/hub_links")
-    links = spark.read.parquet(f"{folder}/hub_links")
+    bands = nodes.select("node", F.explode(F.array_compact(keys)).alias("band"))
+    hubs = bands.groupBy("band").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low != high")
+    members = written(bands.join(hubs, "band"), "members")
+
+    # Each set meets the first and the last one of a band; the last one meets the first only.
+    first = members.where("node != low").select(F.col("low").alias("a"), F.col("node").alias("b"))
+    last = members.where("node != low and node != high").select(F.col("node").alias("a"), F.col("high").alias("b"))
+    near_hubs = first.union(last).groupBy("a", "b").count().where(F.col("count") >= HUB_BANDS)
+    likely = written(likely_pairs(nodes, near_hubs.select("a", "b")), "hub_likely")
+    ends = likely.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    sets = written(full_sets(docs, nodes.join(ends, "node", "semi")), "hub_sets")
+    links = written(similar_pairs(likely, sets), "hub_links")
     parts = connected_components(spark, links, f"{folder}/hub_parts")
 
-    placed = members.select("band", "digest").join(parts.withColumnRenamed("node", "digest"), "digest", "left")
-    placed = placed.select("band", "digest", F.coalesce("component", "digest").alias("part"))
+    placed = members.select("band", "node").join(parts, "node", "left")
+    placed = placed.select("band", "node", F.coalesce("component", "node").alias("part"))
     mixed = placed.groupBy("band").agg(F.min("part").alias("x"), F.max("part").alias("y")).where("x != y")
-    placed.join(mixed, "band", "semi").select("digest", "part").distinct().write.parquet(f"{folder}/mixed")
-    mixed = spark.read.parquet(f"{folder}/mixed")
-    full_sets(docs, nodes.join(mixed, "digest", "semi")).write.parquet(f"{folder}/mixed_sets")
-    sets = spark.read.parquet(f"{folder}/mixed_sets")
-    pairs_across(sets, mixed).join(tried, ["a", "b"], "anti").write.parquet(f"{folder}/across_pairs")
-    similar_pairs(spark.read.parquet(f"{folder}/across_pairs"), sets).write.parquet(f"{folder}/across_links")
-    links = links.union(spark.read.parquet(f"{folder}/across_links"))
-    parts = connected_components(spark, links, f"{folder}/parts").withColumnRenamed("node", "digest")
-
-    grouped = nodes.select("digest", "least_id").join(parts, "digest", "left")
-    grouped = grouped.select("digest", "least_id", F.coalesce("component", "digest").alias("group"))
+    mixed = written(placed.join(mixed, "band", "semi").select("node", "part").distinct(), "mixed")
+    sets = written(full_sets(docs, nodes.join(mixed, "node", "semi")), "mixed_sets")
+    # Only pairs that were tested on their full sets are left out.
+    across = written(pairs_across(sets, mixed).join(likely, ["a", "b"], "anti"), "across_pairs")
+    links = links.union(written(similar_pairs(across, sets), "across_links"))
+    parts = connected_components(spark, links, f"{folder}/parts")
+
+    grouped = nodes.select("node", "digest", "least_id").join(parts, "node", "left")
+    grouped = grouped.select("digest", "least_id", F.coalesce("component", "node").alias("group"))
     least = grouped.groupBy("group").agg(F.min("least_id").alias("least"))
     named = grouped.join(least, "group").select("digest", "group", "least")
     component = F.when(F.col("group").isNull(), F.col("doc_id")).otherwise(F.col("least"))

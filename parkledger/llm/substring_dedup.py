@@ -31,7 +31,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parkledger.llm.suffix_array import repeats_previous, suffix_array
+from parkledger.llm.suffix_array import permuted_common_prefixes, suffix_array
 from parkledger.llm.text_arrays import mix, powers, slices
 from parkledger.plans.storage import run_folder
 
@@ -42,6 +42,7 @@ BLOCK_BYTES = 2 << 20
 BUCKET_BYTES = 4 << 20
 
 _REACH = MATCH_BYTES - GRAM_BYTES  # how far a string may begin before its anchor
+_PLACES = 1 << 24
 _NO_ID = np.iinfo(np.int64).max
 _CODES = np.random.default_rng(7).integers(1, 2**63, 256, dtype=np.uint64)
 _INVERSE = pow(int(powers(2)[1]), -1, 2**64)
@@ -69,19 +70,20 @@ class Anchors:
         return mix((self.sums[end] - self.sums[begin]) * self.inverse[begin])
 
     def _places(self) -> np.ndarray:
-        """The leftmost least hash in each string that lies within one document."""
-        n = len(self.data)
-        if n < MATCH_BYTES:
-            return np.zeros(0, np.int64)
-        starts = np.arange(n - GRAM_BYTES + 1)
-        least, place = self.hash_of(starts, starts + GRAM_BYTES), starts
-        covered = 1
-        while covered <= _REACH:
-            step = min(covered, _REACH + 1 - covered)
-            later = least[step:] < least[:-step]
-            least = np.where(later, least[step:], least[:-step])
-            place = np.where(later, place[step:], place[:-step])
-            covered += step
+        """The leftmost least hash in each string that lies within one document. Hashes lose their last bits to
+        their places, so that one minimum finds both."""
+        found, last = [np.zeros(0, np.int64)], len(self.data) - MATCH_BYTES + 1
+        for first in range(0, last, _PLACES // 2):
+            starts = np.arange(first, min(first + _PLACES // 2, last) + _REACH)
+            least = self.hash_of(starts, starts + GRAM_BYTES) & ~np.uint64(_PLACES - 1)
+            least |= (starts - first).astype(np.uint64)
+            covered = 1
+            while covered <= _REACH:
+                step = min(covered, _REACH + 1 - covered)
+                least = np.minimum(least[step:], least[:-step])
+                covered += step
+            found.append((least & np.uint64(_PLACES - 1)).astype(np.int64) + first)
+        place = np.concatenate(found)
         ends = np.repeat(self.offsets[1:], np.diff(self.offsets))[: len(place)]
         place = place[np.arange(len(place)) + MATCH_BYTES <= ends]
         return place[np.append(True, place[1:] != place[:-1])] if len(place) else place
@@ -182,8 +184,8 @@ def resolve_contexts(table: pa.Table) -> pa.Table:
     """For one bucket: for each context of each block, which of its strings a smaller id has."""
     parts = table.to_pylist()
     sizes = np.concatenate([np.frombuffer(p["sizes"], np.uint8) for p in parts]).astype(np.int64)
-    ids = np.concatenate([np.frombuffer(p["ids"], np.int64) for p in parts])
-    keys = np.concatenate([np.frombuffer(p["keys"], np.uint64) for p in parts])
+    ids, keys = (np.concatenate([np.frombuffer(p[c], t) for p in parts]) for c, t in (("ids", np.int64), ("keys", np.uint64)))
+    anchors = np.concatenate([np.frombuffer(p["anchors"], np.uint32) for p in parts])
     text = np.frombuffer(b"".join(p["text"] for p in parts), np.uint8)
     starts = np.cumsum(sizes) - sizes
 
@@ -192,20 +194,26 @@ def resolve_contexts(table: pa.Table) -> pa.Table:
     fresh = np.append(True, keys[order][1:] != keys[order][:-1])
     first, context = order[fresh], np.empty(len(order), np.int64)
     context[order] = np.cumsum(fresh) - 1
-    own_sizes, own_ids = sizes[first], ids[first]
-    own_starts = np.cumsum(own_sizes) - own_sizes
-    source = np.arange(own_sizes.sum()) + np.repeat(starts[first] - own_starts, own_sizes)
-    text = text[source]
-
-    suffixes = suffix_array(text)
-    place = np.repeat(np.arange(len(first)), own_sizes)[suffixes]
-    far = suffixes - own_starts[place]
-    whole = far + MATCH_BYTES <= own_sizes[place]
-    suffixes, place, far = suffixes[whole], place[whole], far[whole]
-    begins = np.flatnonzero(~repeats_previous(text, suffixes, MATCH_BYTES))
-    least = np.full((len(first), _REACH + 1), _NO_ID)
-    counts = np.diff(np.append(begins, len(suffixes)))
-    least[place, far] = np.repeat(np.minimum.reduceat(own_ids[place], begins), counts)
+    least = np.repeat(ids[first][:, None], _REACH + 1, axis=1)
+
+    # An anchor's only context holds all its strings. The others are sorted, as they may share some.
+    _, which, contexts = np.unique(anchors[first], return_inverse=True, return_counts=True)
+    mixed = np.flatnonzero(contexts[which] > 1)
+    if len(mixed):
+        own_sizes, own_ids = sizes[first[mixed]], ids[first[mixed]]
+        own_starts = np.cumsum(own_sizes) - own_sizes
+        text = text[np.arange(own_sizes.sum()) + np.repeat(starts[first[mixed]] - own_starts, own_sizes)]
+        suffixes = suffix_array(text)
+        shared = permuted_common_prefixes(text, suffixes)
+        owner = np.repeat(np.arange(len(mixed)), own_sizes)
+        whole = np.arange(len(text)) - own_starts[owner] + MATCH_BYTES <= own_sizes[owner]
+        # What lies between equal strings begins like them, so strings that run into the next context break no run.
+        run = np.cumsum(shared[suffixes] < MATCH_BYTES)
+        suffixes, run = suffixes[whole[suffixes]], run[whole[suffixes]]
+        begins = np.flatnonzero(np.append(True, run[1:] != run[:-1]))
+        smallest = np.minimum.reduceat(own_ids[owner[suffixes]], begins)
+        place, far = owner[suffixes], suffixes - own_starts[owner[suffixes]]
+        least[mixed[place], far] = np.repeat(smallest, np.diff(np.append(begins, len(suffixes))))
 
     weights = np.uint64(1) << np.arange(_REACH + 1, dtype=np.uint64)
     answers = ((least[context] < ids[:, None]) * weights).sum(axis=1, dtype=np.uint64)
@@ -243,11 +251,12 @@ def without_repeated_strings(spark: SparkSession, docs: DataFrame) -> DataFrame:
                 own = slice(bounds[b], bounds[b + 1])
                 sizes = end[own] - begin[own]
                 source = np.arange(sizes.sum()) + np.repeat(begin[own] - (np.cumsum(sizes) - sizes), sizes)
-                numbers = (sizes.astype(np.uint8), anchors.least_id[own], keys[own], anchors.data[source])
+                codes = anchors.hashes[first[own]].astype(np.uint32)
+                numbers = (sizes.astype(np.uint8), anchors.least_id[own], keys[own], codes, anchors.data[source])
                 out.append((row["block"], int(b), *(x.tobytes() for x in numbers)))
             if out:
-                kinds = [pa.int64(), pa.int64()] + [pa.binary()] * 4
-                names = ["block", "bucket", "sizes", "ids", "keys", "text"]
+                kinds = [pa.int64(), pa.int64()] + [pa.binary()] * 5
+                names = ["block", "bucket", "sizes", "ids", "keys", "anchors", "text"]
                 yield pa.RecordBatch.from_arrays(list(map(pa.array, zip(*out), kinds)), names)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -275,7 +284,7 @@ def without_repeated_strings(spark: SparkSession, docs: DataFrame) -> DataFrame:
     flags.groupBy("block").agg(F.collect_list(F.struct("bucket", "bits")).alias("shared")).write.parquet(f"{folder}/flags")
     flagged = blocks.join(spark.read.parquet(f"{folder}/flags"), "block", "left")
 
-    columns = "block long, bucket long, sizes binary, ids binary, keys binary, text binary"
+    columns = "block long, bucket long, sizes binary, ids binary, keys binary, anchors binary, text binary"
     contexts = flagged.mapInArrow(send_contexts, columns)
     answers = contexts.groupBy("bucket").applyInArrow(resolve_contexts, "block long, bucket long, answers binary")
     answers = answers.groupBy("block").agg(F.collect_list(F.struct("bucket", "answers")).alias("answers"))

@@ -75,11 +75,11 @@ def _names(text: np.ndarray, lms: np.ndarray, order: np.ndarray) -> np.ndarray:
 
 
 def suffix_array(text: np.ndarray) -> np.ndarray:
-    """Start positions of all suffixes of ``text`` (small non-negative integers) in order.
+    """Start positions of all suffixes of ``text`` (non-negative integers below 65,535) in order.
 
     Sorting the leftmost smaller substrings is a smaller problem of the same kind. Its symbols are many, so
     it is solved by doubling ranks instead of bucket by bucket."""
-    text = np.append(text.astype(np.int64) + 1, 0)
+    text = np.append(text.astype(np.uint16) + np.uint16(1), np.uint16(0))  # 16 bits are sorted by counting
     smaller = _smaller_types(text)
     lms = np.flatnonzero(smaller[1:] & ~smaller[:-1]) + 1
     first = _induce(text, smaller, lms)
@@ -94,11 +94,26 @@ def suffix_array(text: np.ndarray) -> np.ndarray:
     return _induce(text, smaller, lms[np.argsort(names)])[1:]
 
 
-def repeats_previous(text: np.ndarray, suffixes: np.ndarray, length: int) -> np.ndarray:
-    """Flags suffixes (in order, none shorter than ``length``) that share ``length`` symbols with the one before."""
-    same = np.zeros(len(suffixes), bool)
-    live = np.arange(1, len(suffixes))
-    for offset in range(length):
-        live = live[text[suffixes[live] + offset] == text[suffixes[live - 1] + offset]]
-    same[live] = True
-    return same
+def permuted_common_prefixes(text: np.ndarray, suffixes: np.ndarray) -> np.ndarray:
+    """For each place of ``text`` (bytes), how much its suffix shares with the one before it in order.
+
+    Where the symbols before two neighbours are equal too, the place shares one symbol less than the place
+    before it; only the others are compared."""
+    n = len(text)
+    before = np.full(n, n)  # nothing is shared with the end of the text
+    before[suffixes[1:]] = suffixes[:-1]
+    same = np.zeros(n, bool)
+    same[1:] = (text[:-1] == text[np.minimum(before[1:], n) - 1]) & (before[1:] > 0) & (before[1:] < n)
+    at = np.flatnonzero(~same)
+    room = n - np.maximum(at, before[at])
+    eight = np.ndarray(n + 1, "<u8", np.concatenate([text.astype(np.uint8), np.zeros(8, np.uint8)]), strides=(1,))
+    shared, live = np.zeros(len(at), np.int64), np.flatnonzero(room > 0)
+    while len(live):
+        far = shared[live]
+        differ = eight[at[live] + far] ^ eight[before[at[live]] + far]
+        lowest = differ & (~differ + np.uint64(1))
+        equal = np.where(differ == 0, 8, (np.log2(np.maximum(lowest, 1).astype(np.float64)) // 8).astype(np.int64))
+        shared[live] = np.minimum(far + equal, room[live])
+        live = live[(differ == 0) & (shared[live] < room[live])]
+    nth = np.cumsum(~same) - 1
+    return shared[nth] - (np.arange(n) - at[nth])

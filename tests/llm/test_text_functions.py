@@ -1,12 +1,15 @@
 """Personal data, page text and WARC records on made-up texts."""
 
 import gzip
+import os
+import random
 import zlib
 
 import numpy as np
 import pytest
 
 from parkledger.llm import html_text, personal_data, quality_rules, warc_derivatives
+from parkledger.llm.suffix_array import permuted_common_prefixes, suffix_array
 
 
 @pytest.mark.parametrize(
@@ -110,3 +113,13 @@ def test_long_words_only_count_where_spaces_part_words(letters, rejected):
     data = "\n".join([letters * 50] * 12).encode()
     measures = quality_rules.Measures(quality_rules.Texts(np.frombuffer(data, np.uint8), np.array([0, len(data)])))
     assert quality_rules.RULES["long_words"](measures).tolist() == [rejected]
+
+
+@pytest.mark.parametrize("alphabet", [b"a", b"ab", b"abc\xff\x00", bytes(range(256))])
+def test_common_prefixes_of_neighbours(alphabet):
+    text = np.frombuffer(bytes(random.Random(4).choices(alphabet, k=700)), np.uint8)
+    order = suffix_array(text)
+    found = permuted_common_prefixes(text, order)
+    assert found[order[0]] == 0
+    for a, b in zip(order, order[1:]):
+        assert found[b] == len(os.path.commonprefix([text[a:].tobytes(), text[b:].tobytes()]))

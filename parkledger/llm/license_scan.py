@@ -5,8 +5,8 @@ their neighbours, and their sentences, for short notices that may be wrapped; an
 licence file as a whole, else what lies between empty lines, or a row of comment lines. Weights come from
 the templates, so vectors are sparse: only words that some template has count towards the product, and a
 part's other words add to its length. A part can only reach the least cosine with a template if it has
-enough of its strong words (those whose weight the weak ones together cannot replace), so other parts are
-passed by.
+enough of its strong words (those whose weight the weak ones together cannot replace), and if the words of
+all templates make up enough of its own length. Other parts are passed by where they are read.
 
 A licence file (LICENSE, COPYING and the like) also speaks for all files below its directory that have no
 notice of their own; the nearest one counts. Ancestor directories are joined by path.
@@ -30,6 +30,7 @@ MIN_COSINE = 0.6
 
 #: Templates of up to so many different words are short: lines are compared with them.
 SHORT = 16
+IDF_CLASSES = 4
 _LICENSE_FILE = r"(?i)(^|/)(licen[cs]e|copying|unlicense)([.-][^/]*)?$"
 _MARK = r"[ \t]*(?:#|//|\*|;|--|%|\.\.)"
 _LAST_COMMENT_LINE = rf"(?m)^({_MARK}[^\n]*\n)(?!{_MARK})"
@@ -82,6 +83,42 @@ def _enough(part: Column, weights: list[Row], least: float) -> Column:
     return F.size(F.filter(F.array_distinct(_words(part)), lambda word: word.isin(strong))) >= needed
 
 
+def _may_reach(part: Column, weights: list[Row], unknown_idf: float, least: float) -> Column:
+    """Whether the words that templates have make up enough of the length of ``part`` to reach the cosine.
+
+    Words are told apart by ``IDF_CLASSES`` only, each with its largest weight, so no part is passed by that could."""
+    idf = sorted({(row["idf"], row["word"]) for row in weights})
+    size = -(-len(idf) // IDF_CLASSES)
+    classes = [idf[k : k + size] for k in range(0, len(idf), size)]
+
+    def weight(word: Column) -> Column:
+        found = F.when(word.isin([w for _, w in classes[0]]), classes[0][-1][0])
+        for own in classes[1:]:
+            found = found.when(word.isin([w for _, w in own]), own[-1][0])
+        return found.otherwise(-unknown_idf)
+
+    # Equal words follow each other; a negative sum is one of unknown words.
+    def add(sums: Column, word: Column) -> Column:
+        again = word == sums["word"]
+        square = F.when(again, 0.0).otherwise(sums["run"] * sums["run"])
+        return F.struct(
+            word.alias("word"),
+            F.when(again, sums["run"] + sums["weight"]).otherwise(weight(word)).alias("run"),
+            F.when(again, sums["weight"]).otherwise(weight(word)).alias("weight"),
+            (sums["known"] + F.when(sums["run"] > 0, square).otherwise(0.0)).alias("known"),
+            (sums["all"] + square).alias("all"),
+        )
+
+    def enough(sums: Column) -> Column:
+        last = sums["run"] * sums["run"]
+        known = sums["known"] + F.when(sums["run"] > 0, last).otherwise(0.0)
+        return known >= (least**2 - 1e-9) * (sums["all"] + last)
+
+    zero = F.lit(0.0)
+    start = F.struct(F.lit("").alias("word"), *(zero.alias(n) for n in ("run", "weight", "known", "all")))
+    return F.aggregate(F.array_sort(_words(part)), start, add, enough)
+
+
 def _with_neighbours(text: Column) -> Column:
     """The lines of ``text`` as (before, line, after)."""
 
@@ -92,7 +129,7 @@ def _with_neighbours(text: Column) -> Column:
     return F.transform(F.array(F.split(text, "\n")), around)[0]
 
 
-def parts(files: DataFrame, weights: list[Row], least: float) -> DataFrame:
+def parts(files: DataFrame, weights: list[Row], unknown_idf: float, least: float) -> DataFrame:
     """The lines, neighbouring lines and blocks of ``files`` that can reach the cosine, in the column ``line``."""
     by_license = defaultdict(list)
     for row in weights:
@@ -114,7 +151,8 @@ def parts(files: DataFrame, weights: list[Row], least: float) -> DataFrame:
         blocks = F.when(F.col("path").rlike(_LICENSE_FILE), F.array_union(F.array("text"), split)).otherwise(split)
         blocks = files.select(*keys, F.explode(blocks).alias("line"))
         found.append(blocks.where(_enough(F.col("line"), long, least)))
-    return found[0] if len(found) == 1 else found[0].unionByName(found[1])
+    every = found[0] if len(found) == 1 else found[0].unionByName(found[1])
+    return every.where(_may_reach(F.col("line"), weights, unknown_idf, least))
 
 
 def score_lines(lines: DataFrame, weights: DataFrame, unknown_idf: float, least: float) -> DataFrame:
@@ -146,7 +184,7 @@ def scan_licenses(
     directory = F.when(F.col("path").contains("/"), F.regexp_replace("path", "/[^/]*$", "")).when(F.col("path").isNotNull(), "")
     files = files.select("doc_id", "path", F.xxhash64("text").alias("text_hash"), directory.alias("directory"), "text")
     at = run_folder(spark, "license_scan")
-    parts(files, rows, least).write.parquet(at)
+    parts(files, rows, unknown_idf, least).write.parquet(at)
     lines = spark.read.parquet(at)
     lines = lines.withColumn("line_id", F.xxhash64("line"))
     scores = score_lines(lines.select("line_id", "line"), weights, unknown_idf, least)

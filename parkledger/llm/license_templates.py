@@ -1,6 +1,6 @@
 """Texts that tell a licence, by SPDX identifier: short notices and titles, standard headers, and licence texts.
 
-Long licences are told by their titles and by the headers that they ask for."""
+Long licences are told by their titles, by the headers that they ask for and by one paragraph of their own."""
 
 _AS_IS = """
 THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES,
@@ -60,6 +60,22 @@ This is free and unencumbered software released into the public domain. Anyone i
 compile, sell, or distribute this software, either in source code form or as a compiled binary, for any purpose,
 commercial or non-commercial, and by any means.
 """
+_APACHE_GRANT = """
+Grant of Copyright License. Subject to the terms and conditions of this License, each Contributor hereby grants to You a
+perpetual, worldwide, non-exclusive, no-charge, royalty-free, irrevocable copyright license to reproduce, prepare
+Derivative Works of, publicly display, publicly perform, sublicense, and distribute the Work and such Derivative Works
+in Source or Object form.
+"""
+_GPL_2_PREAMBLE = """
+The licenses for most software are designed to take away your freedom to share and change it. By contrast, the GNU
+General Public License is intended to guarantee your freedom to share and change free software--to make sure the software
+is free for all its users.
+"""
+_GPL_3_PREAMBLE = """
+The licenses for most software and other practical works are designed to take away your freedom to share and change the
+works. By contrast, the GNU General Public License is intended to guarantee your freedom to share and change all versions
+of a program--to make sure it remains free software for all its users.
+"""
 
 
 def _gnu(name: str, version: str) -> tuple[str, str]:
@@ -86,17 +102,20 @@ TEMPLATES: dict[str, tuple[str, ...]] = {
         "Copyright. Licensed under the Apache License, Version 2.0",
         "Apache License Version 2.0, January 2004",
         _APACHE,
+        _APACHE_GRANT,
         _APACHE + _APACHE_REST,
     ),
     "MIT": ("Released under the MIT License", "The MIT License (MIT)", "MIT License", _MIT, _MIT + _MIT_REST),
     "GPL-3.0": (
         "This work is licensed under the GNU General Public License, version 3",
         "GNU General Public License Version 3, 29 June 2007",
+        _GPL_3_PREAMBLE,
         *_gnu(_GPL, "3"),
     ),
     "GPL-2.0": (
         "This program is free software under the GNU General Public License, version 2",
         "GNU General Public License Version 2, June 1991",
+        _GPL_2_PREAMBLE,
         *_gnu(_GPL, "2"),
     ),
     "LGPL-3.0": (

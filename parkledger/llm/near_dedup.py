@@ -11,10 +11,11 @@ sets have a Jaccard similarity of at least 0.75; groups are the connected compon
    below the threshold are dropped. The rest are confirmed on their full sets.
 
 In a band's bucket each set is compared with two hubs only, and only with those it meets in several
-bands, so large groups of copies never need all their pairs. Where that leaves a bucket with sets of several components, its sets are looked at again:
-similar sets have so much in common that they must share one of their rarest shingles (a prefix
-filter), and sets of different components that do are compared too. A passage that a third of all
-documents quote fills buckets, but is not among the rarest shingles of documents that differ otherwise.
+bands, so large groups of copies never need all their pairs. Where that leaves a bucket with sets of
+several components, they meet two more hubs, and are then looked up by their shingles: similar sets have
+so much in common that they must share one of their rarest shingles (a prefix filter). A passage that a
+third of all documents quote fills buckets, but is not among the rarest shingles of documents that differ
+otherwise.
 
 Null texts and texts without words have no set and are linked with nothing. Rows with the same set
 are linked whatever their ids; null ids never name a group that has another id. An empty table gives
@@ -203,6 +204,17 @@ def pairs_across(sets: DataFrame, parts: DataFrame) -> DataFrame:
     return found.select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct()
 
 
+def mixed_bands(members: DataFrame, parts: DataFrame) -> DataFrame:
+    """``members`` (band, node) of bands that hold several ``parts``, with their part and two members picked by hash."""
+    placed = members.select("band", "node").join(parts, "node", "left")
+    placed = placed.select("band", "node", F.coalesce("component", "node").alias("part"))
+    picked = F.struct(F.xxhash64("band", "node"), "node", "part")
+    ends = placed.groupBy("band").agg(
+        F.min("part").alias("x"), F.max("part").alias("y"), F.min(picked).alias("low"), F.max(picked).alias("high")
+    )
+    return placed.join(ends.where("x != y").drop("x", "y"), "band")
+
+
 def group_rows(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """Per row of ``docs``: doc_id, text_hash, n_shingles, component_id, kept and ``group`` (null: no words)."""
     folder = run_folder(spark, "near_dedup")
@@ -233,14 +245,20 @@ def group_rows(spark: SparkSession, docs: DataFrame) -> DataFrame:
     links = written(similar_pairs(likely, sets), "hub_links")
     parts = connected_components(spark, links, f"{folder}/hub_parts")
 
-    placed = members.select("band", "node").join(parts, "node", "left")
-    placed = placed.select("band", "node", F.coalesce("component", "node").alias("part"))
-    mixed = placed.groupBy("band").agg(F.min("part").alias("x"), F.max("part").alias("y")).where("x != y")
-    mixed = written(placed.join(mixed, "band", "semi").select("node", "part").distinct(), "mixed")
+    # Bands that still hold several parts: each set meets two more hubs, others in every band.
+    mixed = written(mixed_bands(members, parts), "mixed")
     sets = written(full_sets(docs, nodes.join(mixed, "node", "semi")), "mixed_sets")
-    # Only pairs that were tested on their full sets are left out.
-    across = written(pairs_across(sets, mixed).join(likely, ["a", "b"], "anti"), "across_pairs")
-    links = links.union(written(similar_pairs(across, sets), "across_links"))
+    hub = F.explode(F.array("low", "high")).alias("hub")
+    met = mixed.select("node", "part", hub).where(F.col("part") != F.col("hub.part"))
+    met = met.select(F.least("node", "hub.node").alias("a"), F.greatest("node", "hub.node").alias("b")).distinct()
+    more = written(likely_pairs(nodes, met), "more_likely")
+    links = links.union(written(similar_pairs(more, sets), "more_links"))
+    parts = connected_components(spark, links, f"{folder}/more_parts")
+
+    # What is left is looked up by rare shingles. Only pairs that were tested on their full sets are left out.
+    mixed = written(mixed_bands(mixed, parts).select("node", "part").distinct(), "left")
+    across = pairs_across(sets.join(mixed, "node", "semi"), mixed).join(likely.union(more), ["a", "b"], "anti")
+    links = links.union(written(similar_pairs(written(across, "across_pairs"), sets), "across_links"))
     parts = connected_components(spark, links, f"{folder}/parts")
 
     grouped = nodes.select("node", "digest", "least_id").join(parts, "node", "left")

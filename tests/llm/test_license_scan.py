@@ -1,7 +1,13 @@
 """Licences of made-up source files."""
 
+import collections
+import math
+import random
+import re
 import textwrap
 
+import pytest
+
 from parkledger.llm import license_scan
 from parkledger.llm.license_templates import TEMPLATES
 
@@ -36,3 +42,41 @@ def test_short_title_reaches_the_least_cosine(spark):
     files = spark.createDataFrame([(1, "LICENSE", "MIT License")], "doc_id long, path string, text string")
     found = license_scan.scan_licenses(spark, files, {name: TEMPLATES[name][:1] for name in names})
     assert [r["license"] for r in found.collect()] == ["MIT"]
+
+
+def _vector(text, idf, unknown):
+    words = [w for w in re.split(r"[^\w.]+|_+|\.(?!\d)", text.lower()) if w]
+    return {w: n * idf.get(w, unknown) for w, n in collections.Counter(words).items()}
+
+
+def _cosine(a, b):
+    length = math.sqrt(sum(x * x for x in a.values()) * sum(x * x for x in b.values()))
+    return sum(x * b.get(w, 0) for w, x in a.items()) / length
+
+
+def test_single_lines_against_plain_cosines(spark):
+    notices = {"A": ("Released under the Alpha License",), "B": ("The beta beta licence 2.0 of 2004", "Beta terms"), "C": ("Mit Lizenz",)}
+    texts = [t for own in notices.values() for t in own]
+    vectors = [_vector(t, {}, 1) for t in texts]
+    df = collections.Counter(w for v in vectors for w in v)
+    idf = {w: math.log((1 + len(texts)) / (1 + n)) + 1 for w, n in df.items()}
+    unknown = math.log(1 + len(texts)) + 1
+    pick = random.Random(8)
+    words = [*df, "other", "words", "beta", "beta", "the", "the"]
+    lines = [" ".join(pick.choices(words, k=pick.randint(1, 9))) for _ in range(300)] + ["mit", "the " * 500, "", None]
+    expected = {}
+    for i, line in enumerate(lines):
+        own = _vector(line or "", idf, unknown)
+        best = max((_cosine(own, _vector(t, idf, unknown)), name) for name, ts in notices.items() for t in ts) if own else (0, "")
+        expected[i] = pytest.approx(best[0], abs=1e-5) if best[0] >= license_scan.MIN_COSINE else None
+    files = spark.createDataFrame([(i, f"{i}.txt", t) for i, t in enumerate(lines)], "doc_id long, path string, text string")
+    found = license_scan.scan_licenses(spark, files, notices).collect()
+    assert {r["doc_id"]: r["cosine"] for r in found} == expected
+
+
+def test_null_paths_repeated_rows_and_no_files(spark):
+    schema = "doc_id long, path string, text string, license string"
+    rows = [(1, None, "MIT License", "x"), (1, None, "MIT License", "x"), (2, None, "nothing", "x"), (3, "a/LICENSE", None, "x")]
+    found = license_scan.scan_licenses(spark, spark.createDataFrame(rows, schema)).collect()
+    assert sorted((r["doc_id"], r["license"] or "") for r in found) == [(1, "MIT"), (1, "MIT"), (2, ""), (3, "")]
+    assert license_scan.scan_licenses(spark, spark.createDataFrame([], schema)).count() == 0

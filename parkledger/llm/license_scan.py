@@ -31,6 +31,12 @@ MIN_COSINE = 0.6
 #: Templates of up to so many different words are short: lines are compared with them.
 SHORT = 16
 IDF_CLASSES = 4
+#: Words that most English text has.
+COMMON_WORDS = frozenset(
+    "a all an and any are as at be been but by can for from had has have he her his if in is it its may more no not of on "
+    "one or other our out so such than that the their them then there these they this to under up use was we were what "
+    "when which who will with would you your".split()
+)
 _LICENSE_FILE = r"(?i)(^|/)(licen[cs]e|copying|unlicense)([.-][^/]*)?$"
 _MARK = r"[ \t]*(?:#|//|\*|;|--|%|\.\.)"
 _LAST_COMMENT_LINE = rf"(?m)^({_MARK}[^\n]*\n)(?!{_MARK})"
@@ -54,15 +60,15 @@ def template_weights(templates: DataFrame) -> DataFrame:
 def strong_words(weights: list[Row], least: float) -> tuple[list[str], int]:
     """Words, and of how many of them a part needs to reach the cosine ``least`` with any template.
 
-    The others together weigh too little. Short words are left out first, as most text has them."""
+    The others together weigh too little: common words, and short ones if all templates are short."""
     by_license = defaultdict(list)
-    for row in sorted(weights, key=lambda r: (len(r["word"]), r["weight"], r["word"])):
+    for row in sorted(weights, key=lambda r: (r["word"] not in COMMON_WORDS, len(r["word"]), r["weight"], r["word"])):
         by_license[row["license"]].append((row["word"], row["weight"] ** 2))
     long = all(len(words) > SHORT for words in by_license.values())
     strong, weak = set(), defaultdict(float)
     for name, words in by_license.items():
         for word, square in words:
-            if weak[name] + square >= least**2 * (0.5 if long else 1):
+            if weak[name] + square >= least**2 or long and word not in COMMON_WORDS:
                 strong.add(word)
             else:
                 weak[name] += square
@@ -145,7 +151,8 @@ def parts(files: DataFrame, weights: list[Row], unknown_idf: float, least: float
         near = F.array_distinct(F.array(*(F.concat_ws(" ", *(f"at.{c}" for c in names)) for names in groups)))
         joined = F.concat_ws(" ", "at.before", "at.line", "at.after")
         sentences = F.array_union(F.split("at.line", r"\.\s+"), F.split(joined, r"\.\s+"))
-        found.append(lines.select(*keys, F.explode(F.array_union(near, sentences)).alias("line")))
+        lines = lines.select(*keys, F.explode(F.array_union(near, sentences)).alias("line"))
+        found.append(lines.where(_enough(F.col("line"), short, least)))
     if long:
         split = F.split(F.regexp_replace("text", _LAST_COMMENT_LINE, "$1\n"), r"\n\s*\n")
         blocks = F.when(F.col("path").rlike(_LICENSE_FILE), F.array_union(F.array("text"), split)).otherwise(split)

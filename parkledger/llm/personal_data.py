@@ -49,21 +49,23 @@ DIGIT_WORDS = {
     )
     for digit, word in enumerate(words.split())
 }
-_AT = r"(?:\s*[(\[{<]\s*(?:at|@)\s*[)\]}>]\s*|\s+at\s+)"
-_DOT = r"(?:\s*[(\[{<]\s*(?:dot|\.)\s*[)\]}>]\s*|\s+dot\s+)"
+# White space is taken whole and from its first character only, so long runs of it cost no more than other text.
+_AT = r"(?:(?<!\s)\s*+[(\[{<]\s*+(?:at|@)\s*+[)\]}>]\s*+|(?<!\s)\s++at\s++)"
+_DOT = r"(?:(?<!\s)\s*+[(\[{<]\s*+(?:dot|\.)\s*+[)\]}>]\s*+|(?<!\s)\s++dot\s++)"
 _SPELLED = r"(?<![^\W\d_])(?:" + "|".join(sorted(DIGIT_WORDS, key=len, reverse=True)) + r")(?![^\W\d_])"
 _NUMBER = re.compile(rf"[0-9]++|{_SPELLED}", re.IGNORECASE)
 #: Numbers in a row, in digits or spelled.
 _NUMBERS = re.compile(
-    rf"(?:\b(?P<plus>plus )(?={_SPELLED}))?(?:[0-9]++|{_SPELLED})(?:(?:{_DOT}|[ ,.-]{{0,2}})(?:[0-9]++|{_SPELLED}))+", re.IGNORECASE
+    rf"(?:\b(?P<plus>plus )(?={_SPELLED}))?(?:(?<![0-9])[0-9]++|{_SPELLED})(?:(?:{_DOT}|[ ,.-]{{0,2}})(?:[0-9]++|{_SPELLED}))+", re.IGNORECASE
 )
 _BRACKET = re.compile(r"[(\[{<]")
 _DOTTED = re.compile(r"(?<![0-9.])[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?!\.?[0-9])")
-_NAME = r"[A-Za-z0-9_%+-]+"
-_SIGNS = re.compile(
-    rf"{_NAME}(?:(?:\.|{_DOT}){_NAME})*(?:{_AT}|@)[A-Za-z0-9-]+(?:(?:\.|{_DOT})[A-Za-z0-9-]+)+", re.IGNORECASE
-)
-_ONE_SIGN = re.compile(rf"(?P<at>{_AT})|(?P<dot>{_DOT})", re.IGNORECASE)
+_SIGN = re.compile(rf"@|{_AT}", re.IGNORECASE)
+_HOST = re.compile(rf"[A-Za-z0-9-]++(?:(?:\.|{_DOT})[A-Za-z0-9-]++)+", re.IGNORECASE)
+_HIDDEN_DOT = re.compile(_DOT, re.IGNORECASE)
+#: A disguised dot of a name, which ends where the rest of the name begins.
+_DOT_BEFORE = re.compile(rf"(?<=[A-Za-z0-9_%+-]){_DOT}\Z", re.IGNORECASE)
+_DOT_CHARS = 16
 #: Every disguised address has one of these: a sign in brackets, "dot", or "at" before a dotted domain.
 _HINT = re.compile(r"[(\[{<]\s*(?:at|@|dot|\.)\s*[)\]}>]|\sdot\s|\sat\s+[a-z0-9-]+\.[a-z0-9-]", re.IGNORECASE)
 
@@ -90,7 +92,8 @@ def find(text: str) -> list[tuple[str, int, int]]:
     """Plain identifiers as (kind, start, end), by kind and place."""
     found = [("email", *span) for span in _emails(text)]
     for m in _IP.finditer(text):
-        if all(len(part.lstrip("0")) <= 3 and int(part) <= 255 for part in m[0].split(".")):
+        parts = [part.lstrip("0") for part in m[0].split(".")]
+        if all(len(part) <= 3 and int(part or 0) <= 255 for part in parts):
             found.append(("ip", *m.span()))
     for m in _CARD.finditer(text):
         if m.end() - m.start() >= 14 and 14 <= len(digits := _NOT_DIGIT.sub("", m[0])) <= 19 and _luhn(digits):
@@ -183,13 +186,32 @@ def _digits(text: Rewritten) -> list[tuple[int, int, str]]:
 
 
 def _signs(text: Rewritten) -> list[tuple[int, int, str]]:
-    if not _HINT.search(text.text):
+    """Disguised signs of e-mail addresses, found from each "at" outwards.
+
+    A plain word before a plain " at " and a plain domain is no address: "look at example.com"."""
+    edits, text, done = [], text.text, 0
+    if not _HINT.search(text):
         return []
-    return [
-        (sign.start(), sign.end(), "@" if sign["at"] else ".")
-        for address in _SIGNS.finditer(text.text)
-        for sign in _ONE_SIGN.finditer(text.text, *address.span())
-    ]
+    for sign in _SIGN.finditer(text):
+        host = _HOST.match(text, sign.end()) if sign.start() > done else None
+        if not host or text[sign.start() - 1] not in _LOCAL:
+            continue
+        begin, dots = sign.start(), []
+        while begin > done:
+            if text[begin - 1] in _LOCAL:
+                begin -= 1
+            elif dot := _DOT_BEFORE.search(text, max(done, begin - _DOT_CHARS), begin):
+                dots.append((*dot.span(), "."))
+                begin = dot.start()
+            else:
+                break
+        after = [(*dot.span(), ".") for dot in _HIDDEN_DOT.finditer(text, *host.span())]
+        bare = sign[0].strip().isalpha() and not dots and not after
+        if bare and text[begin : sign.start()].isalpha():
+            continue
+        edits += [*reversed(dots), *([(*sign.span(), "@")] if sign[0] != "@" else []), *after]
+        done = host.end()
+    return edits
 
 
 def find_disguised(text: str) -> list[tuple[str, int, int]]:

@@ -3,6 +3,8 @@
 import gzip
 import os
 import random
+import re
+import time
 import zlib
 
 import numpy as np
@@ -123,3 +125,55 @@ def test_common_prefixes_of_neighbours(alphabet):
     assert found[order[0]] == 0
     for a, b in zip(order, order[1:]):
         assert found[b] == len(os.path.commonprefix([text[a:].tobytes(), text[b:].tobytes()]))
+
+
+def test_a_word_at_a_domain_is_no_address():
+    assert not personal_data.find_disguised("look at python.org (now)")
+
+
+BASE = {
+    "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
+    "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
+    "card": r"[0-9]([\x20-]?[0-9])+",
+    "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
+}
+
+
+def _valid(kind, text):
+    digits = [int(c) for c in text if c.isdigit()]
+    doubled = [d if i % 2 == 0 else sum(divmod(2 * d, 10)) for i, d in enumerate(reversed(digits))]
+    return {
+        "email": True,
+        "ip": all(int(part) <= 255 for part in text.split(".")) if kind == "ip" else False,
+        "card": 14 <= len(digits) <= 19 and sum(doubled) % 10 == 0,
+        "phone": 10 <= len(digits) <= 15,
+    }[kind]
+
+
+def test_plain_identifiers_equal_their_expressions():
+    pick = random.Random(6)
+    pieces = ["a", "b.c", "@", "@", ".", "-", " ", " ", "(", ")", "+", "+4", "4111 1111 1111 1111", "10", "255", "256", ".1", "0", "7", "%", "é", "x@y.zz"]
+    for _ in range(5000):
+        text = "".join(pick.choices(pieces, k=pick.randint(1, 25)))
+        wanted = [(k, *m.span()) for k, e in BASE.items() for m in re.finditer(e, text) if _valid(k, m[0])]
+        assert personal_data.find(text) == wanted, text
+
+
+@pytest.mark.parametrize(
+    "text",
+    [
+        "0" * 1_000_000 + ".1.1.1",
+        "a dot b " + "x" * 1_000_000,
+        "a (dot) b at " + "x" * 1_000_000,
+        "(at) " + " " * 1_000_000 + "x",
+        "1 " * 500_000 + "one",
+        "x" * 1_000_000 + " at example dot com",
+        "one " + "5" * 1_000_000,
+        "a.b dot " * 100_000 + "c at d.e",
+    ],
+    ids=range(8),
+)
+def test_long_texts_take_seconds(text):
+    began = time.process_time()
+    personal_data.find(text), personal_data.find_disguised(text)
+    assert time.process_time() - began < 20

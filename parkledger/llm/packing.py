@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from parkledger.llm.text_arrays import SLICE_BYTES
 from parkledger.llm.tokens import encoder
@@ -29,7 +30,7 @@ from parkledger.plans.storage import run_folder
 
 SEQUENCE_TOKENS = 1024
 END_TOKEN = 2
-VOCABULARY_FILE = "byte_bpe_50k.tiktoken"
+VOCABULARY_FILES = ("byte_bpe_50k.tiktoken", "byte_bpe_50k.json")
 
 
 def plan_slots(counts: dict[int, int], room: int) -> list[tuple[int, int, int, int, int]]:
@@ -64,16 +65,16 @@ def cut(size: int, room: int) -> list[tuple[int, int]]:
     return [(0, first)] + [(start, room) for start in range(first, size, room)]
 
 
-def document_pieces(docs: DataFrame, ranks: bytes, room: int, with_ids: bool) -> DataFrame:
+def document_pieces(docs: DataFrame, vocabulary: tuple[bytes, str], room: int, with_ids: bool) -> DataFrame:
     """The pieces of all documents; ``part`` and ``nth`` number those of one length within a task."""
     rows = docs.select("doc_id", "text")
-    kind = rows.schema["doc_id"].dataType.simpleString()
+    kind, id_type = rows.schema["doc_id"].dataType.simpleString(), to_arrow_type(rows.schema["doc_id"].dataType)
     end = np.array([END_TOKEN], "<u4").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, part, seen = encoder(ranks).encode, TaskContext.get().partitionId(), [0] * (room + 1)
+        encode, part, seen = encoder(*vocabulary).encode, TaskContext.get().partitionId(), [0] * (room + 1)
         names = ["doc_id", "piece", "start", "length", "ids_crc32", "part", "nth"] + ["ids"] * with_ids
-        kinds = [batch_type(kind)] + [pa.int32()] + [pa.int64()] * 5 + [pa.list_(pa.int32())] * with_ids
+        kinds = [id_type] + [pa.int32()] + [pa.int64()] * 5 + [pa.list_(pa.int32())] * with_ids
         out, held = [], 0
         for batch in batches:
             for doc_id, text in zip(batch.column(0), batch.column(1)):
@@ -90,9 +91,6 @@ def document_pieces(docs: DataFrame, ranks: bytes, room: int, with_ids: bool) ->
         if out:
             yield pa.RecordBatch.from_arrays(list(map(pa.array, zip(*out), kinds)), names)
 
-    def batch_type(name: str) -> pa.DataType:
-        return {"bigint": pa.int64(), "int": pa.int32(), "string": pa.string()}[name]
-
     columns = "piece int, start long, length long, ids_crc32 long, part long, nth long"
     return rows.mapInArrow(run, f"doc_id {kind}, {columns}" + ", ids array<int>" * with_ids)
 
@@ -109,9 +107,10 @@ def pack_documents(
     The pieces are written to the shared folder first: their ranks count on each task's pieces staying
     as they are when an executor is lost."""
     folder = vocabulary_folder or os.environ["TOKENIZER_DIR"]
-    ranks = Path(folder, VOCABULARY_FILE).read_bytes()
+    ranks, tokenizer = (Path(folder, name) for name in VOCABULARY_FILES)
+    vocabulary = ranks.read_bytes(), tokenizer.read_text(encoding="utf-8")
     at = run_folder(spark, "packing")
-    document_pieces(docs, ranks, room, with_ids).write.parquet(at)
+    document_pieces(docs, vocabulary, room, with_ids).write.parquet(at)
     pieces = spark.read.parquet(at)
 
     by_part = pieces.groupBy("length", "part").agg(F.count("*").alias("many"))

@@ -1,8 +1,9 @@
 """Deleting repeated runs of lines across documents.
 
 A run of lines with at least 50 words in all that occurs earlier in the corpus is deleted; its first
-copy, in the document with the smallest id, stays. Lines are compared whole. Blank lines don't count,
-and go with the run around them.
+copy, in the document with the smallest id, stays. Of copies that overlap it in the same document, only
+what lies outside it goes. Lines are compared whole. Blank lines don't count, and go with the run around
+them.
 
 Lines become ids, and prefix doubling names every run of 1, 2, 4, ... lines by the names of its two
 halves. Suffixes that begin with equal names are an interval of the suffix array with that common
@@ -111,10 +112,13 @@ def repeated_runs(docs: DataFrame, min_words: int = MIN_RUN_WORDS) -> DataFrame:
     spark, at = docs.sparkSession, run_folder(docs.sparkSession, "line_dedup")
     runs.write.parquet(at)
     runs = spark.read.parquet(at)
-    place = F.struct("doc_id", "text_hash", "first")
+    place = F.struct("doc_id", "text_hash", "first", "last")
     earliest = runs.groupBy("name").agg(F.min(place).alias("earliest"), F.max(place).alias("latest"))
     again = runs.join(earliest.where("earliest != latest"), "name").where(place != F.col("earliest"))
-    return again.select("doc_id", "text_hash", "first", "last")
+    # Where a copy begins inside the first one, only what is outside goes.
+    here = F.col("doc_id").eqNullSafe(F.col("earliest.doc_id")) & (F.col("text_hash") == F.col("earliest.text_hash"))
+    first = F.when(here, F.greatest("first", F.col("earliest.last") + 1)).otherwise(F.col("first")).alias("first")
+    return again.select("doc_id", "text_hash", first, "last").where("first <= last")
 
 
 def _cut_lines(docs: DataFrame, min_words: int) -> DataFrame:

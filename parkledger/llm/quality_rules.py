@@ -1,9 +1,9 @@
 """Quality rules for documents, run as a short-circuit cascade.
 
-Every rule says for each text whether it is rejected. On a bounded random sample the rules are timed
-and their rejections counted; they then run in the order of rejections per second, and a text that one
-rule rejects is not shown to the later ones. The order changes the cost only: a text is kept exactly
-if no rule rejects it.
+Every rule says for each text whether it is rejected. On a sample, the first texts that a task reads, the
+rules are timed and their rejections counted; they then run in the order of rejections per second, and a
+text that one rule rejects is not shown to the later ones. Each task finds its own order, so no text moves
+and nothing is read twice. The order changes the cost only: a text is kept exactly if no rule rejects it.
 
 Null and empty texts have no words, so the word count rule rejects them. Repeated rows are judged
 alike, each on its own. An empty table gives an empty result. Other columns pass through unread.
@@ -20,9 +20,8 @@ from pyspark.sql import DataFrame
 
 from parkledger.llm.text_arrays import Texts, mix, slices
 
-#: At most so many rows are looked at to order the rules.
-SAMPLE_ROWS = 1000
-SAMPLE_SHARE = 0.1
+#: Each task looks at so many texts to order the rules.
+SAMPLE_ROWS = 100
 
 MIN_WORDS = 10
 MAX_REPEATED_WORDS_PERCENT = 20
@@ -129,37 +128,25 @@ def cascade(measures: Measures, order: Sequence[str]) -> np.ndarray:
     return kept
 
 
-def rule_order(docs: DataFrame, rows: int = SAMPLE_ROWS) -> list[str]:
-    """The rules by rejections per second on a random sample of at most ``rows`` texts."""
-
-    def try_rules(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for _, _, texts in slices(batch.column(0)):
-                for name, rule in RULES.items():
-                    began = time.perf_counter()
-                    rejected = int(rule(Measures(Texts(texts.data, texts.offsets))).sum())
-                    spent = time.perf_counter() - began
-                    yield pa.RecordBatch.from_pydict({"rule": [name], "rejected": [rejected], "seconds": [spent]})
-
-    sample = docs.select("text").sample(SAMPLE_SHARE, seed=1).limit(rows)
-    tried = sample.mapInArrow(try_rules, "rule string, rejected long, seconds double")
-    found = {r["rule"]: r for r in tried.groupBy("rule").sum("rejected", "seconds").collect()}
-
-    def worth(name: str) -> float:
-        if name not in found:
-            return 0.0
-        return (found[name]["sum(rejected)"] + 0.5) / max(found[name]["sum(seconds)"], 1e-9)
-
-    return sorted(RULES, key=worth, reverse=True)
+def rule_order(texts: Texts, rows: int = SAMPLE_ROWS) -> list[str]:
+    """The rules by rejections per second on the first of some ``texts``."""
+    sample, worth = texts.take(np.arange(min(rows, len(texts)))), {}
+    for name, rule in RULES.items():
+        began = time.perf_counter()
+        rejected = rule(Measures(Texts(sample.data, sample.offsets))).sum()
+        worth[name] = (rejected + 0.5) / max(time.perf_counter() - began, 1e-9)
+    return sorted(RULES, key=worth.get, reverse=True)
 
 
 def passing_documents(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` (any columns, ``text`` among them) that pass every rule."""
-    order, at = rule_order(docs), docs.columns.index("text")
+    at = docs.columns.index("text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        order = None
         for batch in batches:
             for begin, end, texts in slices(batch.column(at)):
+                order = order or rule_order(texts)
                 kept = cascade(Measures(texts), order)
                 yield batch.slice(begin, end - begin).filter(pa.array(kept))
 
@@ -169,13 +156,14 @@ def passing_documents(docs: DataFrame) -> DataFrame:
 def quality_report(docs: DataFrame) -> DataFrame:
     """Per row of ``docs``: ``doc_id``, the reported measures, ``base_failed`` (too few words, or too many
     repeated ones) and ``kept`` (no rule rejects the text)."""
-    order = rule_order(docs)
     rows = docs.select("doc_id", "text")
     kind = rows.schema["doc_id"].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        order = None
         for batch in batches:
             for begin, end, texts in slices(batch.column(1)):
+                order = order or rule_order(texts)
                 measures = Measures(texts)
                 out = {"doc_id": batch.column(0).slice(begin, end - begin)}
                 out |= {name: pa.array(measures[name].astype(np.int64)) for name in REPORTED}

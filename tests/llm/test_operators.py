@@ -5,6 +5,7 @@ import hashlib
 import os
 import random
 import re
+import time
 import zlib
 
 import numpy as np
@@ -116,7 +117,7 @@ def test_repeated_lines(spark, rows):
         # Texts of one id have no order that matters here: only which document keeps its copy.
         first = min(found, key=lambda p: (p[0][:2], p[1]))
         for key, a, b in found - {first}:
-            gone[key].update(range(a, b + 1))
+            gone[key].update(n for n in range(a, b + 1) if key != first[0] or n > first[2])
     expected = []
     for i, text in rows:
         lines, removed = (text or "").split("\n"), gone[(i is not None, i or 0, text)]
@@ -126,6 +127,14 @@ def test_repeated_lines(spark, rows):
     assert line_dedup.without_repeated_lines(frame(spark, rows)).columns == frame(spark, rows).columns
 
 
+def test_first_of_overlapping_copies_stays(spark):
+    line = "one two three four five six seven eight nine ten"
+    lines = [f"{n} {line}" for n in "ab"]
+    texts = [(1, "\n".join([line] * 8)), (2, "\n".join(lines * 5)), (3, "\n".join([line] * 5))]
+    left = {r["doc_id"]: r["text"] for r in line_dedup.without_repeated_lines(frame(spark, texts)).collect()}
+    assert left == {1: "\n".join([line] * 5), 2: "\n".join((lines * 5)[:5]), 3: ""}
+
+
 def test_contamination(spark, rows):
     word = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
     shared = next(t for _, t in rows if t and len(t) > 400)
@@ -197,3 +206,20 @@ def test_empty_tables(spark):
         substring_dedup.substring_report(spark, docs), packing.pack_documents(spark, docs),
     ):
         assert found.count() == 0
+
+
+def test_rules_that_reject_more_for_their_time_come_first(monkeypatch):
+    def slow(measures):
+        time.sleep(0.01)
+        return np.ones(len(measures.texts), bool)
+
+    rules = {"slow": slow, "never": lambda m: np.zeros(len(m.texts), bool), "all": lambda m: np.ones(len(m.texts), bool)}
+    monkeypatch.setattr(quality_rules, "RULES", rules)
+    texts = quality_rules.Texts(np.full(4000, 97, np.uint8), np.arange(4001))
+    assert quality_rules.rule_order(texts)[0] == "all"
+
+
+def test_quality_rules_move_no_texts(spark, rows):
+    for table in (quality_rules.quality_report(frame(spark, rows)), quality_rules.passing_documents(frame(spark, rows))):
+        plan = table._jdf.queryExecution().executedPlan().toString()
+        assert "SinglePartition" not in plan

@@ -70,6 +70,22 @@ LABELLED_BLOCKS = """
 5   0.0   3  1.0   0  0.0    0  0
 3   0.0   4  0.0   2  1.0    0  0
 7   0.3   90 0.2   0  0.0    0  0
+1   1.0   0  0.0   2  0.0    0  0
+1   1.0   0  0.0   60 0.0    0  0
+1   1.0   0  0.0   1  1.0    0  0
+2   1.0   1  1.0   3  0.0    0  0
+5   1.0   0  0.0   8  0.0    0  0
+14  1.0   0  0.0   2  0.0    0  0
+14  1.0   0  0.0   90 0.0    0  0
+70  0.9   0  0.0   5  0.0    0  0
+70  1.0   3  0.0   50 0.0    0  0
+2   1.0   60 0.0   0  0.0    0  0
+2   1.0   60 0.0   1  1.0    0  0
+2   0.0   1  1.0   60 0.0    0  1
+4   0.0   2  1.0   80 0.0    0  1
+3   0.0   14 1.0   60 0.0    0  1
+7   0.0   1  1.0   25 0.1    0  1
+60  0.0   1  1.0   40 0.0    0  1
 """
 
 _NOT_SHOWN = {"head", "title", "noscript", "template", "svg", "select", "button", "textarea", "iframe", "object"}
@@ -93,6 +109,7 @@ _REPLIES = re.compile(r"(?:^|\s)(?:(?:post|article|entry|user)[_-])?(?:comments?
 
 #: A comment as browsers read it: one that is never closed takes the rest of the page.
 _COMMENT = re.compile(r"<!--(?:-?>|.*?(?:--!?>|\Z))", re.DOTALL)
+_TAG = re.compile(r"<[A-Za-z/!?]")
 
 
 @dataclass
@@ -215,7 +232,10 @@ class _Blocks(HTMLParser):
 def blocks(html: str) -> list[Block]:
     """The blocks of a page that have text."""
     parser = _Blocks()
-    parser.feed(html)
+    # A tag that is never closed takes the rest of the page, as in browsers.
+    last = html.rfind(">") + 1
+    unclosed = _TAG.search(html, last)
+    parser.feed(html[: unclosed.start()] if unclosed else html)
     parser.close()
     parser.judge()
     return [block for block in parser.found if block.text]

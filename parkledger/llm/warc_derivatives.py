@@ -23,8 +23,10 @@ from pyspark.sql import DataFrame
 from parkledger.llm.html_text import blocks
 
 _CHARSET = re.compile(r"charset=[\"']?([\w.:-]+)", re.IGNORECASE)
-_LINK = re.compile(r"<a\s[^>]*?href\s*=\s*[\"']?([^\"'\s>]+)", re.IGNORECASE)
+_LINK = re.compile(r"<a\s[^<>]*?href\s*=\s*[\"']?([^\"'\s>]+)", re.IGNORECASE)
 _CHUNK = re.compile(rb"([0-9A-Fa-f]+)[ \t]*(?:;[^\r\n]*)?\r?\n")
+#: Some servers end their headers with bare line feeds.
+_HEAD_END = re.compile(rb"\r?\n\r?\n|\Z")
 _BREAKS = re.compile(r"[\r\n]+")
 COLUMNS = ("record_id", "record_type", "refers_to", "target_uri", "date", "block_digest", "source_digest", "record")
 
@@ -36,8 +38,9 @@ def digest(data: bytes) -> str:
 
 def split_response(http: bytes) -> tuple[str, list[tuple[str, str]], bytes]:
     """Status line, headers and body of an HTTP response message."""
-    head, _, body = http.partition(b"\r\n\r\n")
-    status, *lines = head.decode("latin-1").split("\r\n")
+    end = _HEAD_END.search(http)
+    head, body = http[: end.start()], http[end.end() :]
+    status, *lines = re.split("\r?\n", head.decode("latin-1"))
     pairs = (line.partition(":") for line in lines if ":" in line)
     return status, [(name.strip(), value.strip()) for name, _, value in pairs], body
 

@@ -177,3 +177,28 @@ def test_long_texts_take_seconds(text):
     began = time.process_time()
     personal_data.find(text), personal_data.find_disguised(text)
     assert time.process_time() - began < 20
+
+
+PARAGRAPH = "<p>" + "word " * 60 + "</p>"
+
+
+@pytest.mark.parametrize(
+    "menu", ["<ul><li><a>Home</a></li></ul>", "<div><a>" + "link " * 14 + "</a></div>", "<ul><li><a>Home</a></li><li><a>News</a></li></ul>"]
+)
+def test_link_density_decides_outside_known_containers(menu):
+    text = html_text.main_text(f"{menu}<h1>Short title</h1>{PARAGRAPH}<div><a>About us</a></div>", html_text.default_tree())
+    assert text == "Short title " + "word " * 59 + "word"
+    table = [[6, density, 0, 0, 60, 0, 0] for density in (0, 1)]
+    assert [html_text.share(html_text.default_tree(), row) > 0.5 for row in table] == [True, False]
+
+
+@pytest.mark.parametrize("more", ["<a " * 100_000, "<a " * 100_000 + ">", '<a b="' * 50_000 + ">", "<!--" * 100_000])
+def test_pages_with_unclosed_tags_take_seconds(more):
+    began = time.process_time()
+    assert html_text.main_text(PARAGRAPH + more, html_text.default_tree()).startswith("word word")
+    assert time.process_time() - began < 10
+
+
+def test_headers_may_end_with_bare_line_feeds():
+    found = warc_derivatives.split_response(b"HTTP/1.1 200 OK\nContent-Type: text/html\n\n<p>\r\n\r\nHi</p>")
+    assert found == ("HTTP/1.1 200 OK", [("Content-Type", "text/html")], b"<p>\r\n\r\nHi</p>")

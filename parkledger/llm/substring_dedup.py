@@ -6,7 +6,7 @@ Texts are UTF-8 bytes; matches never cross documents, and all strings are judged
 Equal 50-byte strings have the same anchor: the place, within them, of the 16 bytes with the least hash.
 So strings only need comparing around equal anchors:
 
-1. Documents are written once as blocks of some megabytes, which all later steps read.
+1. Documents are written once as blocks of some megabytes with their anchors, which all later steps read.
 2. Blocks send the hashes of their anchors, each once, to buckets by hash; a bucket tells each block
    which of its anchors other blocks have too.
 3. For those, blocks send the bytes around the anchor (84 at most), each distinct context once with its
@@ -51,7 +51,7 @@ _INVERSE = pow(int(powers(2)[1]), -1, 2**64)
 class Anchors:
     """The anchors of a block of documents: their places, hashes and contexts."""
 
-    def __init__(self, data: np.ndarray, offsets: np.ndarray, ids: np.ndarray):
+    def __init__(self, data: np.ndarray, offsets: np.ndarray, ids: np.ndarray, at: np.ndarray | None = None):
         self.data, self.offsets, self.ids = data, offsets, ids
         n = len(data)
         self.sums = np.zeros(n + 1, np.uint64)
@@ -59,7 +59,7 @@ class Anchors:
         inverse = np.full(n + 1, _INVERSE, np.uint64)
         inverse[0] = 1
         self.inverse = np.cumprod(inverse, dtype=np.uint64)
-        self.at = self._places()
+        self.at = self._places() if at is None else at
         self.owner = np.searchsorted(offsets, self.at, "right") - 1
         # The least hashes are small numbers; mixed again, they spread evenly over the buckets.
         self.hashes = mix(self.hash_of(self.at, self.at + GRAM_BYTES) + np.uint64(1))
@@ -104,13 +104,16 @@ class Anchors:
         self.begin = np.maximum(self.offsets[self.owner], self.at - _REACH)
         self.end = np.minimum(self.offsets[self.owner + 1], self.at + MATCH_BYTES)
         keys = self.hash_of(self.begin, self.end) ^ (self.at - self.begin).astype(np.uint64)
-        order = np.lexsort((self.ids[self.owner], keys, self.hashes))  # smallest id first
-        fresh = np.append(True, (keys[order][1:] != keys[order][:-1]) | (self.hashes[order][1:] != self.hashes[order][:-1]))
-        fresh = fresh[: len(order)]
+        # The first half of a hash tells the bucket, so contexts are put in order of buckets.
+        half = np.uint64(32)
+        keys = (self.hashes >> half << half) | (mix(keys ^ self.hashes) >> half)
+        order = np.argsort(keys)
+        fresh = np.append(True, keys[order][1:] != keys[order][:-1])[: len(order)]
         self.first = order[fresh]
         self.context = np.empty(len(order), np.int64)
         self.context[order] = np.cumsum(fresh) - 1
-        self.least_id = self.ids[self.owner[self.first]]
+        begins = np.flatnonzero(fresh)
+        self.least_id = np.minimum.reduceat(self.ids[self.owner[order]], begins) if len(begins) else np.zeros(0, np.int64)
 
     def removed(self, answers: np.ndarray) -> np.ndarray:
         """Flags bytes to remove. A bit of a context's answer stands for the string that begins so far into it, as
@@ -131,10 +134,26 @@ def bucket_bounds(hashes: np.ndarray, buckets: int) -> np.ndarray:
     return np.searchsorted(high, np.arange(buckets + 1, dtype=np.uint64))
 
 
+def gaps_of(places: np.ndarray) -> bytes:
+    """Rising places as one byte for each gap, with a byte of 255 for every 255 that a gap is longer."""
+    gaps = np.diff(places, prepend=0)
+    ends = np.cumsum(gaps // 255 + 1) - 1
+    out = np.full(ends[-1] + 1 if len(ends) else 0, 255, np.uint8)
+    out[ends] = gaps % 255
+    return out.tobytes()
+
+
+def places_of(gaps: bytes) -> np.ndarray:
+    steps = np.frombuffer(gaps, np.uint8)
+    return np.cumsum(steps, dtype=np.int64)[steps < 255]
+
+
 def document_blocks(docs: DataFrame) -> DataFrame:
-    """Documents as rows of a few megabytes: block, size, ids, offsets and the compressed text."""
+    """Documents as rows of a few megabytes: block, size, ids, offsets, the gaps between anchors and the compressed text."""
     rows = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(int(_NO_ID))), F.col("doc_id").isNull(), "text")
 
+    names = ("block", "size", "ids", "no_id", "offsets", "gaps", "text")
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = TaskContext.get().partitionId() << 32
         for batch in batches:
@@ -142,18 +161,18 @@ def document_blocks(docs: DataFrame) -> DataFrame:
                 ids = batch.column(0).slice(begin, end - begin).to_numpy()
                 no_id = batch.column(1).slice(begin, end - begin).to_numpy(zero_copy_only=False)
                 text = pa.compress(texts.data.tobytes(), codec="zstd", asbytes=True)
-                parts = [number, len(texts.data), ids.tobytes(), no_id.tobytes(), texts.offsets.tobytes(), text]
-                yield pa.RecordBatch.from_pydict(dict(zip(("block", "size", "ids", "no_id", "offsets", "text"), map(lambda x: [x], parts))))
+                gaps = gaps_of(Anchors(texts.data, texts.offsets, ids).at)
+                parts = [number, len(texts.data), ids.tobytes(), no_id.tobytes(), texts.offsets.tobytes(), gaps, text]
+                yield pa.RecordBatch.from_pydict({name: [part] for name, part in zip(names, parts)})
                 number += 1
 
-    return rows.mapInArrow(run, "block long, size long, ids binary, no_id binary, offsets binary, text binary")
+    return rows.mapInArrow(run, "block long, size long, ids binary, no_id binary, offsets binary, gaps binary, text binary")
 
 
 def _anchors(row: dict) -> Anchors:
     data = pa.decompress(row["text"], decompressed_size=row["size"], codec="zstd", asbytes=True) if row["size"] else b""
-    return Anchors(
-        np.frombuffer(data, np.uint8), np.frombuffer(row["offsets"], np.int64), np.frombuffer(row["ids"], np.int64)
-    )
+    offsets, ids = (np.frombuffer(row[name], np.int64) for name in ("offsets", "ids"))
+    return Anchors(np.frombuffer(data, np.uint8), offsets, ids, places_of(row["gaps"]))
 
 
 def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
@@ -190,17 +209,18 @@ def resolve_contexts(table: pa.Table) -> pa.Table:
     starts = np.cumsum(sizes) - sizes
 
     # Equal contexts become one, with the smallest id.
-    order = np.lexsort((ids, keys))
+    order = np.argsort(keys)
     fresh = np.append(True, keys[order][1:] != keys[order][:-1])
     first, context = order[fresh], np.empty(len(order), np.int64)
     context[order] = np.cumsum(fresh) - 1
-    least = np.repeat(ids[first][:, None], _REACH + 1, axis=1)
+    smallest = np.minimum.reduceat(ids[order], np.flatnonzero(fresh))
+    least = np.repeat(smallest[:, None], _REACH + 1, axis=1)
 
     # An anchor's only context holds all its strings. The others are sorted, as they may share some.
     _, which, contexts = np.unique(anchors[first], return_inverse=True, return_counts=True)
     mixed = np.flatnonzero(contexts[which] > 1)
     if len(mixed):
-        own_sizes, own_ids = sizes[first[mixed]], ids[first[mixed]]
+        own_sizes, own_ids = sizes[first[mixed]], smallest[mixed]
         own_starts = np.cumsum(own_sizes) - own_sizes
         text = text[np.arange(own_sizes.sum()) + np.repeat(starts[first[mixed]] - own_starts, own_sizes)]
         suffixes = suffix_array(text)
@@ -211,9 +231,9 @@ def resolve_contexts(table: pa.Table) -> pa.Table:
         run = np.cumsum(shared[suffixes] < MATCH_BYTES)
         suffixes, run = suffixes[whole[suffixes]], run[whole[suffixes]]
         begins = np.flatnonzero(np.append(True, run[1:] != run[:-1]))
-        smallest = np.minimum.reduceat(own_ids[owner[suffixes]], begins)
+        in_run = np.minimum.reduceat(own_ids[owner[suffixes]], begins)
         place, far = owner[suffixes], suffixes - own_starts[owner[suffixes]]
-        least[mixed[place], far] = np.repeat(smallest, np.diff(np.append(begins, len(suffixes))))
+        least[mixed[place], far] = np.repeat(in_run, np.diff(np.append(begins, len(suffixes))))
 
     weights = np.uint64(1) << np.arange(_REACH + 1, dtype=np.uint64)
     answers = ((least[context] < ids[:, None]) * weights).sum(axis=1, dtype=np.uint64)

@@ -9,7 +9,7 @@ def _smaller_types(text: np.ndarray) -> np.ndarray:
     """Flags suffixes smaller than the one after them. The text ends with its only smallest symbol."""
     change = np.append(np.flatnonzero(text[1:] != text[:-1]), len(text) - 1)
     rises = np.append(text[change[:-1]] < text[change[:-1] + 1], True)
-    return rises[np.searchsorted(change, np.arange(len(text)))]
+    return np.repeat(rises, np.diff(change, prepend=-1))
 
 
 def _put(array: np.ndarray, places: np.ndarray, suffixes: np.ndarray, text: np.ndarray, step: int) -> None:

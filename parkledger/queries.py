@@ -11,7 +11,7 @@ shared folder (``spark.checkpoint.dir``).
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .operators import calendar_weeks, changes, eligibility, history, merge, revenue, rollups, site_clock
+from .operators import calendar_weeks, changes, eligibility, forecast, history, merge, revenue, rollups, site_clock
 from .operators import site_names, sketches, stays, uncollected, validation, weekly
 from .plans import formats, jobs, reports, sinks
 from .plans.storage import run_folder, shared_root
@@ -164,6 +164,11 @@ def week_over_week_across_years(spark: SparkSession, folder: str) -> DataFrame:
     return calendar_weeks.week_over_week_across_years(_visits(spark, folder))
 
 
+def weekly_revenue_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue per site in the coming four weeks, with a backtest over the last four."""
+    return forecast.weekly_revenue_forecast(_visits(spark, folder))
+
+
 def null_price_completed_by_site(spark: SparkSession, folder: str) -> DataFrame:
     """Completed visits, those without a price and those still parked, per site."""
     return revenue.null_price_completed_by_site(_visits(spark, folder))

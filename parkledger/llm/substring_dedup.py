@@ -38,6 +38,8 @@ from parkledger.plans.storage import run_folder
 MATCH_BYTES = 50
 GRAM_BYTES = 16
 BLOCK_BYTES = 2 << 20
+#: Blocks are written once and shuffled twice, so smaller ones are worth their time.
+COMPRESSION_LEVEL = 9
 #: Text for each bucket, which bounds the memory of a bucket's task.
 BUCKET_BYTES = 4 << 20
 
@@ -160,7 +162,7 @@ def document_blocks(docs: DataFrame) -> DataFrame:
             for begin, end, texts in slices(batch.column(2), BLOCK_BYTES):
                 ids = batch.column(0).slice(begin, end - begin).to_numpy()
                 no_id = batch.column(1).slice(begin, end - begin).to_numpy(zero_copy_only=False)
-                text = pa.compress(texts.data.tobytes(), codec="zstd", asbytes=True)
+                text = pa.Codec("zstd", COMPRESSION_LEVEL).compress(texts.data.tobytes(), asbytes=True)
                 gaps = gaps_of(Anchors(texts.data, texts.offsets, ids).at)
                 parts = [number, len(texts.data), ids.tobytes(), no_id.tobytes(), texts.offsets.tobytes(), gaps, text]
                 yield pa.RecordBatch.from_pydict({name: [part] for name, part in zip(names, parts)})

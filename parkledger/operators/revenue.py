@@ -17,14 +17,17 @@ from .clock_columns import with_entry_clock
 from .eligibility import eligible_visits
 
 
-def revenue_rows(visits: DataFrame, clock: str = "utc", sites: DataFrame | None = None) -> DataFrame:
+def revenue_rows(
+    visits: DataFrame, clock: str = "utc", sites: DataFrame | None = None, also: tuple[str, ...] = ()
+) -> DataFrame:
     """One ``(site_id, week_year, iso_day, cents)`` row per eligible visit.
 
     ``week_year`` and ``iso_day`` are the ISO week and day of the entry on
-    ``clock``; ``cents`` is the price in whole cents, 0 when null.
+    ``clock``; ``cents`` is the price in whole cents, 0 when null. Columns
+    named in ``also`` are kept.
     """
     rows = eligible_visits(visits)
-    keep = ["site_id", "entry_time", "price"] + [
+    keep = ["site_id", "entry_time", "price", *also] + [
         c for c in ("utc_offset_min", "entry_local") if c in visits.columns
     ]
     rows = with_entry_clock(rows.select(*keep), clock=clock, sites=sites)
@@ -33,18 +36,22 @@ def revenue_rows(visits: DataFrame, clock: str = "utc", sites: DataFrame | None
         iso_week(F.col("entry_clock")).alias("week_year"),
         iso_day(F.col("entry_clock")).alias("iso_day"),
         price_cents(F.col("price")).alias("cents"),
+        *also,
     )
 
 
-def compact_revenue(rows: DataFrame, weekend_days: tuple[int, ...] = WEEKEND_DAYS) -> DataFrame:
+def compact_revenue(
+    rows: DataFrame, weekend_days: tuple[int, ...] = WEEKEND_DAYS, also: tuple[str, ...] = ()
+) -> DataFrame:
     """Pre-aggregate revenue rows to one row per site, week and weekend flag.
 
     At most 53 x 2 rows per site whatever the volume, so a map task ships at
     most that many rows per site it saw; reports A-D all derive from it, so a
     job reads its input once. ``weekend`` marks entries on ``weekend_days``.
+    Rows that differ in a column named in ``also`` stay apart.
     """
     weekend = F.col("iso_day").isin(*weekend_days).alias("weekend")
-    return rows.groupBy("site_id", "week_year", weekend).agg(
+    return rows.groupBy("site_id", "week_year", weekend, *also).agg(
         F.sum("cents").alias("cents"), F.count(F.lit(1)).alias("visits")
     )
 

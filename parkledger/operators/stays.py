@@ -69,18 +69,29 @@ def overlapping_vehicle_visits(visits: DataFrame) -> DataFrame:
     """Stays during which the same vehicle was on another stay, with how many, and how many at other sites.
 
     A stay overlaps all that began before it ended, less those that had ended when it began, less itself.
-    ``visits`` holds each transaction_id once.
+    Days are counted apart from each other, then those before each day are added, so a vehicle id that very many
+    stays share is spread over tasks. ``visits`` holds each transaction_id once.
     """
     own = ("transaction_id", "vehicle_id", "site_id", "entry_time", "exit_time")
     moments = _with_moments(_stays(visits).where("vehicle_id IS NOT NULL"), *own)
-
-    def share(*keys: str):
-        """What a moment adds to the overlaps of its stay with those that have the same ``keys``."""
-        in_time = Window.partitionBy(*keys).orderBy("at")
-        begun = F.count(F.when(F.col("change") > 0, 1)).over(in_time.rangeBetween(Window.unboundedPreceding, -1))
-        ended = F.count(F.when(F.col("change") < 0, 1)).over(in_time.rangeBetween(Window.unboundedPreceding, 0))
-        return F.when(F.col("change") < 0, begun).otherwise(-ended)
-
-    moments = moments.select(*own, share("vehicle_id").alias("everywhere"), share("vehicle_id", "site_id").alias("here"))
-    counts = moments.groupBy(*own).agg((F.sum("everywhere") - 1).alias("overlaps"), (F.sum("here") - 1).alias("here"))
+    moments = moments.withColumn("day", F.floor(F.col("at") / F.lit(DAY_MICROS)))
+    begins, ends = F.when(F.col("change") > 0, 1), F.when(F.col("change") < 0, 1)
+
+    def with_share(rows: DataFrame, name: str, *keys: str) -> DataFrame:
+        """Add what each moment adds to the overlaps of its stay with those that have the same ``keys``."""
+        earlier = Window.partitionBy(*keys).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+        days = moments.groupBy(*keys, "day").agg(F.count(begins).alias("begun"), F.count(ends).alias("ended"))
+        days = days.select(
+            *keys, "day", *(F.coalesce(F.sum(c).over(earlier), F.lit(0)).alias(f"{c}_before") for c in ("begun", "ended"))
+        )
+        in_time = Window.partitionBy(*keys, "day").orderBy("at")
+        begun = F.count(begins).over(in_time.rangeBetween(Window.unboundedPreceding, -1))
+        ended = F.count(ends).over(in_time.rangeBetween(Window.unboundedPreceding, 0))
+        rows = rows.withColumn("begun", begun).withColumn("ended", ended).join(days, [*keys, "day"])
+        share = F.when(F.col("change") < 0, F.col("begun_before") + F.col("begun"))
+        share = share.otherwise(-F.col("ended_before") - F.col("ended"))
+        return rows.withColumn(name, share).drop("begun", "ended", "begun_before", "ended_before")
+
+    moments_with_shares = with_share(with_share(moments, "everywhere", "vehicle_id"), "here", "vehicle_id", "site_id")
+    counts = moments_with_shares.groupBy(*own).agg((F.sum("everywhere") - 1).alias("overlaps"), (F.sum("here") - 1).alias("here"))
     return counts.where("overlaps > 0").select(*own, "overlaps", (F.col("overlaps") - F.col("here")).alias("elsewhere"))

@@ -12,6 +12,7 @@ shared folder (``spark.checkpoint.dir``).
 from pyspark.sql import DataFrame, SparkSession
 
 from .operators import calendar_weeks, changes, eligibility, forecast, history, merge, revenue, rollups, site_clock
+from .operators import follow_up, levels, price_checks, retention
 from .operators import site_names, sketches, stays, uncollected, validation, weekly
 from .plans import formats, jobs, reports, sinks
 from .plans.storage import run_folder, shared_root
@@ -36,6 +37,11 @@ def _updates(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "visit_updates")
 
 
+def _written_current_visits(spark: SparkSession, folder: str, job: str) -> DataFrame:
+    """The visits after the change feed, written once for queries that read them several times."""
+    return jobs.merge_job(_visits(spark, folder), _updates(spark, folder), run_folder(spark, job))
+
+
 # Filters, projections and calendar attributes.
 
 
@@ -390,7 +396,27 @@ def daily_peak_occupancy(spark: SparkSession, folder: str) -> DataFrame:
 
 def overlapping_vehicle_visits(spark: SparkSession, folder: str) -> DataFrame:
     """Stays during which the same vehicle was recorded on another stay."""
-    return stays.overlapping_vehicle_visits(merge.visit_upsert_merge(_visits(spark, folder), _updates(spark, folder)))
+    return stays.overlapping_vehicle_visits(_written_current_visits(spark, folder, "overlapping_vehicle_visits"))
+
+
+def foregone_payment_follow_up(spark: SparkSession, folder: str) -> DataFrame:
+    """Payments that could not be collected, each with the vehicle's next paid visit."""
+    return follow_up.foregone_payment_follow_up(_written_current_visits(spark, folder, "foregone_payment_follow_up"))
+
+
+def implausible_prices(spark: SparkSession, folder: str) -> DataFrame:
+    """Paid visits priced far from stays of the same length at the same site."""
+    return price_checks.implausible_prices(_written_current_visits(spark, folder, "implausible_prices"))
+
+
+def account_retention_by_cohort(spark: SparkSession, folder: str) -> DataFrame:
+    """Accounts that come back, and what they pay, per month and month of first entry."""
+    return retention.account_retention_by_cohort(merge.visit_upsert_merge(_visits(spark, folder), _updates(spark, folder)))
+
+
+def revenue_level_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Lasting levels of each site's weekly revenue, with their first and last weeks."""
+    return levels.revenue_level_changes(_visits(spark, folder))
 
 
 def revenue_by_state(spark: SparkSession, folder: str) -> DataFrame:

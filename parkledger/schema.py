@@ -32,6 +32,7 @@ TIME_COLUMNS = ("entry_time", "exit_time")
 
 # Known payment statuses, lower case; statuses compare ignoring case only.
 COMPLETED_STATUS = "payment completed"
+FOREGONE_STATUS = "payment foregone"
 KNOWN_STATUSES = ("payment completed", "payment foregone", "payment not required")
 
 # Validation rule names, in the order they are listed on a row.

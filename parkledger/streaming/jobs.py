@@ -14,7 +14,7 @@ from ..plans.storage import run_folder
 from ..schema import VISIT_LINES_SCHEMA, VISIT_UPDATES_SCHEMA, VISITS_TABLE_SCHEMA
 from ..sources.csv_lines import csv_drop_malformed, kept_lines
 from ..sources.tables import read_table
-from . import daily, ingest, reports, upsert
+from . import change_reports, daily, ingest, reports, upsert
 from .sources import stream_table
 
 
@@ -94,6 +94,14 @@ def streaming_visit_upsert(spark: SparkSession, folder: str) -> DataFrame:
     return upsert.current_table(spark, table)
 
 
+def streaming_four_reports_from_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Reports A-D kept current over the change feed, read as a stream; returns the published table."""
+    out = run_folder(spark, "streaming_four_reports_from_changes")
+    changes = stream_table(spark, folder, "visit_updates", VISIT_UPDATES_SCHEMA)
+    change_reports.start_change_reports(read_table(spark, folder, "visits"), changes, out, f"{out}/checkpoint").awaitTermination()
+    return spark.read.parquet(reports.report_table(out, "all"))
+
+
 def streaming_daily_revenue_watermarked(spark: SparkSession, folder: str) -> DataFrame:
     """Daily revenue per site over the visits stream, days closed by a watermark."""
     out = run_folder(spark, "streaming_daily_revenue_watermarked")

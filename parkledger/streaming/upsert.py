@@ -20,6 +20,8 @@ one it stages again, so no change is lost or applied twice. The first write of
 the table has a marker as well.
 """
 
+from collections.abc import Callable
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -54,6 +56,13 @@ def _mark(spark: SparkSession, marker: str) -> None:
     spark.range(1).coalesce(1).write.mode("overwrite").parquet(marker)
 
 
+def write_once(spark: SparkSession, path: str, write: Callable[[], None]) -> None:
+    """Call ``write``, which fills ``path``, unless an earlier call for this path has ended."""
+    if not _has_table(spark, _marker(path)):
+        write()
+        _mark(spark, _marker(path))
+
+
 def _staging_schema(spark: SparkSession, table: str) -> T.StructType:
     fields = list(spark.read.parquet(table).schema.fields)
     return T.StructType(fields + [T.StructField("batch_id", T.LongType())])
@@ -69,15 +78,19 @@ def initialise_table(
     plain reads.
     """
     spark = visits.sparkSession
-    if not _has_table(spark, _marker(table)):
-        state = latest_versions(base_versions(visits)).withColumn("bucket", _bucket(ids_per_bucket))
-        state.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(table)
-        _mark(spark, _marker(table))
+    state = latest_versions(base_versions(visits)).withColumn("bucket", _bucket(ids_per_bucket))
+    writer = state.repartition("bucket").write.mode("overwrite").partitionBy("bucket")
+    write_once(spark, table, lambda: writer.parquet(table))
     schema = _staging_schema(spark, table)
     if staging_root is not None and not _has_table(spark, staging_root, schema):
         spark.createDataFrame([], schema).write.mode("overwrite").partitionBy("batch_id").parquet(staging_root)
 
 
+def staged_buckets(spark: SparkSession, table: str, staging_root: str, batch_id: int) -> DataFrame:
+    """All rows of the buckets that a batch rewrites, as they are after it."""
+    return spark.read.schema(spark.read.parquet(table).schema).parquet(f"{staging_root}/batch_id={batch_id}")
+
+
 def merge_batch(
     spark: SparkSession, changes: DataFrame, table: str, staging_root: str, batch_id: int, ids_per_bucket: int
 ) -> None:
@@ -96,7 +109,7 @@ def merge_batch(
         ).withColumn("bucket", _bucket(ids_per_bucket))
         merged.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(staging)
         _mark(spark, complete)
-    staged = spark.read.schema(spark.read.parquet(table).schema).parquet(staging)
+    staged = staged_buckets(spark, table, staging_root, batch_id)
     staged.repartition("bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(table)
 
 

@@ -9,12 +9,12 @@ import tempfile
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from parkledger.operators.merge import visit_upsert_merge
+from parkledger.operators.merge import as_visits, visit_upsert_merge
 from parkledger.plans.reports import long_format, reports_from_visits
 from parkledger.schema import VISIT_LINES_SCHEMA, VISIT_UPDATES_SCHEMA, VISITS_TABLE_SCHEMA
 from parkledger.sources.csv_lines import csv_drop_malformed
 from parkledger.sources.tables import read_table
-from parkledger.streaming import daily, ingest, reports, upsert
+from parkledger.streaming import change_reports, daily, ingest, reports, upsert
 from parkledger.streaming.jobs import csv_revenue_rows
 from parkledger.operators.revenue import revenue_rows
 from parkledger.streaming.sources import stream_folder
@@ -207,3 +207,25 @@ def test_upsert_writes_the_table_again_after_a_partial_first_write(spark, data_r
     assert spark.read.parquet(table).count() == spark.read.parquet(whole).count()
     files = glob.glob(f"{table}/bucket=*/part-*.parquet")
     assert len(files) == len(glob.glob(f"{table}/bucket=*"))
+
+
+def test_reports_follow_changes_through_restarts(spark, data_root, scratch):
+    visits = read_table(spark, f"{data_root}/odd", "visits")
+    updates = read_table(spark, f"{data_root}/odd", "visit_updates")
+    ids = visits.select("transaction_id").union(updates.select("transaction_id")).distinct()
+    per_bucket = ids.agg(F.max("transaction_id")).first()[0] // 4 + 1
+    last = updates.agg(F.max("updated_at")).first()[0] + datetime.timedelta(days=1)
+    # Made up for the test: at last, all visits of the first bucket are deleted.
+    gone = ids.where(F.col("transaction_id") < per_bucket)
+    gone = gone.select("transaction_id", F.lit("delete").alias("op"), F.lit(last).alias("updated_at"))
+    gone = gone.withColumn("update_id", F.col("transaction_id") + 10**9)
+    whole = updates.unionByName(gone, allowMissingColumns=True)
+    landing = f"{scratch}/landing"
+    for i, part in enumerate(_chunks(whole, "update_id", 3)):
+        _land(part, landing, f"changes-{i}")
+        stream = stream_folder(spark, landing, VISIT_UPDATES_SCHEMA, max_files_per_trigger=2)
+        query = change_reports.start_change_reports(visits, stream, f"{scratch}/out", f"{scratch}/checkpoint", per_bucket)
+        query.awaitTermination()
+    expected = long_format(reports_from_visits(as_visits(visit_upsert_merge(visits, whole))))
+    got = spark.read.parquet(f"{scratch}/out/tables/all")
+    assert rows_of(got.collect()) == rows_of(expected.collect())

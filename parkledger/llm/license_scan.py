@@ -30,7 +30,6 @@ MIN_COSINE = 0.6
 
 #: Templates of up to so many different words are short: lines are compared with them.
 SHORT = 16
-IDF_CLASSES = 4
 #: Words that most English text has.
 COMMON_WORDS = frozenset(
     "a all an and any are as at be been but by can for from had has have he her his if in is it its may more no not of on "
@@ -89,40 +88,44 @@ def _enough(part: Column, weights: list[Row], least: float) -> Column:
     return F.size(F.filter(F.array_distinct(_words(part)), lambda word: word.isin(strong))) >= needed
 
 
-def _may_reach(part: Column, weights: list[Row], unknown_idf: float, least: float) -> Column:
-    """Whether the words that templates have make up enough of the length of ``part`` to reach the cosine.
+def _length(part: Column, weights: list[Row], unknown_idf: float, least: float) -> Column:
+    """The length of the vector of ``part``, null where it can't reach the cosine with any template.
 
-    Words are told apart by ``IDF_CLASSES`` only, each with its largest weight, so no part is passed by that could."""
-    idf = sorted({(row["idf"], row["word"]) for row in weights})
-    size = -(-len(idf) // IDF_CLASSES)
-    classes = [idf[k : k + size] for k in range(0, len(idf), size)]
+    To reach it, words that templates have must make up enough of the length, and so must the product with a
+    vector that has the largest weight of each word in any template."""
+    by_idf = defaultdict(list)
+    for row in weights:
+        by_idf[row["idf"]].append(row)
+
+    def entry(idf: float, product: float) -> Column:
+        return F.struct(F.lit(idf).alias("idf"), F.lit(product).alias("product"))
 
-    def weight(word: Column) -> Column:
-        found = F.when(word.isin([w for _, w in classes[0]]), classes[0][-1][0])
-        for own in classes[1:]:
-            found = found.when(word.isin([w for _, w in own]), own[-1][0])
-        return found.otherwise(-unknown_idf)
+    def weighed(word: Column) -> Column:
+        found = F.when(~word.isin(sorted({row["word"] for row in weights})), entry(-unknown_idf, 0.0))
+        for idf, rows in sorted(by_idf.items()):  # words of many templates are the most common ones
+            found = found.when(word.isin(sorted({r["word"] for r in rows})), entry(idf, idf * max(r["weight"] for r in rows)))
+        return F.struct(word.alias("word"), found.alias("of"))
 
     # Equal words follow each other; a negative sum is one of unknown words.
-    def add(sums: Column, word: Column) -> Column:
-        again = word == sums["word"]
+    def add(sums: Column, at: Column) -> Column:
+        again = at["word"] == sums["word"]
         square = F.when(again, 0.0).otherwise(sums["run"] * sums["run"])
         return F.struct(
-            word.alias("word"),
-            F.when(again, sums["run"] + sums["weight"]).otherwise(weight(word)).alias("run"),
-            F.when(again, sums["weight"]).otherwise(weight(word)).alias("weight"),
+            at["word"].alias("word"),
+            (F.when(again, sums["run"]).otherwise(0.0) + at["of"]["idf"]).alias("run"),
             (sums["known"] + F.when(sums["run"] > 0, square).otherwise(0.0)).alias("known"),
             (sums["all"] + square).alias("all"),
+            (sums["product"] + at["of"]["product"]).alias("product"),
         )
 
-    def enough(sums: Column) -> Column:
+    def length(sums: Column) -> Column:
         last = sums["run"] * sums["run"]
         known = sums["known"] + F.when(sums["run"] > 0, last).otherwise(0.0)
-        return known >= (least**2 - 1e-9) * (sums["all"] + last)
+        needed = (least - 1e-6) ** 2 * (sums["all"] + last)  # cosines are rounded
+        return F.when((known >= needed) & (sums["product"] * sums["product"] >= needed), F.sqrt(sums["all"] + last))
 
-    zero = F.lit(0.0)
-    start = F.struct(F.lit("").alias("word"), *(zero.alias(n) for n in ("run", "weight", "known", "all")))
-    return F.aggregate(F.array_sort(_words(part)), start, add, enough)
+    start = F.struct(F.lit("").alias("word"), *(F.lit(0.0).alias(n) for n in ("run", "known", "all", "product")))
+    return F.aggregate(F.transform(F.array_sort(_words(part)), weighed), start, add, length)
 
 
 def _with_neighbours(text: Column) -> Column:
@@ -136,7 +139,7 @@ def _with_neighbours(text: Column) -> Column:
 
 
 def parts(files: DataFrame, weights: list[Row], unknown_idf: float, least: float) -> DataFrame:
-    """The lines, neighbouring lines and blocks of ``files`` that can reach the cosine, in the column ``line``."""
+    """The lines, neighbouring lines and blocks of ``files`` that can reach the cosine, in the column ``line``, with their ``length``."""
     by_license = defaultdict(list)
     for row in weights:
         by_license[row["license"]].append(row)
@@ -159,18 +162,17 @@ def parts(files: DataFrame, weights: list[Row], unknown_idf: float, least: float
         blocks = files.select(*keys, F.explode(blocks).alias("line"))
         found.append(blocks.where(_enough(F.col("line"), long, least)))
     every = found[0] if len(found) == 1 else found[0].unionByName(found[1])
-    return every.where(_may_reach(F.col("line"), weights, unknown_idf, least))
-
-
-def score_lines(lines: DataFrame, weights: DataFrame, unknown_idf: float, least: float) -> DataFrame:
-    """The best template of each distinct line (columns line_id, line) that reaches the cosine: line_id, cosine, license."""
-    words = lines.dropDuplicates(["line_id"]).select("line_id", F.explode(_words("line")).alias("word"))
-    words = words.groupBy("line_id", "word").count()
-    words = words.join(weights.select("word", "idf").distinct(), "word", "left")
-    words = words.withColumn("raw", F.col("count") * F.coalesce("idf", F.lit(unknown_idf)))
-    length = words.groupBy("line_id").agg(F.sqrt(F.sum(F.col("raw") * F.col("raw"))).alias("length"))
-    products = words.join(weights.select("word", "license", "weight"), "word").groupBy("line_id", "license")
-    scored = products.agg(F.sum(F.col("raw") * F.col("weight")).alias("product")).join(length, "line_id")
+    return every.withColumn("length", _length(F.col("line"), weights, unknown_idf, least)).where("length is not null")
+
+
+def score_lines(lines: DataFrame, weights: list[Row], least: float) -> DataFrame:
+    """The best template of each distinct line (columns line_id, line, length) that reaches the cosine: line_id, cosine, license."""
+    table = lines.sparkSession.createDataFrame(weights, "license string, word string, idf double, weight double")
+    known = F.filter(_words("line"), lambda word: word.isin(sorted({row["word"] for row in weights})))
+    words = lines.dropDuplicates(["line_id"]).select("line_id", "length", F.explode(known).alias("word"))
+    words = words.groupBy("line_id", "length", "word").count()
+    products = words.join(F.broadcast(table), "word").groupBy("line_id", "length", "license")  # some hundred words a template
+    scored = products.agg(F.sum(F.col("count") * F.col("idf") * F.col("weight")).alias("product"))
     scored = scored.withColumn("cosine", F.round(F.col("product") / F.col("length"), 6))
     best = scored.where(F.col("cosine") >= least).groupBy("line_id").agg(F.max(F.struct("cosine", "license")).alias("best"))
     return best.select("line_id", "best.*")
@@ -183,18 +185,16 @@ def scan_licenses(
     file's own, else the directory of the licence file that covers it. All three are null if there is none."""
     named = [(f"{name}/{n}", text) for name, texts in (notices or TEMPLATES).items() for n, text in enumerate(texts)]
     templates = spark.createDataFrame(named, "license string, notice string")
-    weights = template_weights(templates)
-    rows = weights.collect()  # at most some hundred words for each template
-    weights = spark.createDataFrame(rows, weights.schema)
+    weights = template_weights(templates).collect()  # at most some hundred words for each template
     unknown_idf = math.log(1 + len(named)) + 1
 
     directory = F.when(F.col("path").contains("/"), F.regexp_replace("path", "/[^/]*$", "")).when(F.col("path").isNotNull(), "")
     files = files.select("doc_id", "path", F.xxhash64("text").alias("text_hash"), directory.alias("directory"), "text")
     at = run_folder(spark, "license_scan")
-    parts(files, rows, unknown_idf, least).write.parquet(at)
+    parts(files, weights, unknown_idf, least).write.parquet(at)
     lines = spark.read.parquet(at)
     lines = lines.withColumn("line_id", F.xxhash64("line"))
-    scores = score_lines(lines.select("line_id", "line"), weights, unknown_idf, least)
+    scores = score_lines(lines.select("line_id", "line", "length"), weights, least)
     scores = scores.withColumn("license", F.substring_index("license", "/", 1))
     best = F.max(F.struct("cosine", "license")).alias("best")
     own = lines.join(scores, "line_id").groupBy("doc_id", "path", "text_hash", "directory").agg(best)

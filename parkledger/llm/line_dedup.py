@@ -5,12 +5,13 @@ copy, in the document with the smallest id, stays. Of copies that overlap it in
 what lies outside it goes. Lines are compared whole. Blank lines don't count, and go with the run around
 them.
 
-Lines become ids, and prefix doubling names every run of 1, 2, 4, ... lines by the names of its two
+Lines become ids; those that occur once in the corpus end every repeated run and are left out first, by
+counts of ids. Prefix doubling names every run of 1, 2, 4, ... lines by the names of its two
 halves. Suffixes that begin with equal names are an interval of the suffix array with that common
 prefix. For each line the shortest run of enough words that begins there, and the one that ends there,
 gets its name from these in a few steps; any longer repeated run is covered by such runs. A document's
-lines are named where the document is read, so only the names of runs are shuffled, once, to find the
-earliest place of each. Names are 64-bit hashes in place of sorted ranks: equal runs are all that counts.
+lines are named in its own row, so beside ids only the names of runs are shuffled, to find the earliest
+place of each. Names are 64-bit hashes in place of sorted ranks: equal runs are all that counts.
 
 Null texts have no lines and stay null. Equal rows (same id, same text) are one document and change
 alike. Null ids come first. Empty tables give empty results.
@@ -26,7 +27,10 @@ from pyspark.sql import functions as F
 from parkledger.plans.storage import run_folder
 
 MIN_RUN_WORDS = 50
+#: Tasks that a very common line is spread over.
+SHARES = 8
 _WORD = r"[^\x20\x09-\x0D]+"
+_LINE = "struct<nth: int, at: int, id: bigint, words: int>"
 
 
 def _doubled(level: str, half: int) -> Callable[[Column, Column], Column]:
@@ -90,14 +94,37 @@ def _placed(backwards: bool) -> Callable[[Column], Column]:
     )
 
 
-def repeated_runs(docs: DataFrame, min_words: int = MIN_RUN_WORDS) -> DataFrame:
-    """Later copies of runs of lines: doc_id, text_hash, and the numbers of the first and last line, from 0."""
+def _shared_lines(docs: DataFrame, min_words: int) -> DataFrame:
+    """Per document: doc_id, text_hash and, in ``lines``, those lines that occur twice or more in the corpus.
+
+    Only such lines can be part of a repeated run. An entry of nulls stands where others lay between them."""
     lines = F.transform(
         F.split("text", "\\n"),
         lambda line, i: F.struct(i.alias("at"), F.xxhash64(line).alias("id"), F.regexp_count(line, F.lit(_WORD)).alias("words")),
     )
     rows = docs.where("text is not null").select("doc_id", F.xxhash64("text").alias("text_hash"), lines.alias("lines"))
-    rows = rows.withColumn("lines", F.filter("lines", lambda line: line["words"] > 0)).where(F.size("lines") > 0)
+    rows = rows.select("doc_id", "text_hash", F.posexplode(F.filter("lines", lambda line: line["words"] > 0)).alias("nth", "line"))
+    spark, at = docs.sparkSession, run_folder(docs.sparkSession, "line_dedup_lines")
+    rows.select("doc_id", "text_hash", "nth", "line.*").write.parquet(at)
+    rows = spark.read.parquet(at)
+    again = rows.groupBy("id").count().where("count > 1").select("id")
+    # A very common line is spread by its document over several tasks.
+    again = again.withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(SHARES - 1))))
+    rows = rows.withColumn("share", F.pmod("text_hash", F.lit(SHARES)).cast("int")).join(again, ["id", "share"], "left_semi")
+    found = rows.groupBy("doc_id", "text_hash").agg(F.array_sort(F.collect_set(F.struct("nth", "at", "id", "words"))).alias("lines"))
+    enough = F.aggregate("lines", F.lit(0), lambda n, line: n + line["words"]) >= min_words
+    found = found.where(enough)
+
+    def apart(line: Column, i: Column) -> Column:
+        gap = line["nth"] > F.get("lines", i - 1)["nth"] + 1
+        return F.when(gap, F.array(F.lit(None).cast(_LINE), line)).otherwise(F.array(line))
+
+    return found.withColumn("lines", F.flatten(F.transform("lines", apart)))
+
+
+def repeated_runs(docs: DataFrame, min_words: int = MIN_RUN_WORDS) -> DataFrame:
+    """Later copies of runs of lines: doc_id, text_hash, and the numbers of the first and last line, from 0."""
+    rows = _shared_lines(docs, min_words)
     # The shortest run that ends at a line is the shortest one that begins there when read backwards.
     for column, backwards in (("ahead", False), ("behind", True)):
         if backwards:

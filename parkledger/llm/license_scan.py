@@ -162,7 +162,9 @@ def parts(files: DataFrame, weights: list[Row], unknown_idf: float, least: float
         blocks = files.select(*keys, F.explode(blocks).alias("line"))
         found.append(blocks.where(_enough(F.col("line"), long, least)))
     every = found[0] if len(found) == 1 else found[0].unionByName(found[1])
-    return every.withColumn("length", _length(F.col("line"), weights, unknown_idf, least)).where("length is not null")
+    # Exploded, so that the length is worked out once and not again for the filter.
+    length = F.explode(F.array(_length(F.col("line"), weights, unknown_idf, least))).alias("length")
+    return every.select("*", length).where("length is not null")
 
 
 def score_lines(lines: DataFrame, weights: list[Row], least: float) -> DataFrame:

@@ -10,9 +10,9 @@ So strings only need comparing around equal anchors:
 2. Blocks send the hashes of their anchors, each once, to buckets by hash; a bucket tells each block
    which of its anchors other blocks have too.
 3. For those, blocks send the bytes around the anchor (84 at most), each distinct context once with its
-   smallest id. A bucket is a shard: its contexts get one suffix array by induced sorting, in which equal
-   50-byte strings are neighbours with a common prefix of that length. Each string's smallest id tells
-   which ones go.
+   smallest id. A bucket is a shard: those of its contexts that can have strings in common get one suffix
+   array by induced sorting, in which equal 50-byte strings are neighbours with a common prefix of that
+   length. Each string's smallest id tells which ones go.
 4. Blocks take the answers and cut their documents.
 
 However many documents share a passage, a block sends it once. A null text is an empty one. A null id
@@ -44,6 +44,7 @@ COMPRESSION_LEVEL = 9
 BUCKET_BYTES = 4 << 20
 
 _REACH = MATCH_BYTES - GRAM_BYTES  # how far a string may begin before its anchor
+_STEP = 9  # places apart at most, plus one, of strings that are looked for by one piece
 _PLACES = 1 << 24
 _NO_ID = np.iinfo(np.int64).max
 _CODES = np.random.default_rng(7).integers(1, 2**63, 256, dtype=np.uint64)
@@ -65,7 +66,8 @@ class Anchors:
         self.owner = np.searchsorted(offsets, self.at, "right") - 1
         # The least hashes are small numbers; mixed again, they spread evenly over the buckets.
         self.hashes = mix(self.hash_of(self.at, self.at + GRAM_BYTES) + np.uint64(1))
-        self.distinct = np.unique(self.hashes)
+        ordered = np.sort(self.hashes)  # several times faster than looking for distinct ones by hashing
+        self.distinct = ordered[np.append(True, ordered[1:] != ordered[:-1])[: len(ordered)]]
 
     def hash_of(self, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
         """Hashes of the bytes from ``begin`` to ``end``."""
@@ -201,10 +203,26 @@ def shared_flags(table: pa.Table) -> pa.Table:
     return pa.table({"block": table["block"], "bucket": table["bucket"], "bits": packed})
 
 
+def may_share(text: np.ndarray, at: np.ndarray, begin: np.ndarray, end: np.ndarray, anchors: np.ndarray) -> np.ndarray:
+    """Flags distinct contexts that may have a 50-byte string in common with another context of their anchor.
+
+    Strings that begin up to eight places apart all hold the same 42 bytes or more around the anchor. A context
+    without such bytes in common with others has no string in common with them either."""
+    found = np.zeros(len(at), bool)
+    for far in range(0, _REACH + 1, _STEP):
+        reach = MATCH_BYTES - min(far + _STEP - 1, _REACH)
+        inside = np.flatnonzero((at - far >= begin) & (at + reach <= end))
+        codes = _CODES[text[(at[inside] - far)[:, None] + np.arange(far + reach)]] * powers(far + reach)
+        pieces = mix(codes.sum(axis=1, dtype=np.uint64)) ^ anchors[inside].astype(np.uint64)
+        _, which, counts = np.unique(pieces, return_inverse=True, return_counts=True)
+        found[inside[counts[which] > 1]] = True
+    return found
+
+
 def resolve_contexts(table: pa.Table) -> pa.Table:
     """For one bucket: for each context of each block, which of its strings a smaller id has."""
     parts = table.to_pylist()
-    sizes = np.concatenate([np.frombuffer(p["sizes"], np.uint8) for p in parts]).astype(np.int64)
+    sizes, before = (np.concatenate([np.frombuffer(p[c], np.uint8) for p in parts]).astype(np.int64) for c in ("sizes", "before"))
     ids, keys = (np.concatenate([np.frombuffer(p[c], t) for p in parts]) for c, t in (("ids", np.int64), ("keys", np.uint64)))
     anchors = np.concatenate([np.frombuffer(p["anchors"], np.uint32) for p in parts])
     text = np.frombuffer(b"".join(p["text"] for p in parts), np.uint8)
@@ -216,11 +234,13 @@ def resolve_contexts(table: pa.Table) -> pa.Table:
     first, context = order[fresh], np.empty(len(order), np.int64)
     context[order] = np.cumsum(fresh) - 1
     smallest = np.minimum.reduceat(ids[order], np.flatnonzero(fresh))
-    least = np.repeat(smallest[:, None], _REACH + 1, axis=1)
+    answers = np.where(smallest[context] < ids, ~np.uint64(0), np.uint64(0))
 
-    # An anchor's only context holds all its strings. The others are sorted, as they may share some.
+    # An anchor's only context holds all its strings. Of the others, those are sorted that may share some.
     _, which, contexts = np.unique(anchors[first], return_inverse=True, return_counts=True)
     mixed = np.flatnonzero(contexts[which] > 1)
+    begin = starts[first[mixed]]
+    mixed = mixed[may_share(text, begin + before[first[mixed]], begin, begin + sizes[first[mixed]], anchors[first[mixed]])]
     if len(mixed):
         own_sizes, own_ids = sizes[first[mixed]], smallest[mixed]
         own_starts = np.cumsum(own_sizes) - own_sizes
@@ -235,10 +255,13 @@ def resolve_contexts(table: pa.Table) -> pa.Table:
         begins = np.flatnonzero(np.append(True, run[1:] != run[:-1]))
         in_run = np.minimum.reduceat(own_ids[owner[suffixes]], begins)
         place, far = owner[suffixes], suffixes - own_starts[owner[suffixes]]
-        least[mixed[place], far] = np.repeat(in_run, np.diff(np.append(begins, len(suffixes))))
-
-    weights = np.uint64(1) << np.arange(_REACH + 1, dtype=np.uint64)
-    answers = ((least[context] < ids[:, None]) * weights).sum(axis=1, dtype=np.uint64)
+        least = np.repeat(own_ids[:, None], _REACH + 1, axis=1)
+        least[place, far] = np.repeat(in_run, np.diff(np.append(begins, len(suffixes))))
+        nth = np.full(len(first), -1)
+        nth[mixed] = np.arange(len(mixed))
+        asked = np.flatnonzero(nth[context] >= 0)
+        weights = np.uint64(1) << np.arange(_REACH + 1, dtype=np.uint64)
+        answers[asked] = ((least[nth[context[asked]]] < ids[asked, None]) * weights).sum(axis=1, dtype=np.uint64)
     cut = np.split(answers, np.cumsum([len(p["sizes"]) for p in parts])[:-1])
     packed = pa.array([a.tobytes() for a in cut], pa.binary())
     return pa.table({"block": table["block"], "bucket": table["bucket"], "answers": packed})
@@ -274,11 +297,12 @@ def without_repeated_strings(spark: SparkSession, docs: DataFrame) -> DataFrame:
                 sizes = end[own] - begin[own]
                 source = np.arange(sizes.sum()) + np.repeat(begin[own] - (np.cumsum(sizes) - sizes), sizes)
                 codes = anchors.hashes[first[own]].astype(np.uint32)
-                numbers = (sizes.astype(np.uint8), anchors.least_id[own], keys[own], codes, anchors.data[source])
+                before = (anchors.at[first[own]] - begin[own]).astype(np.uint8)
+                numbers = (sizes.astype(np.uint8), before, anchors.least_id[own], keys[own], codes, anchors.data[source])
                 out.append((row["block"], int(b), *(x.tobytes() for x in numbers)))
             if out:
-                kinds = [pa.int64(), pa.int64()] + [pa.binary()] * 5
-                names = ["block", "bucket", "sizes", "ids", "keys", "anchors", "text"]
+                kinds = [pa.int64(), pa.int64()] + [pa.binary()] * 6
+                names = ["block", "bucket", "sizes", "before", "ids", "keys", "anchors", "text"]
                 yield pa.RecordBatch.from_arrays(list(map(pa.array, zip(*out), kinds)), names)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -306,7 +330,7 @@ def without_repeated_strings(spark: SparkSession, docs: DataFrame) -> DataFrame:
     flags.groupBy("block").agg(F.collect_list(F.struct("bucket", "bits")).alias("shared")).write.parquet(f"{folder}/flags")
     flagged = blocks.join(spark.read.parquet(f"{folder}/flags"), "block", "left")
 
-    columns = "block long, bucket long, sizes binary, ids binary, keys binary, anchors binary, text binary"
+    columns = "block long, bucket long, sizes binary, before binary, ids binary, keys binary, anchors binary, text binary"
     contexts = flagged.mapInArrow(send_contexts, columns)
     answers = contexts.groupBy("bucket").applyInArrow(resolve_contexts, "block long, bucket long, answers binary")
     answers = answers.groupBy("block").agg(F.collect_list(F.struct("bucket", "answers")).alias("answers"))

@@ -9,6 +9,7 @@ import time
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -179,6 +180,30 @@ def test_repeated_strings(spark, rows):
     same(substring_dedup.substring_report(spark, frame(spark, rows)), expected)
 
 
+def test_only_contexts_that_can_share_strings_are_sorted(monkeypatch):
+    # Made up for the test: random bytes around one common anchor of 16 bytes.
+    pick = np.random.default_rng(1)
+    contexts = [pick.integers(0, 256, 84, np.uint8) for _ in range(40)]
+    for context in contexts:
+        context[34:50] = 7
+    contexts[5][20:70] = contexts[3][20:70]
+    n, sorted_sizes = len(contexts), []
+    columns = {
+        "sizes": np.full(n, 84, np.uint8),
+        "before": np.full(n, 34, np.uint8),
+        "ids": np.arange(n),
+        "keys": np.arange(n, dtype=np.uint64),
+        "anchors": np.ones(n, np.uint32),
+        "text": np.concatenate(contexts),
+    }
+    table = pa.table({"block": [0], "bucket": [0]} | {name: [c.tobytes()] for name, c in columns.items()})
+    sort = substring_dedup.suffix_array
+    monkeypatch.setattr(substring_dedup, "suffix_array", lambda text: sorted_sizes.append(len(text)) or sort(text))
+    answers = np.frombuffer(substring_dedup.resolve_contexts(table)["answers"][0].as_py(), np.uint64)
+    assert sorted_sizes == [2 * 84]
+    assert answers.tolist() == [1 << 20 if i == 5 else 0 for i in range(n)]
+
+
 def test_packing_round_trip(spark, rows):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     packed = packing.pack_documents(spark, frame(spark, rows), room=100, with_ids=True)

@@ -54,12 +54,15 @@ def update_versions(updates: DataFrame) -> DataFrame:
     )
 
 
-def latest_versions(candidates: DataFrame) -> DataFrame:
-    """The winning candidate per transaction_id, deletes included (as tombstones)."""
+def latest_versions(candidates: DataFrame, also: tuple[str, ...] = ()) -> DataFrame:
+    """The winning candidate per transaction_id, deletes included (as tombstones).
+
+    Columns in ``also`` follow from the transaction_id and are kept.
+    """
     order = ["version_at", "rank", "update_id", "deleted"]
     winner = F.max(F.struct(*order, *STATE_COLUMNS)).alias("w")
-    picked = candidates.where(F.col("transaction_id").isNotNull()).groupBy("transaction_id").agg(winner)
-    return picked.select("transaction_id", *[F.col(f"w.{c}").alias(c) for c in order + list(STATE_COLUMNS)])
+    picked = candidates.where(F.col("transaction_id").isNotNull()).groupBy("transaction_id", *also).agg(winner)
+    return picked.select("transaction_id", *[F.col(f"w.{c}").alias(c) for c in order + list(STATE_COLUMNS)], *also)
 
 
 def current_visits(winners: DataFrame) -> DataFrame:

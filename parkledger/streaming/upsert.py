@@ -38,6 +38,15 @@ def _bucket(ids_per_bucket: int):
     return F.floor(F.col("transaction_id") / F.lit(ids_per_bucket)).cast("long")
 
 
+def bucket_winners(candidates: DataFrame, ids_per_bucket: int) -> DataFrame:
+    """The latest versions with their bucket, each bucket in one partition.
+
+    A bucket has all versions of its visits, so this one shuffle serves both the merge and the write.
+    """
+    rows = candidates.withColumn("bucket", _bucket(ids_per_bucket)).repartition("bucket")
+    return latest_versions(rows, also=("bucket",))
+
+
 def _has_table(spark: SparkSession, path: str, schema: T.StructType | None = None) -> bool:
     reader = spark.read if schema is None else spark.read.schema(schema)
     try:
@@ -78,8 +87,7 @@ def initialise_table(
     plain reads.
     """
     spark = visits.sparkSession
-    state = latest_versions(base_versions(visits)).withColumn("bucket", _bucket(ids_per_bucket))
-    writer = state.repartition("bucket").write.mode("overwrite").partitionBy("bucket")
+    writer = bucket_winners(base_versions(visits), ids_per_bucket).write.mode("overwrite").partitionBy("bucket")
     write_once(spark, table, lambda: writer.parquet(table))
     schema = _staging_schema(spark, table)
     if staging_root is not None and not _has_table(spark, staging_root, schema):
@@ -104,10 +112,8 @@ def merge_batch(
         # The range prunes the table's partitions; the join leaves out untouched buckets within it.
         current = spark.read.parquet(table).where(F.col("bucket").between(low, high))
         current = current.join(touched, "bucket", "left_semi").drop("bucket")
-        merged = latest_versions(
-            current.unionByName(candidates.drop("bucket"), allowMissingColumns=False)
-        ).withColumn("bucket", _bucket(ids_per_bucket))
-        merged.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(staging)
+        merged = bucket_winners(current.unionByName(candidates.drop("bucket")), ids_per_bucket)
+        merged.write.mode("overwrite").partitionBy("bucket").parquet(staging)
         _mark(spark, complete)
     staged = staged_buckets(spark, table, staging_root, batch_id)
     staged.repartition("bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(table)

@@ -185,6 +185,13 @@ def test_quarantine_stream_equals_batch_quarantine(spark, data_root, scratch):
     assert rows_of(got.collect()) == rows_of(malformed_line_quarantine(lines).collect())
 
 
+def test_upsert_shuffles_visits_once_for_merge_and_write(spark, data_root):
+    visits = read_table(spark, f"{data_root}/sf0.001", "visits")
+    winners = upsert.bucket_winners(upsert.base_versions(visits), ids_per_bucket=20_000)
+    plan = winners._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange ") == 1 and "hashpartitioning(bucket" in plan
+
+
 def test_upsert_stages_again_after_a_partial_staging(spark, data_root, scratch):
     visits = read_table(spark, f"{data_root}/sf0.001", "visits")
     updates = read_table(spark, f"{data_root}/sf0.001", "visit_updates")

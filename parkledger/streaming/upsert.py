@@ -116,7 +116,8 @@ def merge_batch(
         merged.write.mode("overwrite").partitionBy("bucket").parquet(staging)
         _mark(spark, complete)
     staged = staged_buckets(spark, table, staging_root, batch_id)
-    staged.repartition("bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(table)
+    # Staged files hold one bucket each, so they are copied as they lie, without a shuffle.
+    staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(table)
 
 
 def start_visit_upsert(

@@ -6,6 +6,7 @@ import os
 import shutil
 import tempfile
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -192,6 +193,19 @@ def test_upsert_shuffles_visits_once_for_merge_and_write(spark, data_root):
     assert plan.count("Exchange ") == 1 and "hashpartitioning(bucket" in plan
 
 
+def test_staged_buckets_are_copied_without_a_shuffle(spark, data_root, scratch, monkeypatch):
+    visits = read_table(spark, f"{data_root}/sf0.001", "visits")
+    updates = read_table(spark, f"{data_root}/sf0.001", "visit_updates")
+    table, staging = f"{scratch}/current", f"{scratch}/staging"
+    upsert.initialise_table(visits, table, staging, ids_per_bucket=20_000)
+    upsert.merge_batch(spark, updates, table, staging, 0, ids_per_bucket=20_000)
+    expected = rows_of(visit_upsert_merge(visits, updates).collect())
+    # The batch is staged, so repeating it only copies.
+    monkeypatch.setattr(type(visits), "repartition", lambda *_: pytest.fail("shuffled"))
+    upsert.merge_batch(spark, updates, table, staging, 0, ids_per_bucket=20_000)
+    assert rows_of(upsert.current_table(spark, table).collect()) == expected
+
+
 def test_upsert_stages_again_after_a_partial_staging(spark, data_root, scratch):
     visits = read_table(spark, f"{data_root}/sf0.001", "visits")
     updates = read_table(spark, f"{data_root}/sf0.001", "visit_updates")

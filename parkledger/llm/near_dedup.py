@@ -204,10 +204,14 @@ def pairs_across(sets: DataFrame, parts: DataFrame) -> DataFrame:
     return found.select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct()
 
 
-def mixed_bands(members: DataFrame, parts: DataFrame) -> DataFrame:
-    """``members`` (band, node) of bands that hold several ``parts``, with their part and two members picked by hash."""
-    placed = members.select("band", "node").join(parts, "node", "left")
-    placed = placed.select("band", "node", F.coalesce("component", "node").alias("part"))
+def placed_members(members: DataFrame, parts: DataFrame) -> DataFrame:
+    """``members`` (band, node) with the part of their node, which is looked up once for all bands of a set."""
+    placed = members.groupBy("node").agg(F.collect_list("band").alias("bands")).join(parts, "node", "left")
+    return placed.select(F.explode("bands").alias("band"), "node", F.coalesce("component", "node").alias("part"))
+
+
+def mixed_bands(placed: DataFrame) -> DataFrame:
+    """``placed`` (band, node, part) of bands that hold several parts, with two members picked by hash."""
     picked = F.struct(F.xxhash64("band", "node"), "node", "part")
     ends = placed.groupBy("band").agg(
         F.min("part").alias("x"), F.max("part").alias("y"), F.min(picked).alias("low"), F.max(picked).alias("high")
@@ -246,7 +250,7 @@ def group_rows(spark: SparkSession, docs: DataFrame) -> DataFrame:
     parts = connected_components(spark, links, f"{folder}/hub_parts")
 
     # Bands that still hold several parts: each set meets two more hubs, others in every band.
-    mixed = written(mixed_bands(members, parts), "mixed")
+    mixed = written(mixed_bands(written(placed_members(members, parts), "placed")), "mixed")
     sets = written(full_sets(docs, nodes.join(mixed, "node", "semi")), "mixed_sets")
     hub = F.explode(F.array("low", "high")).alias("hub")
     met = mixed.select("node", "part", hub).where(F.col("part") != F.col("hub.part"))
@@ -256,7 +260,8 @@ def group_rows(spark: SparkSession, docs: DataFrame) -> DataFrame:
     parts = connected_components(spark, links, f"{folder}/more_parts")
 
     # What is left is looked up by rare shingles. Only pairs that were tested on their full sets are left out.
-    mixed = written(mixed_bands(mixed, parts).select("node", "part").distinct(), "left")
+    placed = written(placed_members(mixed, parts), "mixed_placed")
+    mixed = written(mixed_bands(placed).select("node", "part").distinct(), "left")
     across = pairs_across(sets.join(mixed, "node", "semi"), mixed).join(likely.union(more), ["a", "b"], "anti")
     links = links.union(written(similar_pairs(written(across, "across_pairs"), sets), "across_links"))
     parts = connected_components(spark, links, f"{folder}/parts")
